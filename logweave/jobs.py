@@ -8,10 +8,16 @@ tables and return a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logweave.operators import traverse
+from logweave.catalog import EVENT_TYPES, EXPORT_TYPES
+from logweave.operators import traverse, validate
+from logweave.operators.triples import graph_triples, triples
+from logweave.plans import export
 from logweave.plans.graph import EventGraph
-from logweave.sources.logs import read_logs
+from logweave.session import scratch_path
+from logweave.sources.logs import read_logs, read_table
+from logweave.sources.rdf import parse_rdf_lines, read_rdf_text, write_rdf
 
 
 def _graph(spark: SparkSession, tables_dir: str, ids: str = "ordered") -> EventGraph:
@@ -114,3 +120,99 @@ def find_by_datetime(spark: SparkSession, tables_dir: str, start: str = "1970-01
                      until: str = "1970-01-03 00:00:00", epoch: str = "1970-01-01 00:00:00") -> DataFrame:
     """Events and flows in a calendar range, with the hour each falls into (default: day 1)."""
     return traverse.find_by_datetime(_graph(spark, tables_dir), start, until, epoch)
+
+
+# Triples and export ---------------------------------------------------------
+
+def _triples_job(node_type: str, doc: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return triples(_graph(spark, tables_dir).nodes(node_type), node_type)
+
+    job.__doc__ = doc
+    return job
+
+
+user_triples = _triples_job("User", "Each user as triples: type, id, and login and domain when the id splits.")
+computer_triples = _triples_job("Computer", "Each computer as two triples: type and id.")
+computer_user_triples = _triples_job("ComputerUser", "Each login as triples: type and edges to its user and computer.")
+auth_triples = _triples_job("AuthEvent", "Each auth event as triples: type, both logins, non-null properties, time.")
+process_triples = _triples_job("ProcessEvent", "Each process event as triples: type, login, name, type, time.")
+dns_triples = _triples_job("DnsEvent", "Each DNS event as triples: type, both computers and time.")
+compromise_triples = _triples_job("CompromiseEvent", "Each compromise as triples: login, target, time, repeats.")
+flow_triples = _triples_job("FlowDuration", "Each collapsed flow as triples: computers, properties, interval, repeats.")
+process_duration_triples = _triples_job(
+    "ProcessDuration", "Each process lifetime as triples: type, login, name and the known interval ends.")
+
+
+def rdf_typed_literals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eight node types as triples whose literals carry XML Schema datatype tags."""
+    return graph_triples(_graph(spark, tables_dir), EXPORT_TYPES, typed=True)
+
+
+def rdf_datetime_literals(spark: SparkSession, tables_dir: str, epoch_seconds: int = 0) -> DataFrame:
+    """Event and flow triples with time, start and end written as UTC dateTime literals."""
+    return graph_triples(_graph(spark, tables_dir), EVENT_TYPES, datetime_epoch=epoch_seconds)
+
+
+def graph_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the graph and write each node type as gzip RDF text; returns nodes and lines per type."""
+    out = out_dir or scratch_path(spark, "export")
+    return export.graph_export(_graph(spark, tables_dir), out)
+
+
+def resume_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export that keeps node types finished by an earlier run and rewrites only unfinished ones."""
+    out = out_dir or scratch_path(spark, "export")
+    return export.resume_export(_graph(spark, tables_dir), out)
+
+
+# Reading RDF back -----------------------------------------------------------
+
+def _rdf(spark: SparkSession, tables_dir: str):
+    return parse_rdf_lines(read_table(spark, tables_dir, "rdf_lines").select("line_no", "line"))
+
+
+def rdf_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported RDF lines as triples with escapes undone; malformed lines are left out."""
+    good, _ = _rdf(spark, tables_dir)
+    return good.select("line_no", "subject", "predicate", "object_node", "value", "datatype")
+
+
+def rdf_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The malformed lines of exported RDF, with their line numbers."""
+    _, bad = _rdf(spark, tables_dir)
+    return bad
+
+
+def triples_to_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authentication event nodes rebuilt from read-back triples, one column per property."""
+    good, _ = _rdf(spark, tables_dir)
+    nodes = validate.typed_nodes(good, "AuthEvent")
+    return nodes.select("node", F.col("src_computer_user_id").alias("source_computer_user"),
+                        F.col("dst_computer_user_id").alias("destination_computer_user"), "auth_type",
+                        "logon_type", "auth_orientation", "outcome", "time", "occurrences")
+
+
+def schema_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad lines, undeclared predicates, mistyped values and dangling edges of exported RDF."""
+    good, bad = _rdf(spark, tables_dir)
+    return validate.schema_violations(good, bad)
+
+
+def graph_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes and triples per node type of exported RDF."""
+    good, _ = _rdf(spark, tables_dir)
+    return validate.graph_statistics(good)
+
+
+def rdf_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write process event triples as text, read them back and rebuild the event rows."""
+    out = out_dir or scratch_path(spark, "round-trip")
+    graph = _graph(spark, tables_dir)
+    write_rdf(triples(graph.nodes("ProcessEvent"), "ProcessEvent"), out, compressed=True)
+    good, _ = parse_rdf_lines(read_rdf_text(spark, out))
+    nodes = validate.typed_nodes(good, "ProcessEvent")
+    return nodes.select(
+        F.regexp_extract("node", r"^_:proc([0-9]+)$", 1).cast("long").alias("node_id"),
+        F.regexp_extract("computer_user_id", r"^_:cu([0-9]+)$", 1).cast("long").alias("computer_user_id"),
+        "process_name", "event_type", "time", "occurrences")

@@ -191,6 +191,12 @@ class EventGraph:
 
         return pair_lifetimes(self.events("ProcessEvent"))
 
+    @cached_property
+    def numbered_durations(self) -> DataFrame:
+        """Process lifetimes with ids 1..n in (login, process, start, end) order."""
+        nt = NODE_TYPES["ProcessDuration"]
+        return dense_ids(self.process_durations, list(nt.order), name=nt.prefix).df
+
     def nodes(self, node_type: str) -> DataFrame:
         if node_type == "User":
             return self.users
@@ -199,7 +205,7 @@ class EventGraph:
         if node_type == "ComputerUser":
             return self.computer_users
         if node_type == "ProcessDuration":
-            return self.process_durations
+            return self.numbered_durations
         return self.events(node_type)
 
 
