@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.catalog import EVENT_TYPES, EXPORT_TYPES
-from logweave.operators import traverse, validate
+from logweave.operators import profile, traverse, validate
 from logweave.operators.triples import graph_triples, triples
 from logweave.plans import export
 from logweave.plans.graph import EventGraph
 from logweave.session import scratch_path
+from logweave.sources import raw
 from logweave.sources.logs import read_logs, read_table
 from logweave.sources.rdf import parse_rdf_lines, read_rdf_text, write_rdf
 
@@ -216,3 +217,61 @@ def rdf_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         F.regexp_extract("node", r"^_:proc([0-9]+)$", 1).cast("long").alias("node_id"),
         F.regexp_extract("computer_user_id", r"^_:cu([0-9]+)$", 1).cast("long").alias("computer_user_id"),
         "process_name", "event_type", "time", "occurrences")
+
+
+# Profiles -------------------------------------------------------------------
+
+def profile_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, nulls per column, duplicated groups, surplus rows and unexpected process types per log."""
+    return profile.profile_logs(read_logs(spark, tables_dir))
+
+
+def null_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each log column with nulls: null count, row count and share."""
+    return profile.null_shares(read_logs(spark, tables_dir))
+
+
+def unexpected_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process events whose type is neither Start nor End, and their share in percent."""
+    return profile.unexpected_event_types(read_logs(spark, tables_dir).proc)
+
+
+def dedup_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of the per-log deduplication switches against the duplicates in the data."""
+    return profile.dedup_advice(read_logs(spark, tables_dir))
+
+
+def reject_audit(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Per log: input rows, rejected rows, nodes and weighted nodes; keeps the rejected rows."""
+    graph = _graph(spark, tables_dir, ids="fast")
+    profile.write_rejects(graph, rejects_dir or scratch_path(spark, "rejects"))
+    return profile.reject_audit(graph)
+
+
+# Raw text ---------------------------------------------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "log_lines").select("line_no", "file", "line")
+
+
+def csv_scan_auth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw authentication lines parsed with the fixed nine-column schema."""
+    return raw.parse_lines(raw.log_lines_of(_lines(spark, tables_dir), "auth").select("line_no", "line"), "auth")
+
+
+def csv_scan_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw flow lines parsed with the fixed nine-column schema."""
+    return raw.parse_lines(raw.log_lines_of(_lines(spark, tables_dir), "flow").select("line_no", "line"), "flow")
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw lines without the exact shape of their file, also written to a quarantine folder."""
+    bad = raw.quarantine(_lines(spark, tables_dir))
+    path = f"{(out_dir or scratch_path(spark, 'staged')).rstrip('/')}/_quarantine"
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def stage_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed Parquet copies of the raw files, written once; returns the rows of each copy."""
+    return raw.stage_logs(_lines(spark, tables_dir), out_dir or scratch_path(spark, "staged"))
