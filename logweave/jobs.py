@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.catalog import EVENT_TYPES, EXPORT_TYPES
-from logweave.operators import profile, traverse, validate
+from logweave.operators import analytics, profile, traverse, validate
 from logweave.operators.triples import graph_triples, triples
 from logweave.plans import export
 from logweave.plans.graph import EventGraph
@@ -275,3 +275,86 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
 def stage_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed Parquet copies of the raw files, written once; returns the rows of each copy."""
     return raw.stage_logs(_lines(spark, tables_dir), out_dir or scratch_path(spark, "staged"))
+
+
+# Analytics ------------------------------------------------------------------
+
+def _log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_logs(spark, tables_dir).get(name)
+
+
+def daily_login_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and day: successful logons and distinct computers logged on to."""
+    return analytics.daily_login_fan_out(_log(spark, tables_dir, "auth"))
+
+
+def failed_logon_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source user: attempts, failures and failure share (password guessing)."""
+    return analytics.failed_logon_rate(_log(spark, tables_dir, "auth"))
+
+
+def new_login_edges(spark: SparkSession, tables_dir: str, baseline: int = 604800) -> DataFrame:
+    """User-to-computer edges first seen after a baseline week (lateral movement signal)."""
+    return analytics.new_login_edges(_log(spark, tables_dir, "auth"), baseline)
+
+
+def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every log per hour, for activity timelines."""
+    return analytics.hourly_event_counts(read_logs(spark, tables_dir))
+
+
+def top_auth_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most attempted target computers."""
+    return analytics.top_auth_targets(_log(spark, tables_dir, "auth"))
+
+
+def process_lifetime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per process name: closed and open lifetimes and the spread of closed durations."""
+    return analytics.process_lifetime_stats(_graph(spark, tables_dir, ids="fast").process_durations)
+
+
+def flow_volume_by_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic between each pair of computers, repeated rows counted once."""
+    return analytics.flow_volume_by_pair(_log(spark, tables_dir, "flow"))
+
+
+def port_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per destination port: flows, distinct clients, bytes and protocols."""
+    return analytics.port_profile(_log(spark, tables_dir, "flow"))
+
+
+def compromise_context(spark: SparkSession, tables_dir: str, window: int = 3600) -> DataFrame:
+    """Each known compromise with the user's authentication activity in the hour around it."""
+    logs = read_logs(spark, tables_dir)
+    return analytics.compromise_context(logs.red, logs.auth, window)
+
+
+def dns_then_auth(spark: SparkSession, tables_dir: str, gap: int = 60) -> DataFrame:
+    """Resolutions followed within a minute by an authentication to the resolved computer."""
+    logs = read_logs(spark, tables_dir)
+    return analytics.dns_then_auth(logs.dns, logs.auth, gap)
+
+
+def machine_account_roaming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine accounts authenticating from a computer other than their own."""
+    return analytics.machine_account_roaming(_log(spark, tables_dir, "auth"))
+
+
+def domain_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user domain: users, logins and authentication events."""
+    return analytics.domain_summary(_graph(spark, tables_dir, ids="fast"))
+
+
+def rare_processes(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Process names seen on fewer than k computers."""
+    return analytics.rare_processes(_log(spark, tables_dir, "proc"), k)
+
+
+def computer_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per computer: distinct authentication targets and sources, and self-authentications."""
+    return analytics.computer_degree(_log(spark, tables_dir, "auth"))
+
+
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: active users with a successful authentication and how many were new."""
+    return analytics.daily_active_users(_log(spark, tables_dir, "auth"))
