@@ -171,7 +171,8 @@ def domain_summary(graph) -> DataFrame:
               .groupBy("domain").agg(_cnt().alias("logins"),
                                      F.coalesce(F.sum("_events"), F.lit(0)).cast("long").alias("auth_events")))
     per_domain = users.groupBy("domain").agg(_cnt().alias("users"))
-    out = per_domain.join(logins, per_domain["domain"].eqNullSafe(logins["domain"]), "left").drop(logins["domain"])
+    logins = logins.withColumnRenamed("domain", "_ldomain")
+    out = per_domain.join(logins, F.col("domain").eqNullSafe(F.col("_ldomain")), "left")
     return out.select("domain", "users", F.coalesce("logins", F.lit(0)).cast("long").alias("logins"),
                       F.coalesce("auth_events", F.lit(0)).cast("long").alias("auth_events"))
 
