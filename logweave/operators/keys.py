@@ -51,11 +51,12 @@ def lookup_ids(
     only when `est_bytes` is known and under the limit.
     """
     renamed = mapping.select(
-        *[F.col(mk).alias(f"_k_{i}") for i, mk in enumerate(on.values())], F.col(id_col).alias(out)
+        *[F.col(mk).alias(f"_k_{i}") for i, mk in enumerate(on.values())], F.col(id_col).alias("_id")
     )
     limit = broadcast_limit(df.sparkSession)
     if est_bytes is not None and 0 <= est_bytes <= limit:
         renamed = F.broadcast(renamed)
     cond = [df[dk] == renamed[f"_k_{i}"] for i, dk in enumerate(on.keys())]
     joined = df.join(renamed, cond, how)
-    return joined.drop(*[f"_k_{i}" for i in range(len(on))], *on.keys())
+    # The same projection of one dictionary in several roles lets Spark reuse one broadcast.
+    return joined.drop(*[f"_k_{i}" for i in range(len(on))], *on.keys()).withColumnRenamed("_id", out)

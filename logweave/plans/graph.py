@@ -9,6 +9,7 @@ dictionary is broadcast and ids are not ordered.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -103,6 +104,12 @@ class EventGraph:
         return dense_ids(both, ["user", "computer"], name="logins", split_ties=False,
                          size_cols=["user", "computer"])
 
+    def prepare_entities(self, parallel: int = 3) -> None:
+        """Build the three dictionaries, concurrently, before events are linked to them."""
+        self.pairs
+        with ThreadPoolExecutor(parallel) as pool:
+            list(pool.map(lambda name: getattr(self, name), ["user_ids", "computer_ids", "login_ids"]))
+
     @property
     def users(self) -> DataFrame:
         return user_table(self.user_ids.df, self.separator)
