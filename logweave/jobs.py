@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from logweave.catalog import EVENT_TYPES, EXPORT_TYPES
 from logweave.operators import analytics, profile, traverse, validate
+from logweave.operators import graph_algorithms as algorithms
+from logweave.operators.keys import lookup_ids, union_all
+from logweave.operators.numbering import Numbered
 from logweave.operators.triples import graph_triples, triples
 from logweave.plans import export
 from logweave.plans.graph import EventGraph
@@ -358,3 +361,101 @@ def computer_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: active users with a successful authentication and how many were new."""
     return analytics.daily_active_users(_log(spark, tables_dir, "auth"))
+
+
+# Graph algorithms -------------------------------------------------------------
+
+def _auth_edges(auth: DataFrame, success_only: bool) -> DataFrame:
+    cond = F.col("src_computer").isNotNull() & F.col("dst_computer").isNotNull() & (
+        F.col("src_computer") != F.col("dst_computer"))
+    if success_only:
+        cond = cond & (F.col("outcome") == "Success")
+    return auth.where(cond)
+
+
+def _named(result: DataFrame, nodes, key: str = "node", out: str = "computer") -> DataFrame:
+    return lookup_ids(result, nodes.df.select(F.col("node_id").alias("_n"), F.col("name").alias(out)),
+                      {key: "_n"}, out, out, nodes.est_bytes)
+
+
+def computer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of computers linked by authentications, flows and name resolutions."""
+    logs = read_logs(spark, tables_dir)
+    graph = EventGraph(logs, ids="fast")
+    comps = graph.computer_ids
+    nodes = Numbered(comps.df.select("node_id", F.col("id").alias("name")), comps.rows, comps.est_bytes)
+    pairs = union_all([
+        logs.auth.select(F.col("src_computer").alias("src"), F.col("dst_computer").alias("dst")),
+        logs.flow.select(F.col("src_computer").alias("src"), F.col("dst_computer").alias("dst")),
+        logs.dns.select(F.col("src_computer").alias("src"), F.col("resolved_computer").alias("dst")),
+    ]).where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
+    edges = algorithms.encode_edges(pairs, nodes)
+    labels = algorithms.connected_components(nodes.df.select(F.col("node_id").alias("node")), edges)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    named = _named(_named(labels.join(sizes, "label"), nodes), nodes, key="label", out="component")
+    return named.select("computer", "component", "size")
+
+
+def reachable_from_compromise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computers reachable by successful authentications from red-team source computers, with hops."""
+    logs = read_logs(spark, tables_dir)
+    e = _auth_edges(logs.auth, True).select(F.col("src_computer").alias("src"), F.col("dst_computer").alias("dst"))
+    names = union_all([e.select(F.col("src").alias("name")), e.select(F.col("dst").alias("name")),
+                       logs.red.select(F.col("src_computer").alias("name"))])
+    nodes = algorithms.number_nodes(names)
+    sources = lookup_ids(logs.red.where(F.col("src_computer").isNotNull()).select("src_computer"), nodes.df,
+                         {"src_computer": "name"}, "node_id", "node", nodes.est_bytes)
+    hops = algorithms.bfs_hops(algorithms.encode_edges(e.distinct(), nodes), sources)
+    return _named(hops, nodes).select("computer", F.col("hops").cast("int"))
+
+
+def hops_to_busiest_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authentication hops from each computer to the most targeted computer."""
+    auth = read_logs(spark, tables_dir).auth
+    target = (auth.where(F.col("dst_computer").isNotNull()).groupBy("dst_computer").agg(F.count(F.lit(1)).alias("n"))
+              .orderBy(F.col("n").desc(), F.col("dst_computer").asc()).limit(1))
+    e = _auth_edges(auth, False).select(F.col("dst_computer").alias("src"), F.col("src_computer").alias("dst"))
+    names = union_all([auth.select(F.col("src_computer").alias("name")), auth.select(F.col("dst_computer").alias("name"))])
+    nodes = algorithms.number_nodes(names)
+    sources = lookup_ids(target, nodes.df, {"dst_computer": "name"}, "node_id", "node", nodes.est_bytes)
+    hops = algorithms.bfs_hops(algorithms.encode_edges(e.distinct(), nodes), sources)
+    return _named(hops, nodes).select("computer", F.col("hops").cast("int"))
+
+
+def time_respecting_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest time each computer could be reached from a compromise by time-ordered authentications."""
+    logs = read_logs(spark, tables_dir)
+    e = _auth_edges(logs.auth, True).where(F.col("time").isNotNull()).select(
+        F.col("src_computer").alias("src"), F.col("dst_computer").alias("dst"), F.col("time").alias("t"))
+    seeds = logs.red.where(F.col("time").isNotNull() & F.col("src_computer").isNotNull()
+                           & F.col("dst_computer").isNotNull()).select(F.col("dst_computer").alias("name"), "time")
+    nodes = algorithms.number_nodes(union_all([e.select(F.col("src").alias("name")), e.select(F.col("dst").alias("name")),
+                                               seeds.select("name")]))
+    seeds = lookup_ids(seeds, nodes.df, {"name": "name"}, "node_id", "node", nodes.est_bytes)
+    spread = algorithms.earliest_arrival(algorithms.encode_edges(e.distinct(), nodes), seeds)
+    return _named(spread, nodes).select("computer", F.col("reached_time").cast("int"), F.col("hops").cast("int"))
+
+
+def computer_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of computers in the directed authentication graph (damping 0.85)."""
+    auth = read_logs(spark, tables_dir).auth
+    names = union_all([auth.select(F.col("src_computer").alias("name")), auth.select(F.col("dst_computer").alias("name"))])
+    nodes = algorithms.number_nodes(names)
+    e = _auth_edges(auth, False).select(F.col("src_computer").alias("src"), F.col("dst_computer").alias("dst")).distinct()
+    ranks = algorithms.pagerank(nodes.df.select(F.col("node_id").alias("node")), algorithms.encode_edges(e, nodes))
+    return _named(ranks, nodes).select("computer", F.col("rank").cast("double"))
+
+
+def login_communities(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
+    """Communities of computers sharing users, by label propagation on the login graph.
+
+    Returns computer, community (the name of the computer whose label won) and size.
+    """
+    graph = _graph(spark, tables_dir)
+    memberships = graph.computer_users.select(F.col("user_id").alias("member"), F.col("computer_id").alias("item"))
+    labels = algorithms.label_propagation(memberships, rounds)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    comps = graph.computer_ids
+    nodes = Numbered(comps.df.select("node_id", F.col("id").alias("name")), comps.rows, comps.est_bytes)
+    named = _named(_named(labels.join(sizes, "label"), nodes, key="item"), nodes, key="label", out="community")
+    return named.select("computer", "community", "size")
