@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.catalog import EVENT_TYPES, EXPORT_TYPES
-from logweave.operators import analytics, profile, traverse, validate
+from logweave.operators import analytics, approx, profile, traverse, validate
 from logweave.operators import graph_algorithms as algorithms
 from logweave.operators.keys import lookup_ids, union_all
 from logweave.operators.numbering import Numbered
 from logweave.operators.triples import graph_triples, triples
-from logweave.plans import export
-from logweave.plans.graph import EventGraph
+from logweave.plans import export, incremental
+from logweave.plans.graph import EventGraph, user_table
 from logweave.session import scratch_path
 from logweave.sources import raw
-from logweave.sources.logs import read_logs, read_table
+from logweave.sources.logs import read_logs, read_table, split_by_time
 from logweave.sources.rdf import parse_rdf_lines, read_rdf_text, write_rdf
 
 
@@ -459,3 +459,55 @@ def login_communities(spark: SparkSession, tables_dir: str, rounds: int = 10) ->
     nodes = Numbered(comps.df.select("node_id", F.col("id").alias("name")), comps.rows, comps.est_bytes)
     named = _named(_named(labels.join(sizes, "label"), nodes, key="item"), nodes, key="label", out="community")
     return named.select("computer", "community", "size")
+
+
+# Approximate summaries and sampling ------------------------------------------
+
+def approx_distinct_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target computer: estimated distinct source users (HLL sketch) and exact attempts."""
+    return approx.approx_distinct_sources(_log(spark, tables_dir, "auth"))
+
+
+def approx_bytes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per destination port: median, 90th and 99th percentile of flow bytes."""
+    return approx.approx_bytes_quantiles(_log(spark, tables_dir, "flow"))
+
+
+def approx_heavy_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computers receiving at least one percent of all authentication attempts."""
+    return approx.heavy_targets(_log(spark, tables_dir, "auth"))
+
+
+def approx_daily_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: estimated distinct logins and distinct users across auth and proc."""
+    return approx.approx_daily_logins(read_logs(spark, tables_dir))
+
+
+def sample_logs(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42,
+                out_dir: str | None = None) -> DataFrame:
+    """A reproducible Bernoulli sample of every log, written as tables; returns rows and sampled counts."""
+    counts = approx.sample_logs(read_logs(spark, tables_dir), out_dir or scratch_path(spark, "samples"),
+                                fraction, seed)
+    return spark.createDataFrame(counts, "log string, rows bigint, sampled bigint")
+
+
+# Incremental dictionaries -----------------------------------------------------
+
+BATCH_CUT = 2419200
+
+
+def incremental_user_ids(spark: SparkSession, tables_dir: str, cut: int = BATCH_CUT,
+                         out_dir: str | None = None) -> DataFrame:
+    """User dictionary of a first batch (time < cut), extended by the second batch without renumbering."""
+    first, second = split_by_time(read_logs(spark, tables_dir), cut)
+    g1, g2 = EventGraph(first), EventGraph(second)
+    existing = g1.user_ids.df.select("node_id", "id").withColumn("first_batch", F.lit(1))
+    stored = f"{(out_dir or scratch_path(spark, 'users')).rstrip('/')}"
+    existing.write.mode("overwrite").parquet(f"{stored}/v1")
+    candidates = g2.pairs.where(F.col("user").isNotNull()).select(F.col("user").alias("id"))
+    merged = incremental.extend_dictionary(spark.read.parquet(f"{stored}/v1"), candidates, ["id"],
+                                           g1.user_ids.rows, batch=2)
+    merged.write.mode("overwrite").parquet(f"{stored}/v2")
+    out = user_table(spark.read.parquet(f"{stored}/v2"))
+    return out.join(spark.read.parquet(f"{stored}/v2").select("id", "first_batch"), "id").select(
+        "id", "node_id", "login", "domain", F.col("first_batch").cast("int"))

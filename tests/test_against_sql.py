@@ -4,7 +4,7 @@ import pytest
 
 from logweave import jobs
 from logweave.operators import analytics_sql, profile_sql, traverse_sql, triples_sql, validate_sql
-from logweave.plans import graph_sql
+from logweave.plans import graph_sql, incremental_sql
 from logweave.sources import raw_sql
 from oracle import compare
 
@@ -66,6 +66,7 @@ CASES = {
     "rare_processes": (jobs.rare_processes, analytics_sql.RARE_PROCESSES_SQL),
     "computer_degree": (jobs.computer_degree, analytics_sql.COMPUTER_DEGREE_SQL),
     "daily_active_users": (jobs.daily_active_users, analytics_sql.DAILY_ACTIVE_USERS_SQL),
+    "incremental_user_ids": (jobs.incremental_user_ids, incremental_sql.INCREMENTAL_USER_IDS_SQL),
 }
 
 
@@ -81,7 +82,7 @@ ODD_CASES = ["users", "computers", "computer_users", "auth_events", "flow_durati
              "process_durations", "user_logons", "auth_triples", "flow_triples", "profile_logs", "null_shares",
              "reject_audit", "csv_scan_auth", "csv_scan_flows", "quarantine_bad_lines", "schema_violations",
              "rdf_read", "triples_to_nodes", "graph_statistics", "dns_then_auth", "compromise_context",
-             "domain_summary", "machine_account_roaming", "computer_degree"]
+             "domain_summary", "machine_account_roaming", "computer_degree", "incremental_user_ids"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
