@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.catalog import EVENT_TYPES, EXPORT_TYPES
+from logweave.catalog import EVENT_TYPES, EXPORT_TYPES, LOG_ORDER, LOGS
 from logweave.operators import analytics, approx, profile, traverse, validate
 from logweave.operators import graph_algorithms as algorithms
 from logweave.operators.keys import lookup_ids, union_all
@@ -22,6 +22,7 @@ from logweave.session import scratch_path
 from logweave.sources import raw
 from logweave.sources.logs import read_logs, read_table, split_by_time
 from logweave.sources.rdf import parse_rdf_lines, read_rdf_text, write_rdf
+from logweave.streaming import monitors
 
 
 def _graph(spark: SparkSession, tables_dir: str, ids: str = "ordered") -> EventGraph:
@@ -511,3 +512,50 @@ def incremental_user_ids(spark: SparkSession, tables_dir: str, cut: int = BATCH_
     out = user_table(spark.read.parquet(f"{stored}/v2"))
     return out.join(spark.read.parquet(f"{stored}/v2").select("id", "first_batch"), "id").select(
         "id", "node_id", "login", "domain", F.col("first_batch").cast("int"))
+
+
+# Streaming ----------------------------------------------------------------------
+
+def _table_path(tables_dir: str, log: str) -> str:
+    """A glob matching exactly the log's table, whether it is one Parquet file or a folder of them."""
+    return f"{tables_dir.rstrip('/')}/{LOGS[log].table}.parque[t]"
+
+
+def stream_hourly_target_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streaming count of authentication attempts and failures per target computer and hour."""
+    return monitors.hourly_target_counts(spark, _table_path(tables_dir, "auth"),
+                                         state_dir or scratch_path(spark, "stream"))
+
+
+def stream_failed_logon_bursts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streaming alert: five or more failed authentications of a user within ten minutes."""
+    return monitors.failed_logon_bursts(spark, _table_path(tables_dir, "auth"),
+                                        state_dir or scratch_path(spark, "stream"))
+
+
+def stream_login_sessions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streaming sessions of each login separated by thirty minutes of silence."""
+    return monitors.login_sessions(spark, _table_path(tables_dir, "auth"), state_dir or scratch_path(spark, "stream"))
+
+
+def stream_flow_collapse(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streaming collapse of repeated flow rows into flow nodes with occurrence counts."""
+    return monitors.flow_collapse(spark, _table_path(tables_dir, "flow"), state_dir or scratch_path(spark, "stream"))
+
+
+def stream_first_seen_logins(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each login pair once, with its first time and role, from the authentication stream."""
+    return monitors.first_seen_logins(spark, _table_path(tables_dir, "auth"),
+                                      state_dir or scratch_path(spark, "stream"))
+
+
+def stream_dns_auth_join(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream-stream join of resolutions with authentications to the resolved computer within a minute."""
+    return monitors.dns_auth_join(spark, _table_path(tables_dir, "dns"), _table_path(tables_dir, "auth"),
+                                  state_dir or scratch_path(spark, "stream"))
+
+
+def stream_log_profile(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Running row and null counts per column of the five logs as they stream in."""
+    return monitors.log_profile(spark, {log: _table_path(tables_dir, log) for log in LOG_ORDER},
+                                state_dir or scratch_path(spark, "stream"))
