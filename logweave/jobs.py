@@ -559,3 +559,8 @@ def stream_log_profile(spark: SparkSession, tables_dir: str, state_dir: str | No
     """Running row and null counts per column of the five logs as they stream in."""
     return monitors.log_profile(spark, {log: _table_path(tables_dir, log) for log in LOG_ORDER},
                                 state_dir or scratch_path(spark, "stream"))
+
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per log and in total."""
+    return profile.row_counts(read_logs(spark, tables_dir))

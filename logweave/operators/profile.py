@@ -121,3 +121,10 @@ def write_rejects(graph, path: str) -> None:
     """Keep the rejected rows of every log for inspection, one Parquet folder per log."""
     for log in LOG_ORDER:
         graph.rejects(log).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{log}")
+
+
+def row_counts(logs: Logs) -> DataFrame:
+    """Rows per log and the total (log 'total'), from one rollup over a tagged union of the logs."""
+    tagged = union_all([df.select(F.lit(n).alias("log")) for n, df in logs.items()])
+    counted = tagged.rollup("log").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    return counted.select(F.coalesce("log", F.lit("total")).alias("log"), "rows")

@@ -75,3 +75,10 @@ UNION ALL SELECT 'red', (SELECT count(*) FROM redteam_log),
        (SELECT count(*) FROM compromise_events), (SELECT coalesce(sum(coalesce(occurrences, 1)), 0)
         FROM compromise_events))
 """
+
+ROW_COUNTS_SQL = """
+SELECT coalesce(log, 'total') AS log, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT 'auth' AS log FROM auth_log UNION ALL SELECT 'proc' FROM proc_log UNION ALL SELECT 'flow' FROM flow_log
+  UNION ALL SELECT 'dns' FROM dns_log UNION ALL SELECT 'red' FROM redteam_log)
+GROUP BY ROLLUP (log)
+"""

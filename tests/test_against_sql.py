@@ -67,6 +67,7 @@ CASES = {
     "computer_degree": (jobs.computer_degree, analytics_sql.COMPUTER_DEGREE_SQL),
     "daily_active_users": (jobs.daily_active_users, analytics_sql.DAILY_ACTIVE_USERS_SQL),
     "incremental_user_ids": (jobs.incremental_user_ids, incremental_sql.INCREMENTAL_USER_IDS_SQL),
+    "row_counts": (jobs.row_counts, profile_sql.ROW_COUNTS_SQL),
 }
 
 
