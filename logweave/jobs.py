@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.catalog import EVENT_TYPES, EXPORT_TYPES, LOG_ORDER, LOGS
-from logweave.operators import analytics, approx, profile, traverse, validate
+from logweave.operators import analytics, approx, learning, profile, traverse, validate
 from logweave.operators import graph_algorithms as algorithms
 from logweave.operators.keys import lookup_ids, union_all
 from logweave.operators.numbering import Numbered
@@ -564,3 +564,24 @@ def stream_log_profile(spark: SparkSession, tables_dir: str, state_dir: str | No
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per log and in total."""
     return profile.row_counts(read_logs(spark, tables_dir))
+
+
+# Learning -------------------------------------------------------------------------
+
+def compromise_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every authentication event scored for compromise by a model trained on red-team labels."""
+    logs = read_logs(spark, tables_dir)
+    _, scored = learning.compromise_classifier(logs.auth, logs.red)
+    return scored
+
+
+def login_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and day: activity and its anomaly score against the user's own earlier days."""
+    logs = read_logs(spark, tables_dir)
+    return learning.login_anomaly_scores(logs.auth, logs.proc)
+
+
+def user_behaviour_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Users clustered by activity profile, with the distance to their cluster centre."""
+    logs = read_logs(spark, tables_dir)
+    return learning.user_behaviour_clusters(logs.auth, logs.proc, k)
