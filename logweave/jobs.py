@@ -585,3 +585,9 @@ def user_behaviour_clusters(spark: SparkSession, tables_dir: str, k: int = 8) ->
     """Users clustered by activity profile, with the distance to their cluster centre."""
     logs = read_logs(spark, tables_dir)
     return learning.user_behaviour_clusters(logs.auth, logs.proc, k)
+
+
+def incremental_export(spark: SparkSession, tables_dir: str, cut: int = BATCH_CUT,
+                       out_dir: str | None = None) -> DataFrame:
+    """Export the rows before day 28, then add the later rows in place; new, updated and total nodes per type."""
+    return incremental.incremental_export(read_logs(spark, tables_dir), out_dir or scratch_path(spark, "export"), cut)

@@ -66,11 +66,12 @@ class EventGraph:
 
     ids='ordered' numbers event nodes 1..n in the catalog's column order
     (reproducible across runs); ids='fast' gives unique ids with no shuffle.
-    `dedup` overrides the per-log collapse switches.
+    `dedup` overrides the per-log collapse switches; `dictionaries` supplies
+    stored entity dictionaries (for instance extended by a later batch).
     """
 
     def __init__(self, logs: Logs, ids: str = "ordered", dedup: dict[str, bool] | None = None,
-                 separator: str = USER_ID_SEPARATOR):
+                 separator: str = USER_ID_SEPARATOR, dictionaries: dict[str, Numbered] | None = None):
         if ids not in ID_MODES:
             raise ValueError(f"ids must be one of {ID_MODES}")
         self.logs = logs
@@ -79,6 +80,11 @@ class EventGraph:
         self.dedup.update(dedup or {})
         self.separator = separator
         self._events: dict[str, DataFrame] = {}
+        # Stored dictionaries (user_ids, computer_ids, login_ids) replace derived ones.
+        for name, table in (dictionaries or {}).items():
+            if name not in ("user_ids", "computer_ids", "login_ids"):
+                raise KeyError(name)
+            self.__dict__[name] = table
 
     # Entities -------------------------------------------------------------
 
