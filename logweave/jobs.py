@@ -22,6 +22,7 @@ from logweave.session import scratch_path
 from logweave.sources import raw
 from logweave.sources.logs import read_logs, read_table, split_by_time
 from logweave.sources.rdf import parse_rdf_lines, read_rdf_text, write_rdf
+from logweave.streaming import export as stream_export
 from logweave.streaming import monitors
 
 
@@ -591,3 +592,9 @@ def incremental_export(spark: SparkSession, tables_dir: str, cut: int = BATCH_CU
                        out_dir: str | None = None) -> DataFrame:
     """Export the rows before day 28, then add the later rows in place; new, updated and total nodes per type."""
     return incremental.incremental_export(read_logs(spark, tables_dir), out_dir or scratch_path(spark, "export"), cut)
+
+
+def stream_export_auth(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming RDF export of authentication events with dictionaries extended batch by batch."""
+    return stream_export.export_auth_stream(spark, _table_path(tables_dir, "auth"),
+                                            out_dir or scratch_path(spark, "stream-export"))
