@@ -70,3 +70,18 @@ SELECT node_type, node_id,
        date_trunc('hour', TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(t AS BIGINT))) AS hour
 FROM instants WHERE t >= 86400 AND t < 172800
 """
+
+NESTED_LOGONS_SQL = ENTITIES + _ROOTS + """,
+per_login AS (
+  SELECT login_node_id,
+         list({'dst_login_node_id': dst_login_node_id, 'dst_user': dst_user, 'dst_computer': dst_computer}
+              ORDER BY dst_login_node_id, dst_user, dst_computer) AS logs_onto
+  FROM root_events GROUP BY login_node_id),
+per_user AS (
+  SELECT rl.user_node_id,
+         list({'login_node_id': rl.login_node_id, 'computer': rl.c,
+               'logs_onto': coalesce(p.logs_onto, [])} ORDER BY rl.login_node_id) AS logins
+  FROM root_logins rl LEFT JOIN per_login p ON p.login_node_id = rl.login_node_id GROUP BY rl.user_node_id)
+SELECT r.node_id AS user_node_id, r.id AS user_id, r.login, r.domain, coalesce(u.logins, []) AS logins
+FROM roots r LEFT JOIN per_user u ON u.user_node_id = r.node_id
+"""

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the triple jobs, over the log views."""
 
-from logweave.plans.graph_sql import ENTITIES
+from logweave.plans.graph_sql import ENTITIES, PROCESS_DURATIONS_SQL
 
 
 def _lit(expr: str, tag: str = "") -> str:
@@ -95,3 +95,13 @@ FLOW_TRIPLES_SQL = ENTITIES + _triples("FlowDuration")
 RDF_TYPED_LITERALS_SQL = ENTITIES + "\nUNION ALL ".join(_triples(k, tagged=True) for k in _TABLES)
 RDF_DATETIME_LITERALS_SQL = ENTITIES + "\nUNION ALL ".join(
     _triples(k, datetime=True) for k in ("AuthEvent", "ProcessEvent", "DnsEvent", "CompromiseEvent", "FlowDuration"))
+
+
+# Process lifetimes (as the lifetime SQL defines them), numbered 1..n by login, process, start, end.
+PROCESS_DURATION_TRIPLES_SQL = (
+    "WITH pd AS (" + PROCESS_DURATIONS_SQL + "),\n"
+    "procdur AS (SELECT CAST(row_number() OVER (ORDER BY computer_user_id, process_name NULLS FIRST, "
+    "start_time NULLS FIRST, end_time NULLS FIRST) AS BIGINT) AS node_id, * FROM pd)\n"
+    + _rows("procdur", "procdur", "ProcessDuration", [
+        ("computerUser", _edge("cu", "computer_user_id")), ("processName", _lit("process_name")),
+        ("start", _lit("start_time")), ("end", _lit("end_time")), ("duration", _lit("duration"))]))

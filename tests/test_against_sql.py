@@ -3,9 +3,10 @@
 import pytest
 
 from logweave import jobs
-from logweave.operators import analytics_sql, profile_sql, traverse_sql, triples_sql, validate_sql
+from logweave.operators import analytics_sql, graph_algorithms_sql, profile_sql, traverse_sql, triples_sql, validate_sql
 from logweave.plans import graph_sql, incremental_sql
 from logweave.sources import raw_sql
+from logweave.streaming import monitors_sql
 from oracle import compare
 
 CASES = {
@@ -68,6 +69,14 @@ CASES = {
     "daily_active_users": (jobs.daily_active_users, analytics_sql.DAILY_ACTIVE_USERS_SQL),
     "incremental_user_ids": (jobs.incremental_user_ids, incremental_sql.INCREMENTAL_USER_IDS_SQL),
     "row_counts": (jobs.row_counts, profile_sql.ROW_COUNTS_SQL),
+    "nested_logons": (jobs.nested_logons, traverse_sql.NESTED_LOGONS_SQL),
+    "process_duration_triples": (jobs.process_duration_triples, triples_sql.PROCESS_DURATION_TRIPLES_SQL),
+    "computer_components": (jobs.computer_components, graph_algorithms_sql.COMPUTER_COMPONENTS_SQL),
+    "reachable_from_compromise": (jobs.reachable_from_compromise, graph_algorithms_sql.REACHABLE_FROM_COMPROMISE_SQL),
+    "hops_to_busiest_target": (jobs.hops_to_busiest_target, graph_algorithms_sql.HOPS_TO_BUSIEST_TARGET_SQL),
+    "stream_hourly_target_counts": (jobs.stream_hourly_target_counts, monitors_sql.STREAM_HOURLY_TARGET_COUNTS_SQL),
+    "stream_flow_collapse": (jobs.stream_flow_collapse, monitors_sql.STREAM_FLOW_COLLAPSE_SQL),
+    "incremental_export": (jobs.incremental_export, incremental_sql.INCREMENTAL_EXPORT_SQL),
 }
 
 
