@@ -9,20 +9,17 @@ from logweave.sources.logs import read_logs
 
 
 def test_classifier_ranks_held_out_compromises_high(spark, data_root):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
     logs = read_logs(spark, f"{data_root}/sf0.1")
     # Hold out half of the days: train on even days, evaluate on odd days.
     even = (F.floor(F.col("time") / 86400) % 2 == 0)
     model, _ = learning.compromise_classifier(logs.auth.where(even), logs.red.where(even))
     held = learning.event_features(learning.labelled_auth(logs.auth.where(~even), logs.red.where(~even)))
-    scored = model.transform(held.withColumn("weight", F.lit(1.0))).select(
-        "label", learning.vector_to_array("probability")[1].alias("score"))
-    pos = scored.where("label = 1").agg(F.avg("score")).first()[0]
-    neg = scored.where("label = 0").agg(F.avg("score")).first()[0]
-    assert pos is not None and pos > neg
-    # Share of held-out compromises ranked above the median event.
-    median = scored.approxQuantile("score", [0.5], 0.001)[0]
-    above = scored.where("label = 1").where(F.col("score") > median).count() / scored.where("label = 1").count()
-    assert above >= 0.7
+    scored = model.transform(held.withColumn("weight", F.lit(1.0)))
+    assert scored.where("label = 1").count() >= 20
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(scored)
+    assert auc >= 0.9, auc
 
 
 def test_classifier_scores_every_event(spark, small):
