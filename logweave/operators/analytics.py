@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.identifiers import day_of, hour_of
+from logweave.functions.identifiers import day_of, hour_of, split_user_id
 from logweave.operators.keys import union_all
 from logweave.session import broadcast_limit
 from logweave.sources.logs import Logs
@@ -163,18 +163,28 @@ def machine_account_roaming(auth: DataFrame) -> DataFrame:
 
 
 def domain_summary(graph) -> DataFrame:
-    """Per user domain: users, logins and authentication events started by its logins."""
-    users = graph.users.select(F.col("node_id").alias("user_id"), "domain")
-    per_login = graph.linked("AuthEvent").groupBy(F.col("src_computer_user_id").alias("node_id")).agg(
-        _cnt().alias("_events"))
-    logins = (graph.computer_users.join(per_login, "node_id", "left").join(users, "user_id")
-              .groupBy("domain").agg(_cnt().alias("logins"),
-                                     F.coalesce(F.sum("_events"), F.lit(0)).cast("long").alias("auth_events")))
-    per_domain = users.groupBy("domain").agg(_cnt().alias("users"))
-    logins = logins.withColumnRenamed("domain", "_ldomain")
-    out = per_domain.join(logins, F.col("domain").eqNullSafe(F.col("_ldomain")), "left")
-    return out.select("domain", "users", F.coalesce("logins", F.lit(0)).cast("long").alias("logins"),
-                      F.coalesce("auth_events", F.lit(0)).cast("long").alias("auth_events"))
+    """Per user domain: users, logins and authentication events started by its logins.
+
+    A login's domain is its user's, so every count is taken on user names and
+    split at the end; no log row is joined to a dictionary.
+    """
+    def domain_of(c):
+        return split_user_id(c, graph.separator)[1]
+
+    users = graph.user_ids.df.groupBy(domain_of("id").alias("domain")).agg(F.count(F.lit(1)).alias("users"))
+    logins = graph.login_ids.df.groupBy(domain_of("user").alias("domain")).agg(F.count(F.lit(1)).alias("logins"))
+    per_user = graph.accepted("auth").groupBy("src_user").agg(F.count(F.lit(1)).alias("_n"))
+    events = per_user.groupBy(domain_of("src_user").alias("domain")).agg(F.sum("_n").alias("auth_events"))
+    zero = F.lit(0).cast("long")
+    parts = [users.select("domain", F.col("users").cast("long").alias("users"), zero.alias("logins"),
+                          zero.alias("auth_events")),
+             logins.select("domain", zero.alias("users"), F.col("logins").cast("long").alias("logins"),
+                           zero.alias("auth_events")),
+             events.select("domain", zero.alias("users"), zero.alias("logins"),
+                           F.col("auth_events").cast("long").alias("auth_events"))]
+    out = union_all(parts).groupBy("domain").agg(*[F.sum(c).cast("long").alias(c)
+                                                   for c in ("users", "logins", "auth_events")])
+    return out.where(F.col("users") > 0)
 
 
 def rare_processes(proc: DataFrame, k: int = 3) -> DataFrame:

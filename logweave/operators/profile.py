@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from logweave.catalog import EXPECTED_EVENT_TYPES, LOG_ORDER, LOGS
 from logweave.operators.dedup import duplicated_groups
 from logweave.operators.keys import union_all
+from logweave.plans.graph import EVENT_LOGS, valid_rows
 from logweave.sources.logs import Logs
 
 
@@ -95,26 +96,32 @@ def profile_logs(logs: Logs) -> DataFrame:
 def reject_audit(graph) -> DataFrame:
     """Per log: input rows, rejected rows, event nodes and nodes weighted by repeat count.
 
+    Every accepted row finds its entities (the dictionaries are built from
+    the same rows), so nodes are the accepted rows, or their distinct rows for
+    collapsed logs, and no row needs to be joined to be counted.
     input_rows = weighted_nodes + rejected_rows holds for every log.
     """
-    from logweave.plans.graph import EVENT_LOGS, valid_rows
-
-    null = F.lit(None).cast("long")
     parts = []
-    for node_type, log in EVENT_LOGS.items():
+    for log in EVENT_LOGS.values():
         df = graph.logs.get(log)
+        ok = valid_rows(df, log)
         counts = df.agg(F.count(F.lit(1)).cast("long").alias("input_rows"),
-                        F.count_if(~valid_rows(df, log)).cast("long").alias("rejected_rows"))
-        nodes = graph.linked(node_type).agg(
-            F.count(F.lit(1)).cast("long").alias("nodes"),
-            F.coalesce(F.sum(F.coalesce(F.col("occurrences"), F.lit(1))), F.lit(0)).cast("long")
-            .alias("weighted_nodes"))
-        parts.append(counts.select(F.lit(log).alias("log"), "input_rows", "rejected_rows",
-                                   null.alias("nodes"), null.alias("weighted_nodes")))
-        parts.append(nodes.select(F.lit(log).alias("log"), null.alias("input_rows"), null.alias("rejected_rows"),
-                                  "nodes", "weighted_nodes"))
-    return union_all(parts).groupBy("log").agg(
+                        F.count_if(~ok).cast("long").alias("rejected_rows"),
+                        F.count_if(ok).cast("long").alias("weighted_nodes"))
+        if graph.dedup[log]:
+            nodes = df.where(ok).distinct().agg(F.count(F.lit(1)).cast("long").alias("nodes"))
+            parts.append(union_all([
+                counts.select(F.lit(log).alias("log"), "input_rows", "rejected_rows", "weighted_nodes",
+                              F.lit(None).cast("long").alias("nodes")),
+                nodes.select(F.lit(log).alias("log"), *[F.lit(None).cast("long").alias(c) for c in
+                                                        ("input_rows", "rejected_rows", "weighted_nodes")], "nodes"),
+            ]))
+        else:
+            parts.append(counts.select(F.lit(log).alias("log"), "input_rows", "rejected_rows", "weighted_nodes",
+                                       F.col("weighted_nodes").alias("nodes")))
+    allp = union_all(parts).groupBy("log").agg(
         *[F.max(c).alias(c) for c in ("input_rows", "rejected_rows", "nodes", "weighted_nodes")])
+    return allp
 
 
 def write_rejects(graph, path: str) -> None:
