@@ -149,3 +149,25 @@ def read_csv_log(spark: SparkSession, path: str, log: str, mode: str = "PERMISSI
     """
     return (spark.read.schema(LOGS[log].schema).option("header", "false").option("nullValue", "?")
             .option("mode", mode).csv(path))
+
+
+def load_log(spark: SparkSession, csv_path: str, staged_dir: str, log: str, stage: bool = True) -> DataFrame:
+    """One log, preferring a complete typed Parquet copy over its CSV text.
+
+    A complete copy (its manifest exists) is read whether or not staging is
+    on; otherwise the CSV is read with the fixed schema and, with `stage`,
+    written once as the typed copy that later calls read. With neither, the
+    read raises.
+    """
+    spec = LOGS[log]
+    out = staged_dir.rstrip("/")
+    copy, manifest = f"{out}/{spec.table}", f"{out}/_manifest/{spec.table}"
+    if _manifest(spark, manifest) is not None:
+        return read_staged(spark, out, log)
+    df = read_csv_log(spark, csv_path, log)
+    if not stage:
+        return df
+    df.write.mode("overwrite").parquet(copy)
+    n = spark.read.parquet(copy).count()
+    spark.createDataFrame([(spec.file, n)], STAGE_SCHEMA).coalesce(1).write.mode("overwrite").json(manifest)
+    return read_staged(spark, out, log)
