@@ -1,0 +1 @@
+"""Column expressions: identifier splitting and RDF term formatting."""

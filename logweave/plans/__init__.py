@@ -1,0 +1 @@
+"""Composed jobs: the event graph, its (resumable, incremental) export."""

@@ -10,6 +10,7 @@ through an emission log keyed by batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,7 @@ def _dirs(state_dir: str, name: str) -> tuple[str, str]:
 
 
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
+    """Partials committed by batches before `batch_id` (a replayed batch ignores its own earlier output)."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
