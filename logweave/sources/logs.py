@@ -35,10 +35,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one log's Parquet table and conform it to the log's fixed schema by name."""
+    """Read one log's Parquet table with the log's fixed schema (never inferred from the files)."""
     spec = LOGS[name]
-    df = read_table(spark, tables_dir, spec.table)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    return spark.read.schema(spec.schema).parquet(f"{tables_dir.rstrip('/')}/{spec.table}.parquet")
 
 
 def read_logs(spark: SparkSession, tables_dir: str) -> Logs:
