@@ -80,6 +80,7 @@ class EventGraph:
         self.dedup.update(dedup or {})
         self.separator = separator
         self._events: dict[str, DataFrame] = {}
+        self._numbered: dict[str, DataFrame] = {}
         # Stored dictionaries (user_ids, computer_ids, login_ids) replace derived ones.
         for name, table in (dictionaries or {}).items():
             if name not in ("user_ids", "computer_ids", "login_ids"):
@@ -155,24 +156,24 @@ class EventGraph:
     def _repeats(self, df: DataFrame, log: str) -> DataFrame:
         return collapse_duplicates(df) if self.dedup[log] else keep_duplicates(df)
 
-    def _link(self, log: str) -> DataFrame:
+    def prepared(self, log: str) -> DataFrame:
+        """Accepted rows of `log`, collapsed with repeat counts when its dedup switch is on."""
+        return self._repeats(self.accepted(log), log)
+
+    def _link_rows(self, log: str, df: DataFrame) -> DataFrame:
+        """Replace the natural keys of prepared rows by entity ids."""
         if log == "auth":
-            df = self._repeats(self.accepted("auth"), "auth")
             df = self._login_lookup(df, "src_user", "src_computer", "src_computer_user_id")
             df = self._login_lookup(df, "dst_user", "dst_computer", "dst_computer_user_id")
         elif log == "proc":
-            df = self._repeats(self.accepted("proc"), "proc")
             df = self._login_lookup(df, "user_name", "computer", "computer_user_id")
         elif log == "dns":
-            df = self._repeats(self.accepted("dns"), "dns")
             df = self._computer_lookup(df, "src_computer", "src_computer_id")
             df = self._computer_lookup(df, "resolved_computer", "resolved_computer_id")
         elif log == "red":
-            df = self._repeats(self.accepted("red"), "red")
             df = self._login_lookup(df, "user_name", "src_computer", "computer_user_id")
             df = self._computer_lookup(df, "dst_computer", "dst_computer_id")
         elif log == "flow":
-            df = self._repeats(self.accepted("flow"), "flow")
             df = self._computer_lookup(df, "src_computer", "src_computer_id")
             df = self._computer_lookup(df, "dst_computer", "dst_computer_id")
             df = (df.withColumnRenamed("time", "start_time")
@@ -183,18 +184,31 @@ class EventGraph:
 
     def linked(self, node_type: str) -> DataFrame:
         """Event rows of one type linked to entity ids, before id assignment."""
-        return self._link(EVENT_LOGS[node_type]).select(*event_columns(node_type))
+        log = EVENT_LOGS[node_type]
+        return self._link_rows(log, self.prepared(log)).select(*event_columns(node_type))
+
+    def numbered_rows(self, node_type: str) -> DataFrame:
+        """Prepared rows of one type with reproducible ids, numbered on their natural keys.
+
+        Dictionary ids follow the byte order of the names they stand for, so
+        ordering by names gives the same ids as ordering by the looked-up
+        ids: events are numbered without waiting for the dictionaries, and
+        the range sort never replays the lookups.
+        """
+        if node_type not in self._numbered:
+            log = EVENT_LOGS[node_type]
+            self._numbered[node_type] = dense_ids(self.prepared(log), list(RAW_ORDER[node_type]),
+                                                  name=NODE_TYPES[node_type].prefix).df
+        return self._numbered[node_type]
 
     def events(self, node_type: str) -> DataFrame:
         """Event nodes of one type, with node_id first and the catalog's columns."""
         if node_type not in self._events:
-            nt = NODE_TYPES[node_type]
             cols = event_columns(node_type)
-            linked = self.linked(node_type)
             if self.ids == "ordered":
-                df = dense_ids(linked, list(nt.order), name=nt.prefix).df
+                df = self._link_rows(EVENT_LOGS[node_type], self.numbered_rows(node_type))
             else:
-                df = unique_ids(linked)
+                df = unique_ids(self.linked(node_type))
             self._events[node_type] = df.select("node_id", *cols)
         return self._events[node_type]
 
@@ -225,6 +239,17 @@ class EventGraph:
 EVENT_LOGS = {"AuthEvent": "auth", "ProcessEvent": "proc", "DnsEvent": "dns", "CompromiseEvent": "red",
               "FlowDuration": "flow"}
 
+# Natural-key order that yields the catalog's id order (names sort like the ids they map to).
+RAW_ORDER = {
+    "AuthEvent": ("time", "src_user", "src_computer", "dst_user", "dst_computer", "auth_type", "logon_type",
+                  "auth_orientation", "outcome"),
+    "ProcessEvent": ("time", "user_name", "computer", "process_name", "event_type"),
+    "DnsEvent": ("time", "src_computer", "resolved_computer"),
+    "CompromiseEvent": ("time", "user_name", "src_computer", "dst_computer"),
+    "FlowDuration": ("time", "src_computer", "dst_computer", "src_port", "dst_port", "protocol", "packets", "bytes",
+                     "duration"),
+}
+
 EVENT_COLUMNS = {
     "AuthEvent": ["src_computer_user_id", "dst_computer_user_id", "auth_type", "logon_type",
                   "auth_orientation", "outcome", "time", "occurrences"],
