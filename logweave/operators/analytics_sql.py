@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the security analytics, over the log views."""
+"""Checking SQL (DuckDB dialect) for the security analytics, over the log views."""
 
 from logweave.plans.graph_sql import ENTITIES, PROCESS_DURATIONS_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reachability jobs, by recursive closure."""
+"""Checking SQL (DuckDB dialect) for the reachability jobs, by recursive closure."""
 
 _COMPUTERS = """
 SELECT src_computer AS n FROM auth_log UNION SELECT dst_computer FROM auth_log UNION SELECT computer FROM proc_log

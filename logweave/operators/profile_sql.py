@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the log profiles."""
+"""Checking SQL (DuckDB dialect) for the log profiles."""
 
 from logweave.plans.graph_sql import ENTITIES
 

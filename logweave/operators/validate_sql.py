@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for reading exported RDF back and checking it."""
+"""Checking SQL (DuckDB dialect) for reading exported RDF back and checking it."""
 
 from logweave.plans.graph_sql import ENTITIES
 

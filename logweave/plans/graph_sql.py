@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the graph's node tables.
+"""Checking SQL (DuckDB dialect) for the graph's node tables.
 
 Each constant states what one job returns, over views named like the Parquet
 tables (auth_log, proc_log, flow_log, dns_log, redteam_log). Tests run them in

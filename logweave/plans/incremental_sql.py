@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the incremental user dictionary (batch cut at day 28)."""
+"""Checking SQL (DuckDB dialect) for the incremental user dictionary (batch cut at day 28)."""
 
 INCREMENTAL_USER_IDS_SQL = """
 WITH b1 AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for typed scans of raw log lines and the quarantine."""
+"""Checking SQL (DuckDB dialect) for typed scans of raw log lines and the quarantine."""
 
 
 def _field(i: int) -> str:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs: the whole-table result they must reach."""
+"""Checking SQL (DuckDB dialect) for the streaming jobs: the whole-table result they must reach."""
 
 STREAM_HOURLY_TARGET_COUNTS_SQL = """
 SELECT dst_computer, CAST(floor(time / 3600) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS attempts,

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same multiset of rows as DuckDB."""
+"""Every job with a checking SQL statement returns the same multiset of rows as DuckDB."""
 
 import pytest
 
