@@ -111,11 +111,11 @@ class EventGraph:
         return dense_ids(both, ["user", "computer"], name="logins", split_ties=False,
                          size_cols=["user", "computer"])
 
-    def prepare_entities(self, parallel: int = 3) -> None:
-        """Build the three dictionaries, concurrently, before events are linked to them."""
+    def prepare_entities(self, names=("user_ids", "computer_ids", "login_ids"), parallel: int = 3) -> None:
+        """Build the named dictionaries concurrently (each is its own Spark job chain)."""
         self.pairs
         with ThreadPoolExecutor(parallel) as pool:
-            list(pool.map(lambda name: getattr(self, name), ["user_ids", "computer_ids", "login_ids"]))
+            list(pool.map(lambda name: getattr(self, name), names))
 
     @property
     def users(self) -> DataFrame:
