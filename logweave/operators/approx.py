@@ -7,7 +7,7 @@ quantiles use Spark's bounded-error percentile sketch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.identifiers import day_of, length_prefixed
@@ -69,13 +69,13 @@ def sample_logs(logs: Logs, out_dir: str, fraction: float = 0.01, seed: int = 42
     """Keep each row of each log independently with probability `fraction`; write the samples.
 
     Bernoulli sampling with a fixed seed keeps the same rows on the same input
-    files. Returns (log, rows, sampled) per log, counted while writing.
+    files. Returns (log, rows, sampled) per log; the sample is counted from
+    the written table.
     """
+    spark = logs.auth.sparkSession
     out = []
     for name, df in logs.items():
-        total, kept = Observation(), Observation()
-        sampled = df.observe(total, F.count(F.lit(1)).alias("n")).sample(False, fraction, seed)
-        sampled.observe(kept, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-            f"{out_dir.rstrip('/')}/{name}")
-        out.append((name, int(total.get["n"]), int(kept.get["n"])))
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.sample(False, fraction, seed).write.mode("overwrite").parquet(path)
+        out.append((name, df.count(), spark.read.parquet(path).count()))
     return out

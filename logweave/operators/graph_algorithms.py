@@ -11,12 +11,12 @@ executor never replays earlier rounds. Rounds run until nothing changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.keys import lookup_ids, union_all
 from logweave.operators.numbering import Numbered, dense_ids
-from logweave.session import materialize, scratch_path
+from logweave.session import materialize
 
 
 def number_nodes(names: DataFrame, col: str = "name") -> Numbered:
@@ -31,12 +31,10 @@ def encode_edges(edges: DataFrame, nodes: Numbered, src: str = "src", dst: str =
     return lookup_ids(e, nodes.df, {dst: "name"}, "node_id", "d", nodes.est_bytes)
 
 
-def _write_observed(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
-    """Materialize `df` and return it with metrics observed during the same write."""
-    obs = Observation()
-    path = scratch_path(df.sparkSession, name)
-    df.observe(obs, *metrics).write.parquet(path)
-    return df.sparkSession.read.parquet(path), obs.get
+def _write_with_metrics(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
+    """Materialize `df` and return it with metrics computed from the written (small) state."""
+    stored = materialize(df, name)
+    return stored, stored.agg(*metrics).first().asDict()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         new = labels.join(offers, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce("offer", "label") < F.col("label")).alias("_changed"))
-        new, m = _write_observed(new, "cc-labels", F.count_if("_changed").alias("changed"))
+        new, m = _write_with_metrics(new, "cc-labels", F.count_if("_changed").alias("changed"))
         labels = new.drop("_changed")
         if m["changed"] == 0:
             return labels
@@ -74,7 +72,7 @@ def bfs_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
         hop += 1
         nxt = (e.join(frontier.select(F.col("node").alias("s")), "s").select(F.col("d").alias("node")).distinct()
                .join(visited.select("node"), "node", "left_anti").withColumn("hops", F.lit(hop)))
-        nxt, m = _write_observed(nxt, "bfs-frontier", F.count(F.lit(1)).alias("n"))
+        nxt, m = _write_with_metrics(nxt, "bfs-frontier", F.count(F.lit(1)).alias("n"))
         if m["n"] == 0:
             return visited
         visited = materialize(visited.unionByName(nxt), "bfs-visited")
@@ -106,7 +104,7 @@ def earliest_arrival(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             F.when(improved, F.col("_cand")).otherwise(F.col("reached_time")).alias("reached_time"),
             F.when(improved, F.lit(k)).otherwise(F.col("hops")).alias("hops"),
             improved.alias("_improved"))
-        new, m = _write_observed(new, "spread-state", F.count_if("_improved").alias("improved"))
+        new, m = _write_with_metrics(new, "spread-state", F.count_if("_improved").alias("improved"))
         if m["improved"] == 0:
             return new.drop("_improved")
         state = new.drop("_improved")
@@ -116,8 +114,8 @@ def earliest_arrival(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """(node, rank): stationary PageRank with dangling mass spread evenly; ranks sum to 1.
 
-    Power iteration; each round observes the L1 change and the dangling mass
-    while writing the new ranks. Iteration stops once the change bounds the
+    Power iteration; each round writes the new ranks and reads the L1 change
+    and the dangling mass from them. Iteration stops once the change bounds the
     per-node relative error by `tolerance` (contraction factor `damping`).
     """
     n = nodes.count()
@@ -138,7 +136,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             "node", "_deg", F.col("rank").alias("_old"),
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
             .alias("rank"))
-        new, m = _write_observed(new, "pr-ranks", F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+        new, m = _write_with_metrics(new, "pr-ranks", F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
                                  F.sum(F.when(F.col("_deg").isNull(), F.col("rank"))).alias("dangling"))
         ranks = new.drop("_old")
         dangling = float(m["dangling"] or 0.0)
@@ -168,7 +166,7 @@ def label_propagation(memberships: DataFrame, rounds: int = 10) -> DataFrame:
         new = labels.join(item_votes.withColumnRenamed("label", "_new"), "item", "left").select(
             "item", F.coalesce("_new", "label").alias("label"),
             (F.coalesce("_new", "label") != F.col("label")).alias("_changed"))
-        new, m = _write_observed(new, "lpa-labels", F.count_if("_changed").alias("changed"))
+        new, m = _write_with_metrics(new, "lpa-labels", F.count_if("_changed").alias("changed"))
         labels = new.drop("_changed")
         if m["changed"] == 0:
             break

@@ -40,8 +40,8 @@ def test_rdf_escaping_round_trip(spark, tmp_path):
         [(i + 1, 7, n, "Start", 100 + i, None) for i, n in enumerate(names)],
         "node_id long, computer_user_id long, process_name string, event_type string, time int, occurrences int")
     out = str(tmp_path / "rt")
-    lines = write_rdf(triples(nodes, "ProcessEvent"), out, compressed=True)
-    assert lines == 5 * len(names)
+    write_rdf(triples(nodes, "ProcessEvent"), out, compressed=True)
+    assert spark.read.text(out).count() == 5 * len(names)
     good, bad = parse_rdf_lines(read_rdf_text(spark, out))
     assert bad.count() == 0
     back = validate.typed_nodes(good, "ProcessEvent")
