@@ -598,3 +598,13 @@ def stream_export_auth(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Streaming RDF export of authentication events with dictionaries extended batch by batch."""
     return stream_export.export_auth_stream(spark, _table_path(tables_dir, "auth"),
                                             out_dir or scratch_path(spark, "stream-export"))
+
+
+def duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log: distinct rows occurring more than once, and surplus rows beyond the first copies."""
+    return profile.duplicate_profile(read_logs(spark, tables_dir))
+
+
+def unexpected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The process rows whose event type is neither Start nor End, for inspection."""
+    return profile.unexpected_rows(read_logs(spark, tables_dir).proc)

@@ -135,3 +135,8 @@ def row_counts(logs: Logs) -> DataFrame:
     tagged = union_all([df.select(F.lit(n).alias("log")) for n, df in logs.items()])
     counted = tagged.rollup("log").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     return counted.select(F.coalesce("log", F.lit("total")).alias("log"), "rows")
+
+
+def unexpected_rows(proc: DataFrame) -> DataFrame:
+    """Process rows with a non-null event type other than exactly Start or End."""
+    return proc.where(F.col("event_type").isNotNull() & ~F.col("event_type").isin(*EXPECTED_EVENT_TYPES))

@@ -82,3 +82,9 @@ SELECT coalesce(log, 'total') AS log, CAST(count(*) AS BIGINT) AS rows FROM (
   UNION ALL SELECT 'dns' FROM dns_log UNION ALL SELECT 'red' FROM redteam_log)
 GROUP BY ROLLUP (log)
 """
+
+DUPLICATE_PROFILE_SQL = "WITH " + DUPS + "SELECT log, duplicated_groups, surplus_rows FROM dups"
+
+UNEXPECTED_VALUES_SQL = """
+SELECT * FROM proc_log WHERE event_type IS NOT NULL AND event_type NOT IN ('Start', 'End')
+"""

@@ -77,6 +77,8 @@ CASES = {
     "stream_hourly_target_counts": (jobs.stream_hourly_target_counts, monitors_sql.STREAM_HOURLY_TARGET_COUNTS_SQL),
     "stream_flow_collapse": (jobs.stream_flow_collapse, monitors_sql.STREAM_FLOW_COLLAPSE_SQL),
     "incremental_export": (jobs.incremental_export, incremental_sql.INCREMENTAL_EXPORT_SQL),
+    "duplicate_profile": (jobs.duplicate_profile, profile_sql.DUPLICATE_PROFILE_SQL),
+    "unexpected_values": (jobs.unexpected_values, profile_sql.UNEXPECTED_VALUES_SQL),
 }
 
 
@@ -92,7 +94,7 @@ ODD_CASES = ["users", "computers", "computer_users", "auth_events", "flow_durati
              "process_durations", "user_logons", "auth_triples", "flow_triples", "profile_logs", "null_shares",
              "reject_audit", "csv_scan_auth", "csv_scan_flows", "quarantine_bad_lines", "schema_violations",
              "rdf_read", "triples_to_nodes", "graph_statistics", "dns_then_auth", "compromise_context",
-             "domain_summary", "machine_account_roaming", "computer_degree", "incremental_user_ids"]
+             "domain_summary", "machine_account_roaming", "computer_degree", "incremental_user_ids", "duplicate_profile", "unexpected_values"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
