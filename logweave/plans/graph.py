@@ -205,10 +205,16 @@ class EventGraph:
         """Event nodes of one type, with node_id first and the catalog's columns."""
         if node_type not in self._events:
             cols = event_columns(node_type)
+            log = EVENT_LOGS[node_type]
             if self.ids == "ordered":
-                df = self._link_rows(EVENT_LOGS[node_type], self.numbered_rows(node_type))
+                df = self._link_rows(log, self.numbered_rows(node_type))
             else:
-                df = unique_ids(self.linked(node_type))
+                # Ids are taken where the row order is fixed (the scan, or a written copy of
+                # collapsed rows), so recomputing a lost partition after a shuffle gives the same ids.
+                ided = unique_ids(self.prepared(log))
+                if self.dedup[log]:
+                    ided = materialize(ided, f"{NODE_TYPES[node_type].prefix}-ids")
+                df = self._link_rows(log, ided)
             self._events[node_type] = df.select("node_id", *cols)
         return self._events[node_type]
 
