@@ -10,14 +10,13 @@ through an emission log keyed by batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.catalog import AUTH_SCHEMA, DNS_SCHEMA, FLOW_SCHEMA, LOGS
 from logweave.functions.identifiers import hour_of
 from logweave.operators.sessions import sessionize
-from logweave.streaming.partials import combine, file_stream, read_partials, run_available, write_partial
+from logweave.streaming.partials import combine, compact, file_stream, read_partials, run_available, write_partial
 
 FAIL = "Fail"
 
@@ -29,15 +28,15 @@ def _dirs(state_dir: str, name: str) -> tuple[str, str]:
 
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """Partials committed by batches before `batch_id` (a replayed batch ignores its own earlier output)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    return read_partials(spark, path, schema, before=batch_id)
 
 
-def hourly_target_counts(spark: SparkSession, auth_path: str, state_dir: str, max_files: int | None = None
-                         ) -> DataFrame:
+def _distinct(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+def hourly_target_counts(spark: SparkSession, auth_path: str, state_dir: str, max_files: int | None = None,
+                         compact_every: int = 32) -> DataFrame:
     """Authentication attempts and failures per target computer and hour."""
     parts, ck = _dirs(state_dir, "hourly")
 
@@ -48,12 +47,17 @@ def hourly_target_counts(spark: SparkSession, auth_path: str, state_dir: str, ma
         write_partial(p, parts, batch_id)
 
     run_available(file_stream(spark, auth_path, AUTH_SCHEMA, max_files), handle, ck)
-    partials = read_partials(spark, parts, "dst_computer string, hour int, attempts bigint, failures bigint")
-    return combine(partials, ["dst_computer", "hour"], sums=["attempts", "failures"])
+    schema = "dst_computer string, hour int, attempts bigint, failures bigint"
+
+    def merge(df: DataFrame) -> DataFrame:
+        return combine(df, ["dst_computer", "hour"], sums=["attempts", "failures"])
 
+    compact(spark, parts, schema, merge, compact_every)
+    return merge(read_partials(spark, parts, schema))
 
-def log_profile(spark: SparkSession, log_paths: dict[str, str], state_dir: str, max_files: int | None = None
-                ) -> DataFrame:
+
+def log_profile(spark: SparkSession, log_paths: dict[str, str], state_dir: str, max_files: int | None = None,
+                compact_every: int = 32) -> DataFrame:
     """Running row and null counts for every column of every log."""
     results = []
     for log, path in log_paths.items():
@@ -69,7 +73,10 @@ def log_profile(spark: SparkSession, log_paths: dict[str, str], state_dir: str,
             write_partial(long, parts, batch_id)
 
         run_available(file_stream(spark, path, schema, max_files), handle, ck)
-        results.append(read_partials(spark, parts, "log string, column_name string, rows bigint, nulls bigint"))
+        part_schema = "log string, column_name string, rows bigint, nulls bigint"
+        compact(spark, parts, part_schema,
+                lambda df: combine(df, ["log", "column_name"], sums=["rows", "nulls"]), compact_every)
+        results.append(read_partials(spark, parts, part_schema))
     allp = results[0]
     for r in results[1:]:
         allp = allp.unionByName(r)
@@ -77,7 +84,7 @@ def log_profile(spark: SparkSession, log_paths: dict[str, str], state_dir: str,
 
 
 def failed_logon_bursts(spark: SparkSession, auth_path: str, state_dir: str, size: int = 600, threshold: int = 5,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, compact_every: int = 32) -> DataFrame:
     """Alerts for users failing `threshold` or more times in an aligned window of `size` seconds.
 
     Each alert is appended once to an alert log, in the batch where the
@@ -103,9 +110,12 @@ def failed_logon_bursts(spark: SparkSession, auth_path: str, state_dir: str, siz
         write_partial(reached.join(emitted, key, "left_anti"), alerts, batch_id)
 
     run_available(file_stream(spark, auth_path, AUTH_SCHEMA, max_files), handle, ck)
+    count_schema = "src_user string, window_start int, failures bigint"
+    compact(spark, counts, count_schema, lambda df: combine(df, key, sums=["failures"]), compact_every)
+    compact(spark, targets, "src_user string, window_start int, dst_computer string", _distinct, compact_every)
+    compact(spark, alerts, "src_user string, window_start int", _distinct, compact_every)
     fired = read_partials(spark, alerts, "src_user string, window_start int")
-    total = combine(read_partials(spark, counts, "src_user string, window_start int, failures bigint"), key,
-                    sums=["failures"])
+    total = combine(read_partials(spark, counts, count_schema), key, sums=["failures"])
     tgt = read_partials(spark, targets, "src_user string, window_start int, dst_computer string") \
         .groupBy(*key).agg(F.count_distinct("dst_computer").cast("long").alias("targets"))
     out = fired.join(total, key).join(tgt, key, "left")
@@ -113,8 +123,8 @@ def failed_logon_bursts(spark: SparkSession, auth_path: str, state_dir: str, siz
                       .alias("targets"))
 
 
-def first_seen_logins(spark: SparkSession, auth_path: str, state_dir: str, max_files: int | None = None
-                      ) -> DataFrame:
+def first_seen_logins(spark: SparkSession, auth_path: str, state_dir: str, max_files: int | None = None,
+                      compact_every: int = 32) -> DataFrame:
     """Each (user, computer) login pair once, with its earliest time and whether it ever acted as source."""
     seen, ck = _dirs(state_dir, "logins-seen")
     emitted_path, _ = _dirs(state_dir, "logins-emitted")
@@ -132,8 +142,14 @@ def first_seen_logins(spark: SparkSession, auth_path: str, state_dir: str, max_f
         write_partial(p.select(*key).join(before, key, "left_anti"), emitted_path, batch_id)
 
     run_available(file_stream(spark, auth_path, AUTH_SCHEMA, max_files), handle, ck)
-    merged = combine(read_partials(spark, seen, "user_name string, computer string, first_time int, is_source int"),
-                     key, mins=["first_time"], maxs=["is_source"])
+    seen_schema = "user_name string, computer string, first_time int, is_source int"
+
+    def merge(df: DataFrame) -> DataFrame:
+        return combine(df, key, mins=["first_time"], maxs=["is_source"])
+
+    compact(spark, seen, seen_schema, merge, compact_every)
+    compact(spark, emitted_path, "user_name string, computer string", _distinct, compact_every)
+    merged = merge(read_partials(spark, seen, seen_schema))
     return merged.select(*key, "first_time",
                          F.when(F.col("is_source") == 1, "source").otherwise("destination").alias("role"))
 
@@ -141,7 +157,8 @@ def first_seen_logins(spark: SparkSession, auth_path: str, state_dir: str, max_f
 FLOW_COLS = [f.name for f in FLOW_SCHEMA.fields]
 
 
-def flow_collapse(spark: SparkSession, flow_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+def flow_collapse(spark: SparkSession, flow_path: str, state_dir: str, max_files: int | None = None,
+                  compact_every: int = 32) -> DataFrame:
     """Flow rows collapsed over all columns with occurrence counts; rejected rows set aside per batch."""
     parts, ck = _dirs(state_dir, "flow-groups")
     rejects, _ = _dirs(state_dir, "flow-rejects")
@@ -154,13 +171,14 @@ def flow_collapse(spark: SparkSession, flow_path: str, state_dir: str, max_files
 
     run_available(file_stream(spark, flow_path, FLOW_SCHEMA, max_files), handle, ck)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLOW_SCHEMA.fields) + ", n bigint"
-    merged = read_partials(spark, parts, schema).groupBy(*FLOW_COLS).agg(F.sum("n").alias("n"))
+    compact(spark, parts, schema, lambda df: combine(df, FLOW_COLS, sums=["n"]), compact_every)
+    merged = combine(read_partials(spark, parts, schema), FLOW_COLS, sums=["n"])
     return merged.select(*FLOW_COLS, (F.col("time").cast("long") + F.col("duration").cast("long")).alias("end_time"),
                          F.when(F.col("n") > 1, F.col("n").cast("int")).alias("occurrences"))
 
 
 def login_sessions(spark: SparkSession, auth_path: str, state_dir: str, gap: int = 1800,
-                   max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None, compact_every: int = 32) -> DataFrame:
     """Sessions per (user, source computer) separated by more than `gap` seconds of silence.
 
     Each batch stores its rows compacted to (user, computer, time, target)
@@ -175,8 +193,10 @@ def login_sessions(spark: SparkSession, auth_path: str, state_dir: str, gap: int
                       .agg(F.count(F.lit(1)).alias("n")), parts, batch_id)
 
     run_available(file_stream(spark, auth_path, AUTH_SCHEMA, max_files), handle, ck)
-    rows = read_partials(spark, parts, "src_user string, src_computer string, time int, dst_computer string, n bigint")
-    return sessionize(rows, ["src_user", "src_computer"], gap)
+    schema = "src_user string, src_computer string, time int, dst_computer string, n bigint"
+    keys = ["src_user", "src_computer", "time", "dst_computer"]
+    compact(spark, parts, schema, lambda df: combine(df, keys, sums=["n"]), compact_every)
+    return sessionize(read_partials(spark, parts, schema), ["src_user", "src_computer"], gap)
 
 
 def dns_auth_join(spark: SparkSession, dns_path: str, auth_path: str, state_dir: str, gap: int = 60,

@@ -69,6 +69,25 @@ def test_restart_with_late_rows_matches_whole_table(spark, small, staged, tmp_pa
     assert ok, msg
 
 
+COMPACTING = {
+    "hourly": lambda s, i, st: monitors.hourly_target_counts(s, i["auth"], st, 1, compact_every=1),
+    "bursts": lambda s, i, st: monitors.failed_logon_bursts(s, i["auth"], st, max_files=1, compact_every=1),
+    "sessions": lambda s, i, st: monitors.login_sessions(s, i["auth"], st, max_files=1, compact_every=1),
+    "first_seen": lambda s, i, st: monitors.first_seen_logins(s, i["auth"], st, 1, compact_every=1),
+    "flows": lambda s, i, st: monitors.flow_collapse(s, i["flow"], st, 1, compact_every=1),
+}
+
+
+@pytest.mark.parametrize("name", sorted(COMPACTING))
+def test_compacted_partials_give_the_same_result(spark, small, staged, tmp_path, name):
+    logs, _, sql = CASES[name]
+    run = COMPACTING[name]
+    result = _two_runs(staged, tmp_path, logs, lambda inputs, state: run(spark, inputs, state))
+    ok, msg = compare(result, sql, small)
+    assert ok, msg
+    assert any(p.name == "_compacted" for p in (tmp_path / "state").rglob("_compacted"))
+
+
 def test_bursts_alert_once(spark, small, staged, tmp_path):
     _two_runs(staged, tmp_path, ["auth"],
               lambda i, st: monitors.failed_logon_bursts(spark, i["auth"], st, max_files=1))
