@@ -18,7 +18,7 @@ WITH r AS (SELECT src_user, src_computer, time, dst_computer FROM auth_log
            WHERE src_user IS NOT NULL AND src_computer IS NOT NULL AND time IS NOT NULL),
 s AS (SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > 1800 THEN 1 ELSE 0 END AS st
       FROM r WINDOW w AS (PARTITION BY src_user, src_computer ORDER BY time)),
-g AS (SELECT *, sum(st) OVER (PARTITION BY src_user, src_computer ORDER BY time
+g AS (SELECT *, sum(st) OVER (PARTITION BY src_user, src_computer ORDER BY time, st DESC
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM s)
 SELECT src_user, src_computer, CAST(min(time) AS INTEGER) AS session_start, CAST(max(time) AS INTEGER) AS session_end,
        CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT dst_computer) AS BIGINT) AS targets
