@@ -222,7 +222,7 @@ class EventGraph:
     def process_durations(self) -> DataFrame:
         from logweave.operators.durations import pair_lifetimes
 
-        return pair_lifetimes(self.events("ProcessEvent"))
+        return pair_lifetimes(self.linked("ProcessEvent"))
 
     @cached_property
     def numbered_durations(self) -> DataFrame:
