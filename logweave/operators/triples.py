@@ -42,6 +42,7 @@ def triples(nodes: DataFrame, node_type: str, typed: bool = False, datetime_epoc
 
 def graph_triples(graph, node_types, typed: bool = False, datetime_epoch: int | None = None) -> DataFrame:
     """Union of the triples of several node types of one graph."""
+    graph.prepare(node_types)
     parts = [triples(graph.nodes(t), t, typed=typed, datetime_epoch=datetime_epoch) for t in node_types]
     out = parts[0]
     for p in parts[1:]:

@@ -117,6 +117,20 @@ class EventGraph:
         with ThreadPoolExecutor(parallel) as pool:
             list(pool.map(lambda name: getattr(self, name), names))
 
+    def prepare(self, node_types, parallel: int = 4) -> None:
+        """Build the dictionaries and number the events of `node_types`, all concurrently.
+
+        Event numbering does not depend on the dictionaries, so the large
+        range sorts run while the dictionaries are being built.
+        """
+        with ThreadPoolExecutor(parallel) as pool:
+            entities = pool.submit(self.prepare_entities)
+            numbering = ([pool.submit(self.numbered_rows, t) for t in node_types if t in EVENT_LOGS]
+                         if self.ids == "ordered" else [])
+            entities.result()
+            for f in numbering:
+                f.result()
+
     @property
     def users(self) -> DataFrame:
         return user_table(self.user_ids.df, self.separator)
