@@ -78,7 +78,9 @@ def mix_sources(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
     targets = materialize(source_targets(sized, weights, growth, most_copies), "mix-targets")
-    same_source = lambda other: F.col("d.source").eqNullSafe(F.col(f"{other}.source"))
+
+    def same_source(other: str) -> Column:
+        return F.col("d.source").eqNullSafe(F.col(f"{other}.source"))
 
     # Longer documents hold more context, so their expected copies rise with the length's power of two.
     length = F.floor(F.log2(F.col("size") + 1)).cast("int")

@@ -29,7 +29,7 @@ PLACES = 64
 BRANCHES = 2
 SMALL_BUCKET = 64
 DEEPEST = 5
-BLOCK = 256
+BLOCK = 512
 _RANDOM = np.random.default_rng(7)
 FACTORS = _RANDOM.integers(1, 2**63, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -58,25 +58,29 @@ def runs_for(recall: float, similarity: float) -> int:
 
 
 def chosen_buckets(sets: DataFrame, runs: int) -> DataFrame:
-    """(bucket, id, n): buckets of two or more sets after all splits. `sets` has id and signature."""
-    places = sets.select("id", "signature", F.explode(F.sequence(F.lit(1), F.lit(runs)).cast("array<bigint>")).alias("bucket"))
+    """(bucket, id, n): buckets of two or more sets after all splits. `sets` has id and signature.
+
+    A bucket is done when it is small, or when it has kept over half of the one above it: its sets are
+    alike, so more splits would only repeat it.
+    """
+    places = sets.select("id", "signature", F.lit(1 << 62).alias("above"), F.explode(F.sequence(F.lit(1), F.lit(runs)).cast("array<bigint>")).alias("bucket"))
     done: list[DataFrame] = []
     for depth in range(1, DEEPEST + 1):
         branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch")
         place = F.pmod(F.xxhash64("bucket", "branch"), F.lit(PLACES)).cast("int")
-        split = places.select("id", "signature", "bucket", branch).select(
-            "id", F.xxhash64("bucket", "branch", F.substring("signature", place * 4 + 1, F.lit(4))).alias("bucket"))
+        split = places.select("id", "signature", "above", "bucket", branch).select(
+            "id", "above", F.xxhash64("bucket", "branch", F.substring("signature", place * 4 + 1, F.lit(4))).alias("bucket"))
         # Equal buckets of other branches and runs hold the same sets: one of each is enough.
         sizes = split.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("same")).where("n > 1")
         sizes = sizes.groupBy("n", "same").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
         shared = materialize(split.join(sizes, "bucket"), "path-buckets")
-        small = shared if depth == DEEPEST else shared.where(F.col("n") <= SMALL_BUCKET)
-        done.append(small)
-        large = shared.where(F.col("n") > SMALL_BUCKET)
+        whole = (F.col("n") <= SMALL_BUCKET) | (F.col("n") * 2 > F.col("above")) | F.lit(depth == DEEPEST)
+        done.append(shared.where(whole).drop("above"))
+        large = shared.where(~whole)
         if depth == DEEPEST or large.isEmpty():
             break
-        places = large.select("id", "bucket").join(sets, "id")
+        places = large.select("id", "bucket", F.col("n").alias("above")).join(sets, "id")
     return reduce(DataFrame.unionByName, done)
 
 
@@ -101,16 +105,17 @@ def linked_pairs(rows: pd.DataFrame, close: np.ndarray) -> np.ndarray:
 
 
 def forest(ids: np.ndarray, close: np.ndarray) -> pd.DataFrame:
-    """Fewest links (s, d) that connect what `close` connects."""
+    """Links (s, d) from the smallest id of all that `close` connects to the others, few and often the same."""
     todo, found = set(range(len(ids))), []
     while todo:
-        reach = [todo.pop()]
+        group = reach = [todo.pop()]
         while reach:
-            k = reach.pop()
-            new = [j for j in np.nonzero(close[k])[0].tolist() if j in todo]
-            todo.difference_update(new)
-            reach += new
-            found += [(ids[k], ids[j]) for j in new]
+            near = np.nonzero(close[reach].any(0))[0].tolist()
+            reach = [j for j in near if j in todo]
+            todo.difference_update(reach)
+            group = group + reach
+        first = min(ids[k] for k in group)
+        found += [(first, ids[k]) for k in group if ids[k] != first]
     return pd.DataFrame(found, columns=["s", "d"], dtype="int64")
 
 

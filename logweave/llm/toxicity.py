@@ -58,8 +58,9 @@ def feature_rows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             rows.append(np.full(len(own), k))
             slots.append(own)
             values.append(n / np.sqrt(len(words)))
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    return join(rows, np.int64), join(slots, np.int64), join(values, np.float64)
+    if not rows:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    return np.concatenate(rows), np.concatenate(slots), np.concatenate(values)
 
 
 def train_classifier(texts: list[str], confirmed: np.ndarray, prior: float, threshold: float = 0.7) -> Model:

@@ -1,7 +1,7 @@
 """Similar documents and repeated passages against brute force over all pairs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,11 +121,10 @@ def test_dropping_repeats_keeps_each_passage_once(spark, shared_texts):
         spans[r["doc_id"]].append((r["from_word"], r["to_word"]))
     left = {i: without_words(t, spans[i]) if t else t for i, t in shared_texts.items()}
     assert not repeated_words(left)
-    runs = [
-        {tuple(w[k : k + 15]) for t in texts.values() for w in [(t or "").split()] for k in range(len(w) - 14)}
-        for texts in (shared_texts, left)
-    ]
-    assert len(runs[0] - runs[1]) < 0.05 * len(runs[0])  # only runs that held the end of a dropped passage are gone
+    windows = lambda texts: Counter(
+        tuple(w[k : k + LEAST_WORDS]) for t in texts.values() for w in [(t or "").split()] for k in range(len(w) - LEAST_WORDS + 1))
+    kept = windows(left)
+    assert all(w in kept for w, n in windows(shared_texts).items() if n > 1)
 
 
 def test_without_words_keeps_the_rest_as_it_was():
