@@ -85,22 +85,24 @@ def mix_sources(
     # Longer documents hold more context, so their expected copies rise with the length's power of two.
     length = F.floor(F.log2(F.col("size") + 1)).cast("int")
     bands = sized.withColumn("length", length).groupBy("source", "length").agg(F.sum("size").alias("words"))
-    bands = bands.alias("d").join(targets.alias("t"), same_source("t")).select("d.*", "source_size", "target")
+    bands = bands.alias("d").join(small_side(targets, 100).alias("t"), same_source("t")).select("d.*", "source_size", "target")
     tilt = F.col("length") + 1
     expected = fill(bands, ["source"], F.col("target"), tilt * F.col("words") + F.lit(1e-9), F.lit(most_copies) * F.col("words"))
     expected = expected.select(
         "source", "length", "source_size", "target",
         F.coalesce(F.least(F.col("level") * tilt, F.lit(most_copies)), F.lit(most_copies)).cast("double").alias("expected"))
+    # Tables with a row or a few per source are small: sent to all tasks, they leave a hot source where it is.
+    expected = small_side(materialize(expected, "mix-bands"), 100)
     ranked = sized.withColumn("length", length).alias("d").join(
         expected.alias("e"), same_source("e") & (F.col("d.length") == F.col("e.length"))
     ).select("d.id", "d.source", "d.size", "source_size", "target", "expected")
-    certain = F.floor(F.col("expected") + 1e-9)
+    certain = F.floor(F.col("expected") + 1e-6)  # so that rounding leaves no certain copy to chance
     share = F.greatest(F.col("expected") - certain, F.lit(0.0))
     u = unit(F.col("id"), seed)
     odds = u / (1 - u) / (share / (1 - share))
     ranked = materialize(ranked.select(
         "id", "source", "size", "source_size", "target", certain.cast("int").alias("certain"),
-        F.when((share > 1e-9) & (F.col("size") > 0), odds / (1 + odds)).alias("rank")), "mix-ranks")
+        F.when((share > 1e-6) & (F.col("size") > 0), odds / (1 + odds)).alias("rank")), "mix-ranks")
 
     # Which band of ranks holds the end of each source's sample: only its rows need an order.
     band = F.floor(F.col("rank") * RANK_BANDS)
@@ -115,6 +117,7 @@ def mix_sources(
     last = by_band.where("words is not null and before <= rest and before + words > rest")
     ends = by_band.groupBy("source").agg(F.first("rest").alias("rest")).alias("d").join(
         last.alias("l"), same_source("l"), "left").select("d.source", "d.rest", F.col("l.band").alias("end"), "before")
+    ends = small_side(materialize(ends, "mix-ends"), 100)
     chosen = ranked.alias("d").join(ends.alias("e"), same_source("e")).select("d.*", "e.rest", "e.end", "e.before")
     in_end = chosen.where(band == F.col("end")).withColumn("words", F.col("before") + F.sum("size").over(
         Window.partitionBy("source").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, 0)))
@@ -127,8 +130,10 @@ def mix_sources(
     # The gap that is left is shorter than the next document: the one that fits it best closes it.
     gap = chosen.groupBy("source").agg(
         (F.first("rest") - F.coalesce(F.sum(F.when(F.col("extra"), F.col("size"))), F.lit(0))).alias("gap"))
+    gap = small_side(materialize(gap, "mix-gaps"), 100)
     left = chosen.where("not extra and rank is not null").alias("d").join(gap.alias("g"), same_source("g")).where("abs(size - gap) < gap")
     closing = left.groupBy("d.source").agg(F.min_by("id", F.struct(F.abs(F.col("size") - F.col("gap")), "rank", "id")).alias("closing"))
+    closing = small_side(materialize(closing, "mix-closing"), 100)
     result = chosen.alias("d").join(closing.alias("c"), same_source("c"), "left")
     copies = F.col("certain") + (F.col("extra") | F.coalesce(
         (F.col("id") == F.col("closing")) & F.col("rank").isNotNull(), F.lit(False))).cast("int")
