@@ -17,13 +17,14 @@ from logweave.session import materialize
 
 RANGES_PER_SHARD = 64
 SAMPLE_PER_RANGE = 30
+WHOLE_RANGES = 2  # copies of a text that fill no more ranges stay together
 LOW_BITS = 31  # a key is the text's CRC-32 above 31 bits of the id's hash
 
 
 def splitters(keys: np.ndarray, weights: np.ndarray, ranges: int) -> np.ndarray:
     """Keys that cut the weighted sample into `ranges` equal parts, moved to the start of a text's keys.
 
-    Where several cuts fall into the keys of one text, it is a large group of copies: they stay inside.
+    Where over `WHOLE_RANGES` cuts fall into the keys of one text, it is a large group of copies: they stay inside.
     """
     if not len(keys):
         return np.zeros(0, np.int64)
@@ -31,14 +32,14 @@ def splitters(keys: np.ndarray, weights: np.ndarray, ranges: int) -> np.ndarray:
     reached = np.cumsum(weights[order])
     cuts = keys[order][np.searchsorted(reached, reached[-1] * np.arange(1, ranges) / ranges)]
     texts, at, times = np.unique(cuts >> LOW_BITS, return_inverse=True, return_counts=True)
-    return np.unique(np.where(times[at] > 1, cuts, texts[at] << LOW_BITS))
+    return np.unique(np.where(times[at] > WHOLE_RANGES, cuts, texts[at] << LOW_BITS))
 
 
 def divided(cuts: np.ndarray, overfull: dict[int, int]) -> np.ndarray:
-    """`cuts` and further ones, evenly spaced, that divide each overfull range into so many parts."""
+    """`cuts` and further ones, evenly spaced between texts, that divide each overfull range into so many parts."""
     edges = np.r_[0, cuts, 1 << 63 - 1]
     new = [int(edges[r]) + (int(edges[r + 1]) - int(edges[r])) * k // parts for r, parts in overfull.items() for k in range(1, parts)]
-    return np.unique(np.r_[cuts, np.array(new, np.int64)])
+    return np.unique(np.r_[cuts, np.array(new, np.int64) >> LOW_BITS << LOW_BITS])
 
 
 def range_of(key: Column, cuts: np.ndarray) -> Column:
@@ -57,7 +58,7 @@ def shard_by_bytes(
     """One row per row of `docs`: `size`, `text_crc32`, its `shard` and its `slot` there, without gaps from 0.
 
     A row's size is the UTF-8 bytes of its text plus `row_bytes`; null texts have none and share the CRC-32
-    of the empty text. Shards differ by little more than a range, 1/64 of a shard, or the largest row.
+    of the empty text. Shards differ by a few ranges of 1/64 shard, or by the largest row.
     """
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(
