@@ -41,7 +41,8 @@ def literal(value, datatype: str | None = None) -> Column:
 
 def datetime_literal(seconds, epoch_seconds: int = 0) -> Column:
     """Seconds after an epoch to `"YYYY-MM-DDTHH:MM:SSZ"^^<xsd:dateTime>`, always with seconds."""
-    text = F.date_format(utc_instant(seconds, epoch_seconds), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    # A zone-free timestamp as text doesn't depend on the session's time zone, as date_format would.
+    text = F.concat(F.replace(utc_instant(seconds, epoch_seconds).cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
     return F.concat(F.lit('"'), text, F.lit(f'"^^<{XSD_DATETIME}>'))
 
 

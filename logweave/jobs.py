@@ -448,14 +448,14 @@ def computer_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _named(ranks, nodes).select("computer", F.col("rank").cast("double"))
 
 
-def login_communities(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
+def login_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities of computers sharing users, by label propagation on the login graph.
 
     Returns computer, community (the name of the computer whose label won) and size.
     """
     graph = _graph(spark, tables_dir)
     memberships = graph.computer_users.select(F.col("user_id").alias("member"), F.col("computer_id").alias("item"))
-    labels = algorithms.label_propagation(memberships, rounds)
+    labels = algorithms.label_propagation(memberships)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size"))
     comps = graph.computer_ids
     nodes = Numbered(comps.df.select("node_id", F.col("id").alias("name")), comps.rows, comps.est_bytes)

@@ -19,13 +19,14 @@ HLL_LG_K = 14
 
 
 def _distinct_estimate(col) -> F.Column:
+    """Estimated distinct values; sketches skip empty strings, so callers pass length-prefixed text."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).cast("long")
 
 
 def approx_distinct_sources(auth: DataFrame) -> DataFrame:
     """Per target computer: estimated distinct source users and the exact attempt count."""
     return auth.where(F.col("dst_computer").isNotNull()).groupBy("dst_computer").agg(
-        F.coalesce(_distinct_estimate("src_user"), F.lit(0)).cast("long").alias("sources"),
+        F.coalesce(_distinct_estimate(length_prefixed("src_user")), F.lit(0)).cast("long").alias("sources"),
         F.count(F.lit(1)).cast("long").alias("attempts"))
 
 
@@ -62,20 +63,22 @@ def approx_daily_logins(logs: Logs) -> DataFrame:
     pairs = union_all([auth, proc]).where(F.col("day").isNotNull() & F.col("user").isNotNull()
                                           & F.col("computer").isNotNull())
     return pairs.groupBy("day").agg(_distinct_estimate(length_prefixed("user", "computer")).alias("logins"),
-                                    _distinct_estimate("user").alias("users"))
+                                    _distinct_estimate(length_prefixed("user")).alias("users"))
 
 
 def sample_logs(logs: Logs, out_dir: str, fraction: float = 0.01, seed: int = 42) -> list[tuple[str, int, int]]:
     """Keep each row of each log independently with probability `fraction`; write the samples.
 
-    Bernoulli sampling with a fixed seed keeps the same rows on the same input
-    files. Returns (log, rows, sampled) per log; the sample is counted from
+    A row is kept by the hash of its file, its place there and the seed, so the
+    same rows are kept however the files are split into tasks. Returns (log, rows, sampled) per log; the sample is counted from
     the written table.
     """
     spark = logs.auth.sparkSession
     out = []
     for name, df in logs.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.sample(False, fraction, seed).write.mode("overwrite").parquet(path)
+        place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+        kept = F.pmod(place, F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30)))
+        df.where(kept).write.mode("overwrite").parquet(path)
         out.append((name, df.count(), spark.read.parquet(path).count()))
     return out

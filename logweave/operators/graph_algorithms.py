@@ -144,30 +144,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             return ranks.select("node", "rank")
 
 
-def label_propagation(memberships: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(memberships: DataFrame) -> DataFrame:
     """(item, label): communities of items that share members, on the bipartite member-item graph.
 
-    `memberships` has `member`, `item` (numbers). Items start with their own
-    number; each round members take the most frequent label among their items
-    and items the most frequent label among their members, ties to the
-    smaller label. Stops early when no item changes.
+    `memberships` has `member`, `item` (numbers). Items start with their own number. In turn, members
+    take the label most of their items have and items the label with the most votes of their members.
+    A member's vote is split over its items, so one that is everywhere hardly counts, and one with a
+    single item, which links nothing, has none. Ties go to the
+    smaller label. Each change raises the summed votes of agreeing pairs, or keeps them and lowers a
+    label, so labels can't alternate for ever and the rounds end when none changes.
     """
-    pairs = materialize(memberships.select("member", "item").distinct(), "lpa-pairs")
-    labels = materialize(pairs.select("item").distinct().withColumn("label", F.col("item")), "lpa-labels")
-
-    def vote(df: DataFrame, key: str) -> DataFrame:
-        counts = df.groupBy(key, "label").agg(F.count(F.lit(1)).alias("_n"))
-        best = counts.groupBy(key).agg(F.max_by("label", F.struct(F.col("_n"), -F.col("label"))).alias("label"))
-        return best
-
-    for _ in range(rounds):
-        member_labels = vote(pairs.join(labels, "item"), "member")
-        item_votes = vote(pairs.join(member_labels, "member"), "item")
-        new = labels.join(item_votes.withColumnRenamed("label", "_new"), "item", "left").select(
-            "item", F.coalesce("_new", "label").alias("label"),
-            (F.coalesce("_new", "label") != F.col("label")).alias("_changed"))
-        new, m = _write_with_metrics(new, "lpa-labels", F.count_if("_changed").alias("changed"))
-        labels = new.drop("_changed")
-        if m["changed"] == 0:
-            break
-    return labels
+    pairs = memberships.select("member", "item").distinct()
+    share = pairs.groupBy("member").agg(
+        F.when(F.count(F.lit(1)) > 1, F.floor(F.lit(float(1 << 30)) / F.count(F.lit(1)))).otherwise(0).alias("vote"))
+    pairs = materialize(pairs.join(share, "member"), "lpa-pairs")
+    items = materialize(pairs.select("item").distinct().withColumn("label", F.col("item")), "lpa-items")
+    members = pairs.select("member").distinct().withColumn("label", F.lit(None).cast("long"))
+
+    def settle(labels: DataFrame, key: str, others: DataFrame, other: str) -> tuple[DataFrame, int]:
+        votes = pairs.join(others.withColumnRenamed("label", "offer"), other).groupBy(key, "offer").agg(
+            F.sum("vote").alias("votes"))
+        votes = votes.join(labels, key)
+        new = votes.groupBy(key).agg(
+            F.max_by("offer", F.struct(F.col("votes"), -F.col("offer"))).alias("new"), F.first("label").alias("label"))
+        new, m = _write_with_metrics(
+            new.select(key, F.col("new").alias("label"), (~F.col("new").eqNullSafe(F.col("label"))).alias("_changed")),
+            "lpa-labels", F.count_if("_changed").alias("changed"))
+        return new.drop("_changed"), m["changed"]
+
+    while True:
+        members, _ = settle(members, "member", items, "item")
+        items, changed = settle(items, "item", members, "member")
+        if not changed:
+            return items

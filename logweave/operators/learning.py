@@ -30,23 +30,26 @@ def labelled_auth(auth: DataFrame, red: DataFrame) -> DataFrame:
 
 def event_features(auth: DataFrame) -> DataFrame:
     """Per auth row: its categories plus its user's daily activity, novelty of the edge and shape flags."""
-    a = auth.where(F.col("time").isNotNull() & F.col("src_user").isNotNull()).withColumn("day", day_of("time"))
-    daily = a.groupBy("src_user", "day").agg(
+    a = auth.where(F.col("time").isNotNull()).withColumn("day", day_of("time"))
+    daily = a.groupBy(F.col("src_user").alias("_user"), F.col("day").alias("_day")).agg(
         F.count(F.lit(1)).alias("user_day_events"),
         F.count_if(F.col("outcome") == "Fail").alias("user_day_failures"),
         F.count_distinct("dst_computer").alias("user_day_targets"))
-    first_edge = a.groupBy("src_user", "dst_computer").agg(F.min("time").alias("_first"))
-    out = a.join(daily, ["src_user", "day"]).join(first_edge, ["src_user", "dst_computer"], "left")
+    first_edge = a.groupBy(F.col("src_user").alias("_from"), F.col("dst_computer").alias("_to")).agg(
+        F.min("time").alias("_first"))
+    # Null-safe keys: events without a user are scored too.
+    out = a.join(daily, F.col("src_user").eqNullSafe(F.col("_user")) & (F.col("day") == F.col("_day"))).join(
+        first_edge, F.col("src_user").eqNullSafe(F.col("_from")) & F.col("dst_computer").eqNullSafe(F.col("_to")))
     return out.select(
         "*",
         F.coalesce((F.col("time") == F.col("_first")).cast("double"), F.lit(0.0)).alias("new_edge"),
         F.coalesce((F.col("src_computer") == F.col("dst_computer")).cast("double"), F.lit(0.0)).alias("local"),
         F.coalesce((F.col("src_user") != F.col("dst_user")).cast("double"), F.lit(0.0)).alias("user_switch"),
-        F.substring_index("src_user", "@", 1).endswith("$").cast("double").alias("machine_account"),
+        F.coalesce(F.substring_index("src_user", "@", 1).endswith("$").cast("double"), F.lit(0.0)).alias("machine_account"),
         ((F.col("time") % 86400) / 3600).alias("hour_of_day"),
         F.log1p("user_day_events").alias("log_events"), F.log1p("user_day_failures").alias("log_failures"),
         F.log1p("user_day_targets").alias("log_targets"),
-    ).drop("_first")
+    ).drop("_first", "_user", "_day", "_from", "_to")
 
 
 NUMERIC = ["new_edge", "local", "user_switch", "machine_account", "hour_of_day", "log_events", "log_failures",
@@ -108,7 +111,7 @@ def login_anomaly_scores(auth: DataFrame, proc: DataFrame) -> DataFrame:
 
 
 def user_profiles(auth: DataFrame, proc: DataFrame) -> DataFrame:
-    """Per user: activity profile features (targets, times, processes, failures)."""
+    """Per user of either log: activity profile features (targets, times, processes, failures), 0 where it has none."""
     a = auth.where(F.col("src_user").isNotNull())
     hour = (F.col("time") % 86400) / 3600
     prof = a.groupBy(F.col("src_user").alias("user")).agg(
@@ -118,7 +121,8 @@ def user_profiles(auth: DataFrame, proc: DataFrame) -> DataFrame:
         (F.count_if((hour < 6) | (hour >= 22)) / F.count(F.lit(1))).alias("night_share"))
     procs = proc.where(F.col("user_name").isNotNull()).groupBy(F.col("user_name").alias("user")).agg(
         F.count(F.lit(1)).alias("process_events"), F.count_distinct("process_name").alias("processes"))
-    return prof.join(procs, "user", "left").fillna(0, ["process_events", "processes"])
+    named = auth.select(F.explode(F.array("src_user", "dst_user")).alias("user")).union(proc.select("user_name"))
+    return named.where("user is not null").distinct().join(prof, "user", "left").join(procs, "user", "left").fillna(0)
 
 
 def user_behaviour_clusters(auth: DataFrame, proc: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from logweave.catalog import DECLARED_PREDICATES, EDGE_PREDICATES, INTEGER_PREDICATES, NODE_TYPES, TYPE_PREDICATE
 from logweave.operators.keys import union_all
 
-INT_TEXT = r"^-?[0-9]+$"
+INT_TEXT = r"^-?[0-9]+\z"
+# Columns whose values exceed what their kind of property says: interval ends past 32 bits, protocol names.
+WIDER_COLUMNS = {"end_time": "bigint", "protocol": "string"}
 
 
-def parse_int32(text) -> F.Column:
-    """An optional minus and digits within 32 bits as int, else null."""
+def parse_int(text, kind: str = "int") -> F.Column:
+    """An optional minus and digits within the range of `kind`, else null."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(INT_TEXT), c.try_cast("int"))
+    return F.when(c.rlike(INT_TEXT), c.try_cast(kind))
 
 
 def schema_violations(good: DataFrame, bad: DataFrame) -> DataFrame:
@@ -64,7 +66,8 @@ def typed_nodes(good: DataFrame, node_type: str) -> DataFrame:
     cols = [F.col("subject").alias("node")]
     for prop in names:
         c = F.col(prop.column)
-        cols.append(parse_int32(c).alias(prop.column) if prop.kind == "integer" else c)
+        kind = WIDER_COLUMNS.get(prop.column, {"integer": "int", "long": "bigint"}.get(prop.kind, "string"))
+        cols.append(c if kind == "string" else parse_int(c, kind).alias(prop.column))
     return grouped.select(*cols)
 
 

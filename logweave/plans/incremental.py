@@ -129,7 +129,7 @@ def incremental_export(logs: Logs, out_dir: str, cut: int, compressed: bool = Tr
         old_lines = materialize(spark.read.text(folder), f"inc-lines-{nt.prefix}")
         updated = matched.select(F.concat(F.lit(f"_:{nt.prefix}"), F.col("node_id").cast("string")).alias("_s"))
         kept = old_lines.join(updated, (F.substring_index("value", " ", 1) == F.col("_s"))
-                              & F.col("value").contains(" <occurrences> "), "left_anti")
+                              & (F.split("value", " ", 3)[1] == "<occurrences>"), "left_anti")
         replacement = triples(matched.select("node_id", *event_columns(node_type)), node_type,
                               only_props=("occurrences",)).where(F.col("p") == "<occurrences>")
         added = triples(new, node_type).unionByName(replacement)

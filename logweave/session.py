@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -35,6 +36,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/logweave/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def only_if_absent(error: AnalysisException) -> None:
+    """Return if a read failed because nothing has been written there yet; raise any other failure."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet under the checkpoint root and read it back.
 

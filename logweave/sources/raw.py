@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logweave.catalog import LOG_ORDER, LOGS
+from logweave.session import only_if_absent
 
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
+DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 
 
 def _fields(line: Column) -> Column:
@@ -105,7 +106,8 @@ STAGE_SCHEMA = StructType([StructField("file", StringType(), False), StructField
 def _manifest(spark: SparkSession, path: str):
     try:
         rows = spark.read.schema(STAGE_SCHEMA).json(path).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        only_if_absent(error)
         return None
     return rows[0]["rows"] if rows else None
 
@@ -115,25 +117,26 @@ def stage_logs(lines: DataFrame, out_dir: str, quarantine_bad: bool = True) -> D
 
     A copy is complete once its manifest (written after the data is committed)
     exists; an incomplete copy is overwritten. Bad lines are written beside
-    the copies, under `_quarantine`.
+    the copies, under `_quarantine`, once. When everything is complete, later
+    runs read the copies only, so the text may be gone by then.
     """
     spark = lines.sparkSession
     out = out_dir.rstrip("/")
     rows = []
-    present = {r["file"] for r in lines.select("file").distinct().collect()}
     for log in LOG_ORDER:
         spec = LOGS[log]
-        if spec.file not in present:
-            continue
         copy, manifest = f"{out}/{spec.table}", f"{out}/_manifest/{spec.table}"
-        n = _manifest(spark, manifest)
-        if n is None:
+        if _manifest(spark, manifest) is None:
             parse_lines(log_lines_of(lines, log).select("line"), log).write.mode("overwrite").parquet(copy)
-            n = spark.read.parquet(copy).count()
+            n = read_staged(spark, out, log).count()
             spark.createDataFrame([(spec.file, n)], STAGE_SCHEMA).coalesce(1).write.mode("overwrite").json(manifest)
-        rows.append((spec.file, n))
-    if quarantine_bad:
+        if n := read_staged(spark, out, log).count():
+            rows.append((spec.file, n))
+    if quarantine_bad and _manifest(spark, f"{out}/_manifest/_quarantine") is None:
         quarantine(lines).write.mode("overwrite").parquet(f"{out}/_quarantine")
+        bad = spark.read.parquet(f"{out}/_quarantine").count()
+        spark.createDataFrame([("_quarantine", bad)], STAGE_SCHEMA).coalesce(1).write.mode("overwrite").json(
+            f"{out}/_manifest/_quarantine")
     return spark.createDataFrame(rows, STAGE_SCHEMA)
 
 

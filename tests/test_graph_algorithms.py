@@ -146,3 +146,14 @@ def test_label_propagation_separates_disconnected_groups(spark):
     assert labels[10] == labels[11] == labels[12]
     assert labels[20] == labels[21]
     assert labels[10] != labels[20]
+
+
+def test_label_propagation_ignores_an_account_that_is_everywhere(spark):
+    from logweave.operators.graph_algorithms import label_propagation
+
+    groups = [(m, i) for m in range(1, 5) for i in range(10, 14)] + [(m, i) for m in range(5, 9) for i in range(20, 24)]
+    service = [(99, i) for i in [*range(10, 14), *range(20, 24)]]
+    df = spark.createDataFrame(groups + service, "member long, item long")
+    labels = {r.item: r.label for r in label_propagation(df).collect()}
+    assert len({labels[i] for i in range(10, 14)}) == len({labels[i] for i in range(20, 24)}) == 1
+    assert labels[10] != labels[20]

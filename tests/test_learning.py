@@ -22,9 +22,9 @@ def test_classifier_ranks_held_out_compromises_high(spark, data_root):
     assert auc >= 0.9, auc
 
 
-def test_classifier_scores_every_event(spark, small):
-    scored = jobs.compromise_classifier(spark, small)
-    auth = spark.read.parquet(f"{small}/auth_log.parquet").where("time IS NOT NULL AND src_user IS NOT NULL")
+def test_classifier_scores_every_event(spark, odd):
+    scored = jobs.compromise_classifier(spark, odd)
+    auth = spark.read.parquet(f"{odd}/auth_log.parquet").where("time IS NOT NULL")
     assert scored.count() == auth.count()
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1) | F.col("score").isNull()).count() == 0
 
@@ -44,7 +44,8 @@ def test_anomaly_scores_flag_a_burst(spark):
 
 def test_clusters_cover_every_user(spark, small):
     out = jobs.user_behaviour_clusters(spark, small)
-    users = spark.read.parquet(f"{small}/auth_log.parquet").where("src_user IS NOT NULL").select("src_user").distinct()
+    auth, proc = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("auth_log", "proc_log"))
+    users = auth.select("src_user").union(auth.select("dst_user")).union(proc.select("user_name")).dropna().distinct()
     assert out.count() == users.count()
     assert out.where((F.col("cluster") < 0) | (F.col("cluster") >= 8) | (F.col("distance") < 0)).count() == 0
     again = {r.user: r.cluster for r in jobs.user_behaviour_clusters(spark, small).collect()}
