@@ -144,7 +144,7 @@ def test_mix_of_odd_rows(spark):
 @pytest.mark.parametrize("copies", [1, 4000])
 def test_shards_are_even_and_keep_copies_together(spark, copies):
     rng = random.Random(2)
-    rows = [(i, "x" * rng.randint(0, 400)) for i in range(6000)] + [(10_000 + i, "copy" * 30) for i in range(copies)] + [(9999, None)]
+    rows = [(i, f"{rng.randint(0, 2999)}" + "x" * (i % 2)) for i in range(6000)] + [(10_000 + i, "copy" * 3) for i in range(copies)] + [(9999, None)]
     found = shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
     text = dict(rows)
     size, slots, shards = Counter(), defaultdict(list), defaultdict(set)
