@@ -48,30 +48,31 @@ def computer_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Events -------------------------------------------------------------------
+# Their ids are unique, but not those of the exported graph: no log is sorted for them.
 
 def auth_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every authentication row linked to its source and destination logins (repeats kept)."""
-    return _graph(spark, tables_dir).events("AuthEvent")
+    return _graph(spark, tables_dir, ids="fast").events("AuthEvent")
 
 
 def process_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every process start or end row linked to its login (repeats and odd types kept)."""
-    return _graph(spark, tables_dir).events("ProcessEvent")
+    return _graph(spark, tables_dir, ids="fast").events("ProcessEvent")
 
 
 def dns_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every DNS resolution linked to the asking and the resolved computer."""
-    return _graph(spark, tables_dir).events("DnsEvent")
+    return _graph(spark, tables_dir, ids="fast").events("DnsEvent")
 
 
 def compromise_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Red-team rows collapsed with repeat counts, linked to the source login and target computer."""
-    return _graph(spark, tables_dir).events("CompromiseEvent")
+    return _graph(spark, tables_dir, ids="fast").events("CompromiseEvent")
 
 
 def flow_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows collapsed with repeat counts, as intervals between two computers."""
-    return _graph(spark, tables_dir).events("FlowDuration")
+    return _graph(spark, tables_dir, ids="fast").events("FlowDuration")
 
 
 def process_durations(spark: SparkSession, tables_dir: str) -> DataFrame:

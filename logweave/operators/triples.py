@@ -51,10 +51,14 @@ def graph_triples(graph, node_types, typed: bool = False, datetime_epoch: int |
 
 
 def count_triples(nodes: DataFrame, node_type: str) -> tuple[int, int]:
-    """(nodes, triples) of a node table in one aggregate: the type line, edges and non-null properties."""
-    nt = NODE_TYPES[node_type]
-    per_node = F.lit(1)
-    for prop in nt.props:
-        per_node = per_node + F.when(F.col(prop.column).isNotNull(), 1).otherwise(0)
+    """(nodes, triples) of a node table in one aggregate: the type line, edges and non-null properties.
+
+    Every node has all edges of its type, so their columns may be missing.
+    """
+    props = NODE_TYPES[node_type].props
+    per_node = F.lit(1 + sum(prop.kind == "edge" for prop in props))
+    for prop in props:
+        if prop.kind != "edge":
+            per_node = per_node + F.when(F.col(prop.column).isNotNull(), 1).otherwise(0)
     row = nodes.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(per_node), F.lit(0)).alias("t")).first()
     return int(row["n"]), int(row["t"])

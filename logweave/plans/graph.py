@@ -55,6 +55,12 @@ def other_computers(logs: Logs) -> DataFrame:
     return union_all([flow, dns, red]).where(F.col("id").isNotNull()).distinct()
 
 
+def flow_interval(df: DataFrame) -> DataFrame:
+    """Flow rows with their start and end instead of `time`."""
+    return (df.withColumnRenamed("time", "start_time")
+            .withColumn("end_time", F.col("start_time").cast("long") + F.col("duration").cast("long")))
+
+
 def user_table(ids: DataFrame, separator: str = USER_ID_SEPARATOR) -> DataFrame:
     """Add login and domain, split at the first separator, to a (node_id, id) table."""
     login, domain = split_user_id("id", separator)
@@ -189,9 +195,7 @@ class EventGraph:
             df = self._computer_lookup(df, "dst_computer", "dst_computer_id")
         elif log == "flow":
             df = self._computer_lookup(df, "src_computer", "src_computer_id")
-            df = self._computer_lookup(df, "dst_computer", "dst_computer_id")
-            df = (df.withColumnRenamed("time", "start_time")
-                  .withColumn("end_time", F.col("start_time").cast("long") + F.col("duration").cast("long")))
+            df = flow_interval(self._computer_lookup(df, "dst_computer", "dst_computer_id"))
         else:
             raise KeyError(log)
         return df
@@ -215,6 +219,30 @@ class EventGraph:
                                                   name=NODE_TYPES[node_type].prefix).df
         return self._numbered[node_type]
 
+    def own_properties(self, node_type: str, times: tuple[int, int] | None = None) -> DataFrame:
+        """Nodes with the ids of `nodes` and their own properties; the nodes that they link to aren't looked up.
+
+        `times` (first, last) keeps the events that start within it. Ids follow the time, so only these
+        are sorted; the earlier ones are counted.
+        """
+        if node_type == "ComputerUser":
+            return self.login_ids.df
+        if node_type not in EVENT_LOGS:
+            return self.nodes(node_type)
+        start = "start_time" if node_type == "FlowDuration" else "time"
+        if self.ids != "ordered":
+            nodes = self.events(node_type)
+            return nodes.where(F.col(start).between(*times)) if times else nodes
+        if times is None:
+            rows = self.numbered_rows(node_type)
+        else:
+            prepared = self.prepared(EVENT_LOGS[node_type])
+            earlier = prepared.where(F.col("time") < times[0]).count()
+            rows = dense_ids(prepared.where(F.col("time").between(*times)), list(RAW_ORDER[node_type]),
+                             name=f"{NODE_TYPES[node_type].prefix}-slice").df
+            rows = rows.withColumn("node_id", F.col("node_id") + earlier)
+        return flow_interval(rows) if node_type == "FlowDuration" else rows
+
     def events(self, node_type: str) -> DataFrame:
         """Event nodes of one type, with node_id first and the catalog's columns."""
         if node_type not in self._events:

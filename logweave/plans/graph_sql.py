@@ -80,11 +80,12 @@ flow_durations AS (
 USERS_SQL = ENTITIES + "SELECT node_id, id, login, domain FROM users"
 COMPUTERS_SQL = ENTITIES + "SELECT node_id, id FROM computers"
 COMPUTER_USERS_SQL = ENTITIES + "SELECT node_id, user_id, computer_id FROM computer_users"
-AUTH_EVENTS_SQL = ENTITIES + "SELECT * FROM auth_events"
-PROCESS_EVENTS_SQL = ENTITIES + "SELECT * FROM process_events"
-DNS_EVENTS_SQL = ENTITIES + "SELECT * FROM dns_events"
-COMPROMISE_EVENTS_SQL = ENTITIES + "SELECT * FROM compromise_events"
-FLOW_DURATIONS_SQL = ENTITIES + "SELECT * FROM flow_durations"
+# Without the ids of events, which may be any unique numbers.
+AUTH_EVENTS_SQL = ENTITIES + "SELECT * EXCLUDE (node_id) FROM auth_events"
+PROCESS_EVENTS_SQL = ENTITIES + "SELECT * EXCLUDE (node_id) FROM process_events"
+DNS_EVENTS_SQL = ENTITIES + "SELECT * EXCLUDE (node_id) FROM dns_events"
+COMPROMISE_EVENTS_SQL = ENTITIES + "SELECT * EXCLUDE (node_id) FROM compromise_events"
+FLOW_DURATIONS_SQL = ENTITIES + "SELECT * EXCLUDE (node_id) FROM flow_durations"
 
 # Process lifetimes: per (login, process) in time order, Start before End at equal time.
 PROCESS_DURATIONS_SQL = ENTITIES + """,

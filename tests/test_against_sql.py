@@ -13,11 +13,6 @@ CASES = {
     "users": (jobs.users, graph_sql.USERS_SQL),
     "computers": (jobs.computers, graph_sql.COMPUTERS_SQL),
     "computer_users": (jobs.computer_users, graph_sql.COMPUTER_USERS_SQL),
-    "auth_events": (jobs.auth_events, graph_sql.AUTH_EVENTS_SQL),
-    "process_events": (jobs.process_events, graph_sql.PROCESS_EVENTS_SQL),
-    "dns_events": (jobs.dns_events, graph_sql.DNS_EVENTS_SQL),
-    "compromise_events": (jobs.compromise_events, graph_sql.COMPROMISE_EVENTS_SQL),
-    "flow_durations": (jobs.flow_durations, graph_sql.FLOW_DURATIONS_SQL),
     "process_durations": (jobs.process_durations, graph_sql.PROCESS_DURATIONS_SQL),
     "user_logons": (jobs.user_logons, traverse_sql.USER_LOGONS_SQL),
     "first_users": (jobs.first_users, traverse_sql.FIRST_USERS_SQL),
@@ -90,7 +85,7 @@ def test_matches_sql_on_smallest_scale(spark, small, name):
 
 
 # The odd tables hold nulls, repeated rows and repeated keys.
-ODD_CASES = ["users", "computers", "computer_users", "auth_events", "flow_durations", "compromise_events",
+ODD_CASES = ["users", "computers", "computer_users",
              "process_durations", "user_logons", "auth_triples", "flow_triples", "profile_logs", "null_shares",
              "reject_audit", "csv_scan_auth", "csv_scan_flows", "quarantine_bad_lines", "schema_violations",
              "rdf_read", "triples_to_nodes", "graph_statistics", "dns_then_auth", "compromise_context",
@@ -102,3 +97,29 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     ok, msg = compare(job(spark, odd), sql, odd)
     assert ok, msg
+
+
+EVENTS = {
+    "auth": (jobs.auth_events, graph_sql.AUTH_EVENTS_SQL),
+    "process": (jobs.process_events, graph_sql.PROCESS_EVENTS_SQL),
+    "dns": (jobs.dns_events, graph_sql.DNS_EVENTS_SQL),
+    "compromise": (jobs.compromise_events, graph_sql.COMPROMISE_EVENTS_SQL),
+    "flow": (jobs.flow_durations, graph_sql.FLOW_DURATIONS_SQL),
+}
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+@pytest.mark.parametrize("name", EVENTS)
+def test_events_match_sql_and_have_unique_ids(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    job, sql = EVENTS[name]
+    events = job(spark, folder)
+    ok, msg = compare(events.drop("node_id"), sql, folder)
+    assert ok, msg
+    assert events.where("node_id is null").isEmpty()
+    assert events.select("node_id").distinct().count() == events.count()
+
+
+def test_auth_events_are_not_sorted(spark, small):
+    plan = jobs.auth_events(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan

@@ -16,7 +16,7 @@ def test_lookups_without_broadcast_give_the_same_graph(spark, small):
         events = jobs.auth_events(spark, small)
         plan = events._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" not in plan
-        ok, msg = compare(events, graph_sql.AUTH_EVENTS_SQL, small)
+        ok, msg = compare(events.drop("node_id"), graph_sql.AUTH_EVENTS_SQL, small)
         assert ok, msg
         ok, msg = compare(jobs.flow_triples(spark, small), triples_sql.FLOW_TRIPLES_SQL, small)
         assert ok, msg
