@@ -107,6 +107,11 @@ def reverse_hop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traverse.reverse_hop(_graph(spark, tables_dir, ids="fast"))
 
 
+def incoming_edges(spark: SparkSession, tables_dir: str, target: str = "ComputerUser") -> DataFrame:
+    """Per node of a type (default: logins), incoming edge and node type, the number of pointing nodes."""
+    return traverse.incoming_edges(_graph(spark, tables_dir, ids="fast"), target)
+
+
 def filtered_hop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per login, failed authentication events it started (0 if none)."""
     return traverse.filtered_hop(_graph(spark, tables_dir, ids="fast"))
@@ -161,10 +166,16 @@ def rdf_datetime_literals(spark: SparkSession, tables_dir: str, epoch_seconds: i
     return graph_triples(_graph(spark, tables_dir), EVENT_TYPES, datetime_epoch=epoch_seconds)
 
 
-def graph_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the graph and write each node type as gzip RDF text; returns nodes and lines per type."""
+def graph_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, typed: bool = False,
+                 datetime_epoch: int | None = None, dedup: dict[str, bool] | None = None) -> DataFrame:
+    """Build the graph and write each node type as gzip RDF text; returns nodes and lines per type.
+
+    `typed` adds datatypes to literals, `datetime_epoch` writes times as dateTime literals, and `dedup`
+    says by log (auth, proc, flow, dns, red) whether repeated rows become one node.
+    """
     out = out_dir or scratch_path(spark, "export")
-    return export.graph_export(_graph(spark, tables_dir), out)
+    graph = EventGraph(read_logs(spark, tables_dir), dedup=dedup)
+    return export.graph_export(graph, out, typed=typed, datetime_epoch=datetime_epoch)
 
 
 def resume_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -133,13 +133,15 @@ def dns_then_auth(dns: DataFrame, auth: DataFrame, gap: int = 60) -> DataFrame:
     by an authentication from the asking to the resolved computer.
 
     Each dns row is kept once by a semi-join on (pair, time bucket); the
-    distinct auth times are copied to the bucket before theirs.
+    distinct auth times of the resolved pairs are copied to the bucket before theirs.
     """
     d = dns.where(F.col("time").isNotNull() & F.col("src_computer").isNotNull()
                   & F.col("resolved_computer").isNotNull())
     a = (auth.where(F.col("time").isNotNull() & F.col("src_computer").isNotNull() & F.col("dst_computer").isNotNull())
-         .select(F.col("src_computer").alias("_s"), F.col("dst_computer").alias("_r"), F.col("time").alias("_t"))
-         .distinct())
+         .select(F.col("src_computer").alias("_s"), F.col("dst_computer").alias("_r"), F.col("time").alias("_t")))
+    resolved = d.select("src_computer", "resolved_computer").distinct()
+    resolved = sized_broadcast(resolved, ["src_computer", "resolved_computer"])
+    a = a.join(resolved, (F.col("_s") == F.col("src_computer")) & (F.col("_r") == F.col("resolved_computer")), "left_semi").distinct()
     a = a.select("*", F.explode(F.array(F.floor(F.col("_t") / gap), F.floor(F.col("_t") / gap) - 1)).alias("_b"))
     followed = d.join(a, (F.col("src_computer") == F.col("_s")) & (F.col("resolved_computer") == F.col("_r"))
                       & (F.floor(F.col("time") / gap) == F.col("_b"))

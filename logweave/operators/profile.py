@@ -73,24 +73,25 @@ def dedup_advice(logs: Logs, dedup: dict[str, bool] | None = None) -> DataFrame:
     return d.select("log", "dedup", "duplicated_groups", advice.alias("advice"))
 
 
+def log_measures(df: DataFrame, log: str) -> DataFrame:
+    """All measures of one log from the sizes of its groups of equal rows, so that it is read once."""
+    n = F.col("_n")
+    unexpected = F.lit(False)
+    if log == "proc":
+        unexpected = F.col("event_type").isNotNull() & ~F.col("event_type").isin(*EXPECTED_EVENT_TYPES)
+    measures = [("rows", None, F.sum(n)), ("duplicated_groups", None, F.count_if(n > 1)), ("surplus_rows", None, F.sum(n - 1)),
+                ("unexpected_event_types", None, F.sum(F.when(unexpected, n))),
+                *[("nulls", c, F.sum(F.when(F.col(c).isNull(), n))) for c in df.columns]]
+    totals = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(F.array(*[
+        F.struct(F.lit(measure).alias("measure"), F.lit(column).cast("string").alias("column_name"),
+                 F.coalesce(value, F.lit(0)).cast("long").alias("value"))
+        for measure, column, value in measures if measure != "unexpected_event_types" or log == "proc"]).alias("found"))
+    return totals.select(F.lit(log).alias("log"), F.inline("found")).where((F.col("measure") != "nulls") | (F.col("value") > 0))
+
+
 def profile_logs(logs: Logs) -> DataFrame:
     """Long-format profile: rows, nulls per column, duplicated groups, surplus rows, unexpected types."""
-    nulls = union_all([null_counts(df, n) for n, df in logs.items()])
-    rows = nulls.groupBy("log").agg(F.first("rows").alias("value")).select(
-        "log", F.lit("rows").alias("measure"), F.lit(None).cast("string").alias("column_name"),
-        F.col("value").cast("long").alias("value"))
-    null_rows = nulls.where(F.col("nulls") > 0).select(
-        "log", F.lit("nulls").alias("measure"), "column_name", F.col("nulls").alias("value"))
-    dup = duplicate_profile(logs)
-    dup_rows = dup.select("log", F.explode(F.array(
-        F.struct(F.lit("duplicated_groups").alias("measure"), F.col("duplicated_groups").alias("value")),
-        F.struct(F.lit("surplus_rows").alias("measure"), F.col("surplus_rows").alias("value")),
-    )).alias("x")).select("log", "x.measure", F.lit(None).cast("string").alias("column_name"),
-                          F.col("x.value").cast("long").alias("value"))
-    unexpected = unexpected_event_types(logs.proc).select(
-        F.lit("proc").alias("log"), F.lit("unexpected_event_types").alias("measure"),
-        F.lit(None).cast("string").alias("column_name"), F.col("unexpected").cast("long").alias("value"))
-    return union_all([rows, null_rows, dup_rows, unexpected])
+    return union_all([log_measures(df, n) for n, df in logs.items()])
 
 
 def reject_audit(graph) -> DataFrame:

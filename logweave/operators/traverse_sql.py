@@ -41,6 +41,15 @@ SELECT c.id AS computer, p.edge, p.node_type, CAST(count(*) AS BIGINT) AS nodes
 FROM pointing p JOIN computers c ON c.node_id = p.cid GROUP BY ALL
 """
 
+INCOMING_EDGES_SQL = ENTITIES + """,
+pointing AS (
+  SELECT src_computer_user_id AS node_id, 'sourceComputerUser' AS edge, 'AuthEvent' AS node_type FROM auth_events
+  UNION ALL SELECT dst_computer_user_id, 'destinationComputerUser', 'AuthEvent' FROM auth_events
+  UNION ALL SELECT computer_user_id, 'computerUser', 'ProcessEvent' FROM process_events
+  UNION ALL SELECT computer_user_id, 'computerUser', 'CompromiseEvent' FROM compromise_events)
+SELECT node_id, edge, node_type, CAST(count(*) AS BIGINT) AS nodes FROM pointing GROUP BY ALL
+"""
+
 FILTERED_HOP_SQL = ENTITIES + """,
 failed AS (SELECT src_computer_user_id AS id, count(*) AS n FROM auth_events WHERE outcome = 'Fail' GROUP BY ALL)
 SELECT cu.node_id AS login_node_id, cu.u AS user_id, cu.c AS computer_id,

@@ -18,6 +18,7 @@ CASES = {
     "first_users": (jobs.first_users, traverse_sql.FIRST_USERS_SQL),
     "login_endpoints": (jobs.login_endpoints, traverse_sql.LOGIN_ENDPOINTS_SQL),
     "reverse_hop": (jobs.reverse_hop, traverse_sql.REVERSE_HOP_SQL),
+    "incoming_edges": (jobs.incoming_edges, traverse_sql.INCOMING_EDGES_SQL),
     "filtered_hop": (jobs.filtered_hop, traverse_sql.FILTERED_HOP_SQL),
     "find_by_value": (jobs.find_by_value, traverse_sql.FIND_BY_VALUE_SQL),
     "find_by_range": (jobs.find_by_range, traverse_sql.FIND_BY_RANGE_SQL),
@@ -89,7 +90,7 @@ ODD_CASES = ["users", "computers", "computer_users",
              "process_durations", "user_logons", "auth_triples", "flow_triples", "profile_logs", "null_shares",
              "reject_audit", "csv_scan_auth", "csv_scan_flows", "quarantine_bad_lines", "schema_violations",
              "rdf_read", "triples_to_nodes", "graph_statistics", "dns_then_auth", "compromise_context",
-             "domain_summary", "machine_account_roaming", "computer_degree", "incremental_user_ids", "duplicate_profile", "unexpected_values"]
+             "domain_summary", "machine_account_roaming", "computer_degree", "incoming_edges", "incremental_user_ids", "duplicate_profile", "unexpected_values"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweave import jobs
+from logweave.catalog import NODE_TYPES
 from logweave.operators.numbering import dense_ids
 from logweave.operators.triples import triples
 from logweave.operators import validate
@@ -81,3 +82,12 @@ def test_stage_logs_writes_once(spark, small, tmp_path):
 def test_reject_law_on_full_tables(spark, small):
     for r in jobs.reject_audit(spark, small).collect():
         assert r.input_rows == r.weighted_nodes + r.rejected_rows
+
+
+def test_export_options_reach_the_written_text(spark, small, tmp_path):
+    out = str(tmp_path / "graph")
+    counts = {r.node_type: r.nodes for r in jobs.graph_export(spark, small, out, typed=True, datetime_epoch=0, dedup={"flow": False}).collect()}
+    flows = spark.read.parquet(f"{small}/flow_log.parquet").where("time is not null and duration is not null and src_computer is not null and dst_computer is not null")
+    assert counts["FlowDuration"] == flows.count()
+    times = spark.read.text(f"{out}/{NODE_TYPES['DnsEvent'].directory}").where("value like '% <time> %'")
+    assert not times.isEmpty() and times.where("value not like '%T%dateTime> .'").isEmpty()
