@@ -14,6 +14,7 @@ from logweave.llm.mixing import mixed_documents
 from logweave.llm.queries import PIECE_MODEL, table, tokenizer_file
 from logweave.llm.repeated_passages import drop_repeats
 from logweave.llm.similar_documents import similar_documents
+from logweave.llm.texts import small_side
 from logweave.llm.toxicity import score_toxicity
 from logweave.session import materialize
 
@@ -26,9 +27,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates."""
-    others = similar_documents(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each class of near duplicates.
+
+    Of rows that share an id, or have none, one for each text stays.
+    """
+    classes = similar_documents(docs).groupBy(F.col("doc_id").alias("id")).agg(
+        F.coalesce(F.bool_and(F.col("doc_id") != F.col("class_id")), F.lit(False)).alias("other"), F.count(F.lit(1)).alias("n"))
+    classes = materialize(classes.where("other or n > 1"), "duplicate-ids")
+    others = small_side(classes.where("other").select("id"), 16)
+    kept = docs.join(others, docs["doc_id"] == others["id"], "left_anti")
+    return kept if classes.where("n > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

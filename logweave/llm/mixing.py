@@ -143,7 +143,12 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The rows of `docs`, each as often as `mix_sources` takes it; settings are passed on."""
-    copies = mix_sources(docs, id_col, **settings).groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(small_side(materialize(copies.where("_copies > 0"), "mix-copies"), 24), docs[id_col] == F.col("_id"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    """The rows of `docs`, each as often as `mix_sources` takes it; settings are passed on.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
+    copies = mix_sources(docs, id_col, **settings).groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
+    copies = small_side(materialize(copies.where("copies > 0"), "mix-copies"), 24)
+    taken = docs.join(copies, docs[id_col].eqNullSafe(copies["id"]))
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return taken.select(F.explode(F.array_repeat(row, copies["copies"])).alias("row")).select("row.*")

@@ -210,11 +210,14 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return pd.Series([None if t is None else without_words(t, sorted((s["from_word"], s["to_word"]) for s in found))
                           for t, found in zip(texts, spans, strict=True)], dtype=object)
 
-    spans = repeated_passages(docs, id_col, text_col).where("repeats").groupBy(F.col(id_col).alias("_id")).agg(
-        F.collect_list(F.struct("from_word", "to_word")).alias("_spans"))
+    spans = repeated_passages(docs, id_col, text_col).where("repeats").groupBy(F.col(id_col).alias("id")).agg(
+        F.collect_list(F.struct("from_word", "to_word")).alias("spans"))
     spans = small_side(materialize(spans, "repeat-spans"), 64)
-    joined = docs.join(spans, docs[id_col] == spans["_id"], "left")
     # Only texts with something to cut go to Python.
-    shorter = cut(F.when(F.col("_spans").isNotNull(), F.col(text_col)), F.coalesce("_spans", F.array().cast("array<struct<from_word:int,to_word:int>>")))
-    joined = joined.withColumn("_shorter", shorter).where(F.col("_shorter").isNull() | F.col("_shorter").rlike(r"[^\x20\x09-\x0D]"))
-    return joined.select(*[F.coalesce("_shorter", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns])
+    text = F.when(spans["spans"].isNotNull(), docs[text_col])
+    shorter = cut(text, F.coalesce(spans["spans"], F.array().cast("array<struct<from_word:int,to_word:int>>")))
+    joined = docs.join(spans, docs[id_col] == spans["id"], "left").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"), shorter.alias("shorter"))
+    kept = joined.where(F.col("shorter").isNull() | F.col("shorter").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select(*[
+        F.coalesce("shorter", F.col("row")[c]).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
