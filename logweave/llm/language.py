@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from logweave.llm.texts import fit, keep_share, map_texts
+from logweave.llm.texts import fit, keep_share, map_texts, worker_state
 
 WORDS = re.compile(r"[^\W\d_]+")
 LONGEST_WORD = 24
@@ -156,9 +156,6 @@ class LanguageScorer:
         return best, shares
 
 
-_SCORERS: dict[int, LanguageScorer] = {}
-
-
 def vocabulary(model: bytes) -> list[str]:
     """The ordinary pieces of a SentencePiece model."""
     library = SentencePieceProcessor(model_proto=model)
@@ -204,14 +201,14 @@ def identify_languages(
     are all texts if nothing could be learned. Equal texts get equal results.
     """
     packed = language_models(labelled, model, text_col, language_col, texts_per_language)
-    key = zlib.crc32(packed)
+    key = "languages", zlib.crc32(packed)
+
+    def scorer() -> LanguageScorer:
+        learned = np.load(io.BytesIO(packed))
+        return LanguageScorer(vocabulary(model), learned["names"].tolist(), learned["prob"])
 
     def measure(texts: list[str | None]) -> list[pa.Array]:
-        if key not in _SCORERS:
-            learned = np.load(io.BytesIO(packed))
-            _SCORERS.clear()
-            _SCORERS[key] = LanguageScorer(vocabulary(model), learned["names"].tolist(), learned["prob"])
-        best, shares = _SCORERS[key].score(texts)
+        best, shares = worker_state(key, scorer).score(texts)
         return [pa.array(best, pa.string()), pa.array(shares, pa.float64())]
 
     return map_texts(docs, [id_col], text_col, "lang_pred string, score double", measure)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from logweave.llm.texts import map_texts
+from logweave.llm.texts import map_texts, worker_state
 
 SPACE = "▁"
 WORDS = re.compile(r" *[^ \n]+| +|\n")
@@ -196,10 +196,6 @@ class DocumentEncoder:
         return [b"".join(map(self.caches[v].__getitem__, w)) for v, w in zip(variants, words, strict=True)]
 
 
-#: One encoder per worker process and setting, so that tasks share what earlier ones segmented.
-_ENCODERS: dict[tuple, DocumentEncoder] = {}
-
-
 def encode_documents(
     docs: DataFrame,
     model: bytes,
@@ -216,13 +212,10 @@ def encode_documents(
     one of `variants` segmentations of every word, chosen by seed and id; raise the seed for each
     pass over the data. Null and empty texts have no pieces.
     """
-    key = (zlib.crc32(model), dropout, seed, variants)
+    key = "encoder", zlib.crc32(model), dropout, seed, variants
 
     def measure(texts: list[str | None], keys: list[object]) -> list[pa.Array]:
-        if key not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[key] = DocumentEncoder(MergeSegmenter(model, dropout, seed), variants)
-        encoder = _ENCODERS[key]
+        encoder = worker_state(key, lambda: DocumentEncoder(MergeSegmenter(model, dropout, seed), variants))
         made = encoder.encode(texts, keys)
         ids = np.frombuffer(b"".join(made), "<i4")
         ends = np.r_[0, np.cumsum([len(m) // 4 for m in made])].astype(np.int32)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.texts import map_texts, small_side
+from logweave.llm.texts import map_texts, small_side, worker_state
 from logweave.session import materialize
 
 LEAST_WORDS = 50
@@ -26,20 +26,21 @@ GRAM = 5
 HEAD = LEAST_WORDS - WINDOW + 1  # a match of LEAST_WORDS holds a kept suffix and so many of its words
 SIDE = WINDOW - 1  # words beside the head by which a match can be longer than its heads
 LOOK_BACK = 4
+MOST_KNOWN = 300_000  # words whose hashes a worker keeps
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 2**64)
 
-_CODES: dict[bytes, int] = {}
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:
     """64-bit hashes of words, the same on every worker."""
-    if len(_CODES) > 1_000_000:
-        _CODES.clear()
-    for w in set(words).difference(_CODES):
-        _CODES[w] = xxhash.xxh3_64_intdigest(w) | 1 << 48  # the top 16 bits are never 0
-    return np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
+    known: dict[bytes, int] = worker_state("word codes", dict)
+    if len(known) > MOST_KNOWN:
+        known.clear()
+    for w in set(words).difference(known):
+        known[w] = xxhash.xxh3_64_intdigest(w) | 1 << 48  # the top 16 bits are never 0
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def span_hashes(codes: np.ndarray, size: int) -> np.ndarray:

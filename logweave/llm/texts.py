@@ -13,6 +13,19 @@ from logweave.session import broadcast_limit
 
 ROWS_AT_ONCE = 512
 
+_STATE: dict[object, object] = {}
+
+
+def worker_state[T](key: object, make: Callable[[], T]) -> T:
+    """What `make` returned for `key`, kept in this worker process so that its tasks share it.
+
+    Workers live on from job to job: the state of another key is let go, or their memory would add up.
+    """
+    if key not in _STATE:
+        _STATE.clear()
+        _STATE[key] = make()
+    return _STATE[key]
+
 
 def map_texts(
     docs: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logweave.llm.texts import fit, keep_share, map_texts
+from logweave.llm.texts import fit, keep_share, map_texts, worker_state
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -83,10 +83,6 @@ class TokenCounter:
         return sum(self.cache.get(p) or self.encode(p) if n is None else n for p, n in zip(parts, found, strict=True))
 
 
-#: One counter per worker process and table, so that tasks share what earlier ones encoded.
-_COUNTERS: dict[int, TokenCounter] = {}
-
-
 def pack(frequent: dict[str, int]) -> bytes:
     return zlib.compress(json.dumps(frequent, ensure_ascii=False, separators=(",", ":")).encode())
 
@@ -121,13 +117,10 @@ def token_counts(
     added special tokens are counted, nothing is cut or padded. Null texts count as empty: 0 tokens.
     """
     table = frequent_lengths(docs, vocabulary, text_col, sample_docs, entries)
-    key = zlib.crc32(table + vocabulary)
+    key = "token counter", zlib.crc32(table + vocabulary)
 
     def measure(texts: list[str | None]) -> list[pa.Array]:
-        if key not in _COUNTERS:
-            _COUNTERS.clear()
-            _COUNTERS[key] = TokenCounter(vocabulary, json.loads(zlib.decompress(table)))
-        count = _COUNTERS[key].count
+        count = worker_state(key, lambda: TokenCounter(vocabulary, json.loads(zlib.decompress(table)))).count
         tokens = [count(t) if t else 0 for t in texts]
         return [
             pa.array([len(t.encode()) if t else 0 for t in texts], pa.int64()),

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.texts import fit, keep_share, map_texts
+from logweave.llm.texts import fit, keep_share, map_texts, worker_state
 
 WORDS = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
@@ -132,7 +132,7 @@ def minimize_risk(
 class ToxicityScorer:
     """Scores whole texts; keeps the weights of words it has met, up to `cache_entries`."""
 
-    def __init__(self, model: Model, cache_entries: int = 1_000_000):
+    def __init__(self, model: Model, cache_entries: int = 300_000):
         self.model, self.cache, self.cache_entries = model, {}, cache_entries
 
     def weigh(self, word: str) -> float:
@@ -150,9 +150,6 @@ class ToxicityScorer:
         return float(1 / (1 + np.exp(-np.clip(total + self.model.intercept, -50, 50))))
 
 
-_SCORERS: dict[int, ToxicityScorer] = {}
-
-
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, threshold: float,
     most_toxic: int, most_other: int,
@@ -194,14 +191,14 @@ def score_toxicity(
     every score is low. Equal texts get equal scores.
     """
     packed = fit_toxicity(training, labels, id_col, text_col, label_col, threshold, most_toxic, most_other)
-    key = zlib.crc32(packed)
+    key = "toxicity", zlib.crc32(packed)
+
+    def scorer() -> ToxicityScorer:
+        weights, intercept = json.loads(packed)
+        return ToxicityScorer(Model({int(k): v for k, v in weights.items()}, intercept))
 
     def measure(texts: list[str | None]) -> list[pa.Array]:
-        if key not in _SCORERS:
-            weights, intercept = json.loads(packed)
-            _SCORERS.clear()
-            _SCORERS[key] = ToxicityScorer(Model({int(k): v for k, v in weights.items()}, intercept))
-        scores = [*map(_SCORERS[key].score, texts)]
+        scores = [*map(worker_state(key, scorer).score, texts)]
         return [pa.array(scores, pa.float64()), pa.array([int(s >= threshold) for s in scores], pa.int32())]
 
     return map_texts(docs, keep or [id_col], text_col, "score double, predicted int", measure)
