@@ -74,13 +74,14 @@ def small_side(side: DataFrame, row_bytes: int) -> DataFrame:
 def fit(sample: DataFrame, train: Callable[[pa.Table], bytes]) -> bytes:
     """Run `train` over a bounded `sample` inside one executor task and return the model it packs.
 
-    Only the model reaches the driver. An empty sample is passed on as an empty table.
+    Only the model reaches the driver. The rows come sorted, so the same sample gives the same model. An
+    empty sample is passed on as an empty table.
     """
     names = sample.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
         table = pa.Table.from_batches(rows) if rows else pa.table({n: pa.array([], pa.string()) for n in names})
-        yield pa.RecordBatch.from_arrays([pa.array([train(table)], pa.binary())], ["model"])
+        yield pa.RecordBatch.from_arrays([pa.array([train(table.sort_by([(n, "ascending") for n in names]))], pa.binary())], ["model"])
 
     return bytes(sample.repartition(1).mapInArrow(run, "model binary").first()["model"])

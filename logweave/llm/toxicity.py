@@ -23,6 +23,7 @@ from logweave.llm.texts import fit, keep_share, map_texts, worker_state
 WORDS = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
 SLOTS = 1 << 20
+LEAST_TOXIC = 3  # confirmed texts that a feature must be in
 
 
 class Model(NamedTuple):
@@ -45,21 +46,31 @@ def distinct_words(text: str) -> set[str]:
     return set(WORDS.findall(text.lower()))
 
 
-def feature_rows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, feature, value) for all texts: how many distinct words have the feature, over their root number."""
-    known: dict[str, np.ndarray] = {}
-    rows, slots, values = [], [], []
+def text_features(text: str, known: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of a text, and how many distinct words have each, over the root of their number."""
+    words = distinct_words(text)
+    if len(known) > 100_000:
+        known.clear()
+    for w in words.difference(known):
+        known[w] = features(w)
+    own, n = np.unique(np.array([f for w in words for f in known[w]], np.int64), return_counts=True)
+    return own, n / np.sqrt(max(1, len(words)))
+
+
+def feature_rows(texts: list[str], confirmed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, feature, value) for all texts, of features that enough confirmed texts have to be learned from."""
+    known: dict[str, list[int]] = {}
+    seen = np.zeros(SLOTS, np.int64)
+    for k in np.nonzero(confirmed)[0]:
+        seen[text_features(texts[k], known)[0]] += 1
+    # Numbers of 32 bits: these arrays are what training needs most memory for.
+    rows, slots, values = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
     for k, text in enumerate(texts):
-        words = distinct_words(text)
-        for w in words.difference(known):
-            known[w] = np.array(features(w))
-        if words:
-            own, n = np.unique(np.concatenate([known[w] for w in words]), return_counts=True)
-            rows.append(np.full(len(own), k))
-            slots.append(own)
-            values.append(n / np.sqrt(len(words)))
-    if not rows:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        own, value = text_features(text, known)
+        usable = seen[own] >= LEAST_TOXIC
+        rows.append(np.full(int(usable.sum()), k, np.int32))
+        slots.append(own[usable].astype(np.int32))
+        values.append(value[usable].astype(np.float32))
     return np.concatenate(rows), np.concatenate(slots), np.concatenate(values)
 
 
@@ -71,15 +82,16 @@ def train_classifier(texts: list[str], confirmed: np.ndarray, prior: float, thre
     """
     if not confirmed.any() or confirmed.all() or prior <= 0:
         return Model({}, -4.0)
-    rows, slots, values = feature_rows(texts)
-    held = np.arange(len(texts)) % 4 == 3
+    rows, slots, values = feature_rows(texts, confirmed)
+    # Chosen by text: a copy of a held-out text in training would mislead the margin.
+    held = np.array([zlib.crc32(t.encode()) % 4 == 3 for t in texts])
     cut = 0.0
     if confirmed[held].any() and confirmed[~held].any() and not confirmed[held].all():
-        used = ~held[rows]
-        first = minimize_risk(rows[used], slots[used], values[used], confirmed, ~held, prior)
+        first = minimize_risk(rows, slots, values, confirmed, ~held, prior)
         weight = np.zeros(SLOTS)
         weight[[*first.weights]] = [*first.weights.values()]
-        margins = np.bincount(rows, values * weight[slots], len(texts)) + first.intercept
+        weighs = (weight != 0)[slots]
+        margins = np.bincount(rows[weighs], values[weighs] * weight[slots[weighs]], len(texts)) + first.intercept
         cut = best_cut(margins[held & confirmed], margins[held & ~confirmed])
     model = minimize_risk(rows, slots, values, confirmed, np.ones(len(texts), bool), prior)
     return Model(model.weights, model.intercept - cut + float(np.log(threshold / (1 - threshold))))
@@ -105,10 +117,10 @@ def minimize_risk(
     in_other = np.bincount(slots[other[rows]], minlength=SLOTS)
     # How much commoner a feature is in confirmed texts tells how far it can be trusted.
     lift = np.log((in_toxic + 0.5) / (n_toxic + 1)) - np.log((in_other + 0.5) / (n_other + 1))
-    chosen = np.nonzero((in_toxic >= 3) & (lift > np.log(2)))[0]
+    chosen = np.nonzero((in_toxic >= LEAST_TOXIC) & (lift > np.log(2)))[0]
     place = np.full(SLOTS, -1)
     place[chosen] = np.arange(len(chosen))
-    known = place[slots] >= 0
+    known = (place >= 0)[slots] & used[rows]
     rows, at = rows[known], place[slots[known]]
     values = values[known] * lift[chosen][at]
     weight, intercept = np.zeros(len(chosen)), float(np.log(prior / (1 - prior))) if prior < 1 else 0.0
@@ -168,7 +180,7 @@ def fit_toxicity(
         confirmed = np.array(table.column(1).to_pylist(), bool)
         return json.dumps(train_classifier(table.column(0).to_pylist(), confirmed, prior, threshold)).encode()
 
-    return fit(toxic.select("t", F.lit(True)).unionAll(other.select("t", F.lit(False))), train)
+    return fit(toxic.select("t", F.lit(True).alias("confirmed")).unionAll(other.select("t", F.lit(False).alias("confirmed"))), train)
 
 
 def score_toxicity(
