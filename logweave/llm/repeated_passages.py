@@ -1,9 +1,10 @@
 """Repeated passages found with a sparse suffix array over all documents.
 
 Only suffixes that start at minimisers are kept: words whose following few hash lowest in their
-neighbourhood, which are the same words wherever a passage is repeated. Sorted by their first words,
-equal suffixes are neighbours. Each is compared with those before it and the match is extended left
-and right, so every passage of `LEAST_WORDS` words or more that occurs twice is found.
+neighbourhood, which are the same words wherever a passage is repeated. Each has a head, its first
+words, and the windows of `LEAST_WORDS` words around the head. Sorted, suffixes with the same head and
+windows are neighbours. Where only the heads are equal, the windows are grouped one by one, so every
+passage of `LEAST_WORDS` words or more that occurs twice is found, however many texts share a part of it.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ LEAST_WORDS = 50
 WINDOW = 9  # one suffix is kept among so many neighbours
 GRAM = 5
 HEAD = LEAST_WORDS - WINDOW + 1  # a match of LEAST_WORDS holds a kept suffix and so many of its words
-SIDE = WINDOW - 1  # words beside the head by which a match can be longer than its heads
-LOOK_BACK = 4
+SIDE = WINDOW - 1  # how many words before a head its first window starts
 MOST_KNOWN = 300_000  # words whose hashes a worker keeps
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 2**64)
@@ -39,7 +39,7 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     if len(known) > MOST_KNOWN:
         known.clear()
     for w in set(words).difference(known):
-        known[w] = xxhash.xxh3_64_intdigest(w) | 1 << 48  # the top 16 bits are never 0
+        known[w] = xxhash.xxh3_64_intdigest(w)
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
@@ -63,130 +63,148 @@ def kept_suffixes(codes: np.ndarray) -> np.ndarray:
     grams = span_hashes(codes, GRAM)
     lowest = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(1)
     starts = np.unique(lowest + np.arange(len(lowest)))
-    # In a run of one repeated word all suffixes are alike; one in a window is enough.
+    starts = starts[starts <= len(codes) - HEAD]
+    # Heads that lie in a run of one repeated word are alike; one in a window is enough.
     same = np.r_[False, grams[1:] == grams[:-1]]
     run_start = np.maximum.accumulate(np.where(same, 0, np.arange(len(grams))))
-    starts = starts[~same[starts] | ((starts - run_start[starts]) % WINDOW == 0)]
-    return starts[starts <= len(codes) - HEAD]
+    inside = run_start[starts] == run_start[starts + HEAD - GRAM]
+    return starts[~inside | ((starts - run_start[starts]) % WINDOW == 0)]
 
 
 def suffix_rows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, hashes of the heads, 16 bits of each word beside them: nearest first, left then right)."""
+    """(starts, hashes of the heads, 32-bit hashes of the windows around each head; 0 where the text has none)."""
     codes = word_codes(text.encode().split())
     starts = kept_suffixes(codes)
     if not len(starts):
-        return starts, np.zeros(0, np.uint64), np.zeros((0, 4), np.int64)
-    short = np.r_[np.zeros(SIDE, np.uint16), (codes >> np.uint64(48)).astype(np.uint16), np.zeros(SIDE, np.uint16)]
-    left = short[starts[:, None] + np.arange(SIDE - 1, -1, -1)]
-    right = short[starts[:, None] + np.arange(SIDE + HEAD, 2 * SIDE + HEAD)]
-    return starts, span_hashes(codes, HEAD)[starts], np.ascontiguousarray(np.hstack([left, right])).view(np.int64)
+        return starts, np.zeros(0, np.uint64), np.zeros((0, WINDOW), np.uint32)
+    windows = np.maximum(span_hashes(codes, LEAST_WORDS) >> np.uint64(32), np.uint64(1)).astype(np.uint32)
+    windows = np.pad(windows, SIDE)
+    return starts, span_hashes(codes, HEAD)[starts], windows[starts[:, None] + np.arange(WINDOW)]
 
 
-def equal_words(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many words to the left and to the right of two heads agree, from rows of packed side words."""
-    a, b = a.view(np.uint16).reshape(-1, 2, SIDE), b.view(np.uint16).reshape(-1, 2, SIDE)
-    run = np.cumprod((a == b) & (a != 0), axis=2).sum(2)
-    return run[:, 0], run[:, 1]
-
-
-COLUMNS = ["head", "id", "start", "s0", "s1", "s2", "s3"]
-FOUND = ["id", "from_word", "to_word", "other_id", "other_from"]
+PACKED = ["w0", "w1", "w2", "w3", "w4"]  # the hashes of the windows: two in each, the last one alone
+COLUMNS = ["head", *PACKED, "id", "row", "start"]
 
 
 def compare_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of each sorted suffix with the `LOOK_BACK` before it, then the first and last suffixes themselves.
+    """Matches of sorted suffixes with the first one that has the same head and windows, and windows left to compare.
 
-    Matches have nulls in the columns of suffixes and the other way round. The suffixes at both ends
-    may have equal ones in the neighbouring partitions.
+    The latter have a `head` and no other place. They belong to the first suffixes of their kind whose
+    head others share, and to those at both ends, which may go on in the neighbouring partitions.
     """
-    carried, first = None, None
+    first, listed = None, False  # the first suffix like the last one read, and whether its windows are out
     for batch in batches:
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([batch])
-        first = table.slice(0, LOOK_BACK) if first is None else first
-        fresh = carried.num_rows if carried else 0
-        table = pa.concat_tables([carried, table]).combine_chunks() if carried else table
-        head, start = table["head"].to_numpy(), table["start"].to_numpy()
-        sides = np.column_stack([table[c].to_numpy() for c in COLUMNS[3:]])
-        best = np.full(len(head), -1)
-        left, size = np.zeros(len(head), np.int64), np.zeros(len(head), np.int64)
-        for back in range(1, LOOK_BACK + 1):
-            at = np.nonzero(head[back:] == head[:-back])[0] + back
-            at = at[at >= fresh]
-            before, after = equal_words(sides[at], sides[at - back])
-            longer = HEAD + before + after > np.maximum(size[at], LEAST_WORDS - 1)
-            at, before, after = at[longer], before[longer], after[longer]
-            best[at], left[at], size[at] = at - back, before, HEAD + before + after
-        at = np.nonzero(best >= 0)[0]
-        begin = start[at] - left[at]
-        yield result_batch(table, {
-            "id": table["id"].take(pa.array(at)), "from_word": pa.array(begin, pa.int32()),
-            "to_word": pa.array(begin + size[at], pa.int32()), "other_id": table["id"].take(pa.array(best[at])),
-            "other_from": pa.array(start[best[at]] - left[at], pa.int32())}, len(at))
-        carried = table.slice(max(0, table.num_rows - LOOK_BACK))
-    if carried:
-        for edge in (first, carried):
-            yield result_batch(edge, {f"edge_{c}": edge[c] for c in COLUMNS}, edge.num_rows)
-
-
-def result_batch(like: pa.Table, columns: dict[str, pa.Array], rows: int) -> pa.RecordBatch:
-    """One batch of the mixed result of `compare_sorted`; absent columns are null."""
-    kinds = {c: like.schema.field("id").type if c.endswith("id") else pa.int32() for c in FOUND}
-    kinds |= {f"edge_{c}": like.schema.field(c).type for c in COLUMNS}
-    made = [columns.get(c, pa.nulls(rows, t)) for c, t in kinds.items()]
-    made = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in made]
-    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.concat_arrays(c.chunks) for c in made], [*kinds])
-
-
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per passage of `LEAST_WORDS` words or more that occurs more than once.
-
-    `from_word` and `to_word` (exclusive) count white-space separated words of the text. `repeats` is
-    true where an earlier occurrence exists, by id, then place: dropping all such passages leaves each
-    text somewhere. It is false for passages that only later ones repeat. `other_id` is a row
-    with an equal passage. Neighbouring and overlapping matches are joined. Word ends are compared by 16
-    bits beyond the first 42 words, so one end in 65,536 may be a word too far. Null and short texts
-    have no rows; repeated ids are taken as one document.
-    """
-    kind = docs.schema[id_col].dataType.simpleString()
+        table = pa.concat_tables([first, table]).combine_chunks() if first else table
+        head = table["head"].to_numpy()
+        windows = window_hashes(table)
+        new = np.r_[True, (head[1:] != head[:-1]) | (windows[1:] != windows[:-1]).any(1)]
+        firsts = np.nonzero(new)[0]
+        shared = head[firsts[1:]] == head[firsts[:-1]]
+        wanted = np.r_[first is None, shared] | np.r_[shared, False]
+        again = np.nonzero(~new)[0]
+        yield matches(table, windows, again, firsts[np.cumsum(new)[again] - 1])
+        yield single_windows(table, windows, firsts[wanted & ~np.r_[listed, np.zeros(len(firsts) - 1, bool)]])
+        listed = bool(wanted[-1]) or (listed and len(firsts) == 1)
+        first = table.slice(firsts[-1], 1)
+    if first and not listed:
+        yield single_windows(first, window_hashes(first), np.zeros(1, np.int64))
+
+
+def window_hashes(table: pa.Table) -> np.ndarray:
+    """The hashes that `PACKED` columns hold, one row per suffix."""
+    pairs = np.column_stack([table[c].to_numpy() for c in PACKED[:-1]])
+    return np.column_stack([pairs.view(np.uint32), table[PACKED[-1]].to_numpy().view(np.uint32)])
+
+
+def matches(table: pa.Table, windows: np.ndarray, at: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """The words that all windows of the suffixes `at` cover, which are those of the suffixes `other` too."""
+    start, there = table["start"].to_numpy() - SIDE, windows[at] != 0
+    left, right = there.argmax(1), SIDE - there[:, ::-1].argmax(1)
+    return result_batch(table, at, start[at] + left, start[at] + right + LEAST_WORDS, {
+        "other_id": table["id"].take(pa.array(other)), "other_row": table["row"].take(pa.array(other)),
+        "other_from": pa.array(start[other] + left, pa.int32())})
+
+
+def single_windows(table: pa.Table, windows: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Each window of the suffixes `at` with its hash."""
+    k, place = np.nonzero(windows[at])
+    begin = table["start"].to_numpy()[at[k]] - SIDE + place
+    return result_batch(table, at[k], begin, begin + LEAST_WORDS, {
+        "head": table["head"].take(pa.array(at[k])), "window": pa.array(windows[at[k], place].view(np.int32))})
+
+
+def result_batch(table: pa.Table, at: np.ndarray, begin: np.ndarray, end: np.ndarray, more: dict[str, pa.Array]) -> pa.RecordBatch:
+    """One batch of the mixed result of `compare_sorted`; columns that are not in `more` are null."""
+    kind = table.schema.field("id").type
+    columns = {"id": table["id"].take(pa.array(at)), "row": table["row"].take(pa.array(at)),
+               "from_word": pa.array(begin, pa.int32()), "to_word": pa.array(end, pa.int32())}
+    for name, t in [("other_id", kind), ("other_row", pa.int64()), ("other_from", pa.int32()), ("head", pa.int64()), ("window", pa.int32())]:
+        columns[name] = more.get(name, pa.nulls(len(at), t))
+    return pa.table(columns).combine_chunks().to_batches()[0] if len(at) else pa.RecordBatch.from_pylist([], pa.table(columns).schema)
+
+
+def passages_by_row(keyed: DataFrame) -> DataFrame:
+    """`repeated_passages` of rows (id, row, text), where `row` tells apart rows with the same id."""
+    kind = keyed.schema["id"].dataType.simpleString()
 
     def measure(texts: list[str | None]) -> list[pa.Array]:
         made = [suffix_rows(t or "") for t in texts]
         ends = np.r_[0, np.cumsum([len(m[0]) for m in made])].astype(np.int32)
-        starts, heads, sides = (np.concatenate([m[k] for m in made]) for k in range(3))
-        parts = [heads.view(np.int64), starts.astype(np.int32), *sides.T]
-        rows = pa.StructArray.from_arrays([pa.array(p) for p in parts], ["head", "start", "s0", "s1", "s2", "s3"])
+        starts, heads, windows = (np.concatenate([m[k] for m in made]) for k in range(3))
+        pairs = np.ascontiguousarray(windows[:, :-1]).view(np.int64)
+        parts = [heads.view(np.int64), *pairs.T, np.ascontiguousarray(windows[:, -1]).view(np.int32), starts.astype(np.int32)]
+        rows = pa.StructArray.from_arrays([pa.array(p) for p in parts], ["head", *PACKED, "start"])
         return [pa.ListArray.from_arrays(pa.array(ends), rows)]
 
-    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     suffixes = map_texts(
-        keyed, ["id"], "text",
-        "suffixes array<struct<head:bigint,start:int,s0:bigint,s1:bigint,s2:bigint,s3:bigint>>", measure)
-    suffixes = suffixes.select("id", F.inline("suffixes")).select(*COLUMNS)
-    order = ["head", "id", "start"]
-    schema = f"id {kind}, from_word int, to_word int, other_id {kind}, other_from int, " + ", ".join(
-        f"edge_{c} {kind if c == 'id' else 'int' if c == 'start' else 'bigint'}" for c in COLUMNS)
-    # The id and place in the key let one very common head fill many partitions.
+        keyed, ["id", "row"], "text",
+        "suffixes array<struct<head:bigint,w0:bigint,w1:bigint,w2:bigint,w3:bigint,w4:int,start:int>>", measure)
+    suffixes = suffixes.select("id", "row", F.inline("suffixes")).select(*COLUMNS)
+    schema = (f"id {kind}, row long, from_word int, to_word int, other_id {kind}, other_row long, other_from int, "
+              "head long, window int")
+    # The id and place in the key let one very common passage fill many partitions.
     found = materialize(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare_sorted, schema), "suffix-matches")
-    edges = found.where("edge_head is not null").select(*[F.col(f"edge_{c}").alias(c) for c in COLUMNS]).distinct()
-    across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(compare_sorted, schema)
-    matches = found.where("edge_head is null").select(*FOUND).unionAll(across.where("edge_head is null").select(*FOUND))
-
-    both = matches.select(F.inline(F.array(
-        F.struct("id", "from_word", "to_word", "other_id", F.lit(True).alias("repeats")),
-        F.struct(F.col("other_id").alias("id"), F.col("other_from").alias("from_word"),
+        suffixes.repartitionByRange(*COLUMNS).sortWithinPartitions(*COLUMNS).mapInArrow(compare_sorted, schema), "suffix-matches")
+
+    place = F.struct("id", "row", "from_word")
+    windows = found.where("head is not null").select("head", "window", "to_word", place.alias("place"))
+    shared = windows.groupBy("head", "window").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    shared = small_side(materialize(shared.where("first <> last").drop("last"), "shared-windows"), 64)
+    again = windows.join(shared, ["head", "window"]).where("place <> first").select(
+        "place.*", "to_word", F.col("first.id").alias("other_id"), F.col("first.row").alias("other_row"),
+        F.col("first.from_word").alias("other_from"))
+    matched = found.where("head is null").drop("head", "window").unionByName(again)
+
+    both = matched.select(F.inline(F.array(
+        F.struct("id", "row", "from_word", "to_word", "other_id", F.lit(True).alias("repeats")),
+        F.struct(F.col("other_id").alias("id"), F.col("other_row").alias("row"), F.col("other_from").alias("from_word"),
                  (F.col("other_from") + F.col("to_word") - F.col("from_word")).alias("to_word"),
                  F.col("id").alias("other_id"), F.lit(False).alias("repeats")))))
-    both = both.groupBy("id", "repeats", "from_word").agg(F.max("to_word").alias("to_word"), F.min("other_id").alias("other_id"))
-    in_text = Window.partitionBy("id", "repeats").orderBy("from_word")
+    both = both.groupBy("id", "row", "repeats", "from_word").agg(
+        F.max("to_word").alias("to_word"), F.min("other_id").alias("other_id"))
+    in_text = Window.partitionBy("id", "row", "repeats").orderBy("from_word")
     reached = F.max("to_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     apart = both.withColumn("_new", (F.coalesce(reached, F.lit(-1)) < F.col("from_word")).cast("int"))
-    joined = apart.withColumn("_passage", F.sum("_new").over(in_text)).groupBy("id", "repeats", "_passage")
+    joined = apart.withColumn("_passage", F.sum("_new").over(in_text)).groupBy("id", "row", "repeats", "_passage")
     return joined.agg(
-        F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"), F.min("other_id").alias("other_id"),
-    ).select(F.col("id").alias(id_col), "from_word", "to_word", "repeats", "other_id")
+        F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"), F.min("other_id").alias("other_id"))
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per passage of `LEAST_WORDS` words or more that occurs more than once.
+
+    `from_word` and `to_word` (exclusive) count white-space separated words of the text. `repeats` is
+    true where an earlier occurrence exists, by id, then place: dropping all such passages leaves each
+    text somewhere. It is false for passages that later ones repeat. `other_id` is a row with an equal
+    passage. Neighbouring and overlapping matches are joined. Null and short texts have no rows; rows
+    that share an id are searched as different documents.
+    """
+    keyed = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    return passages_by_row(keyed).select(F.col("id").alias(id_col), "from_word", "to_word", "repeats", "other_id")
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -114,6 +114,30 @@ def test_repeated_passages_equal_brute_force(spark, shared_texts, partitions):
     assert found == repeated_words(shared_texts)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_passages_of_filled_in_templates_equal_brute_force(spark, partitions):
+    """Made-up boilerplate: many texts share 42 to 49 words, fewer the words beside them; some start in a run of one word."""
+    rng = random.Random(6)
+    texts = {}
+    for common in (42, 44, 46, 48, 49):
+        template, fillings = prose(rng, common), [prose(rng, 4) for _ in range(12)]
+        for _ in range(60):
+            texts[len(texts)] = " ".join(prose(rng, 9) + rng.choice(fillings) + template + rng.choice(fillings) + prose(rng, 9))
+    ending = prose(rng, 30)
+    for n in range(20, 70, 7):
+        texts[len(texts)] = " ".join(prose(rng, 5) + ["la"] * n + ending + prose(rng, 5))
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        rows = repeated_passages(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    found = defaultdict(set)
+    for r in rows:
+        found[r["doc_id"]].update(range(r["from_word"], r["to_word"]))
+    assert found == repeated_words(texts)
+
+
 def test_dropping_repeats_keeps_each_passage_once(spark, shared_texts):
     docs = spark.createDataFrame([*shared_texts.items()], "doc_id long, text string")
     spans = defaultdict(list)
