@@ -222,21 +222,28 @@ def without_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` without passages that an earlier document or place has; rows left without a word go."""
+    """`docs` without passages that an earlier document or place has; rows left without a word go.
+
+    Rows that share an id, or have none, are different documents: of equal rows one stays whole.
+    """
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else without_words(t, sorted((s["from_word"], s["to_word"]) for s in found))
                           for t, found in zip(texts, spans, strict=True)], dtype=object)
 
-    spans = repeated_passages(docs, id_col, text_col).where("repeats").groupBy(F.col(id_col).alias("id")).agg(
+    # Written once, so that the search and the cut number the rows alike.
+    rows = materialize(
+        docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row")), "repeat-rows")
+    doc = rows["doc"]
+    keyed = rows.select(doc[id_col].alias("id"), "row", doc[text_col].alias("text"))
+    spans = passages_by_row(keyed).where("repeats").groupBy(F.col("row").alias("cut_row")).agg(
         F.collect_list(F.struct("from_word", "to_word")).alias("spans"))
     spans = small_side(materialize(spans, "repeat-spans"), 64)
     # Only texts with something to cut go to Python.
-    text = F.when(spans["spans"].isNotNull(), docs[text_col])
+    text = F.when(spans["spans"].isNotNull(), doc[text_col])
     shorter = cut(text, F.coalesce(spans["spans"], F.array().cast("array<struct<from_word:int,to_word:int>>")))
-    joined = docs.join(spans, docs[id_col] == spans["id"], "left").select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), shorter.alias("shorter"))
+    joined = rows.join(spans, rows["row"] == spans["cut_row"], "left").select("doc", shorter.alias("shorter"))
     kept = joined.where(F.col("shorter").isNull() | F.col("shorter").rlike(r"[^\x20\x09-\x0D]"))
     return kept.select(*[
-        F.coalesce("shorter", F.col("row")[c]).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+        F.coalesce("shorter", F.col("doc")[c]).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])

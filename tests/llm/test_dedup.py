@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.llm.repeated_passages import LEAST_WORDS, repeated_passages, without_words
+from logweave.llm.repeated_passages import LEAST_WORDS, drop_repeats, repeated_passages, without_words
 from logweave.llm.similar_documents import similar_documents
 
 WORDS = [f"w{k}" for k in range(5000)]
@@ -151,6 +151,16 @@ def test_dropping_repeats_keeps_each_passage_once(spark, shared_texts):
     assert all(w in kept for w, n in windows(shared_texts).items() if n > 1)
 
 
+def test_rows_that_share_an_id_are_cut_as_different_documents(spark):
+    """Made-up texts: a row that occurs twice, two texts under one id, and rows without an id."""
+    rng = random.Random(7)
+    twice, passage, clean, none = (" ".join(prose(rng, n)) for n in (60, 70, 200, 80))
+    rows = [(1, twice), (1, twice), (2, passage), (3, clean), (3, f"start {passage} end"), (None, none), (None, none)]
+    left = drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, twice), (2, passage), (3, clean), (3, "start end"), (None, none)]
+    assert sorted(map(tuple, left), key=str) == sorted(expected, key=str)
+
+
 def test_without_words_keeps_the_rest_as_it_was():
     assert without_words("a  b\nc d", [(1, 2)]) == "a  c d"
     assert without_words(" a b ", [(0, 2)]) == " "
