@@ -80,10 +80,11 @@ def top_scores(
     Components x count as floor(scale * x). Queries are the rows of `vectors` that `is_query` holds for;
     their own id is no result. Equal scores rank by the smaller id. Vectors that are null, empty or hold
     a null or non-finite component take no part; vectors of different lengths are not compared. A query
-    with fewer than `k` others gets them all.
+    with fewer than `k` others gets them all. Repeated rows count once; of different vectors under one
+    query id, the smallest is asked.
     """
-    valid = scaled_vectors(vectors, id_col, vector_col, scale)
-    asked = scaled_vectors(vectors.where(is_query), id_col, vector_col, scale)
+    valid = scaled_vectors(vectors, id_col, vector_col, scale).distinct()
+    asked = scaled_vectors(vectors.where(is_query), id_col, vector_col, scale).groupBy("id").agg(F.min("v").alias("v"))
     n_rows, n_asked = valid.count(), asked.count()
     row_blocks, query_blocks = max(1, math.ceil(n_rows / ROW_BLOCK)), max(1, math.ceil(n_asked / QUERY_BLOCK))
 

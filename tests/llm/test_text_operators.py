@@ -173,6 +173,15 @@ def test_top_scores_equal_brute_force(spark):
     assert {tuple(r) for r in top_scores(df, F.col("vec_id") % 20 == 0, k=5).collect()} == expected
 
 
+def test_repeated_rows_take_one_rank(spark):
+    rng = random.Random(8)
+    rows = [(i, [rng.gauss(0, 0.5) for _ in range(6)]) for i in range(60)]
+    once, twice = (top_scores(spark.createDataFrame(r, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=10)
+                   for r in (rows, rows + rows[:25]))
+    found = sorted(map(tuple, twice.collect()))
+    assert len(found) == 30 and found == sorted(map(tuple, once.collect()))
+
+
 def test_tokenizer_folder_can_be_given():
     folder = os.environ["TOKENIZER_DIR"]
     assert queries.tokenizer_file(queries.PIECE_MODEL, folder) == Path(folder, queries.PIECE_MODEL).read_bytes()
