@@ -1,9 +1,10 @@
 """SentencePiece segmentation by merges with seeded dropout, and its exact decoding.
 
 Each word has an agenda of neighbouring pieces whose union is in the vocabulary. The best-scored
-union is merged first, the leftmost among equals. A keyed hash of the seed, the word and the span
-decides which unions are skipped, so another seed gives another segmentation of the same text and
-the same seed gives the same one on every run. All of them decode to the original text.
+union is merged first, the leftmost among equals. A hash of the span and a key decides which unions are
+skipped. The key comes from the seed, the document, its copy and the word's place in it, so each
+occurrence of a word is cut on its own, and the same seed gives the same pieces on every run. All of
+them decode to the original text.
 """
 
 from __future__ import annotations
@@ -11,18 +12,24 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from logweave.llm.texts import map_texts, worker_state
+from logweave.llm.texts import map_texts, small_side, worker_state
+from logweave.session import materialize
 
 SPACE = "▁"
 WORDS = re.compile(r" *[^ \n]+| +|\n")
 LONGEST_IN_BLOCK = 32
 WORDS_IN_BLOCK = 1536  # so that a block's arrays stay in the processor's cache
+WORDS_AT_ONCE = 1 << 17
+SPANS = 1 << 18  # more than any span of a word in a block
 
 
 def words_of(text: str) -> list[str]:
@@ -71,29 +78,31 @@ class MergeSegmenter:
         self.merged = np.array([unions[k] for k in self.keys.tolist()], np.int64)
         self.union_scores = np.array([library.get_score(i) for i in self.merged.tolist()])
         self.skip_below = int(dropout * 2**32)
-        self.seed = seed
-        self.salt = zlib.crc32(str(seed).encode()) << 8
+        self.salt = zlib.crc32(str(seed).encode())
 
-    def unions(self, word, variant: int, left, right, start, middle, end) -> tuple[np.ndarray, np.ndarray]:
-        """(merged id, score) of neighbouring pieces; the score is -inf if there is no union or it is skipped."""
+    def skipped(self, keys: np.ndarray | int, spans: np.ndarray | int) -> np.ndarray:
+        """Whether an occurrence with such a key skips the union of a span."""
+        return mixed(self.salt, keys, spans) < self.skip_below
+
+    def unions(self, left, right) -> tuple[np.ndarray, np.ndarray]:
+        """(merged id, score) of neighbouring pieces; the score is -inf if there is no union."""
         key = left * self.size + right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         found = (self.keys[at] == key) & (left >= 0) & (right >= 0)
-        found &= mixed(self.salt + variant, word, start * 4096 + middle * 64 + end) >= self.skip_below
         return self.merged[at], np.where(found, self.union_scores[at], -np.inf)
 
-    def one(self, word: str, variant: int) -> list[int]:
+    def one(self, word: str, key: int) -> list[int]:
         """Pieces of one word by a heap of candidate merges; -1 stands for a character without a piece."""
-        code, n = zlib.crc32(word.encode()), len(word)
+        n = len(word)
         piece = [*self.letters[code_points(word)].tolist(), -1]
         after, before = [*range(1, n + 1), n], [*range(-1, n)]
         agenda: list[tuple[float, int, int, int, int]] = []
 
         def offer(i: int) -> None:
             if i >= 0 and (k := after[i]) < n:
-                m, s = self.unions(code, variant, np.int64(piece[i]), np.int64(piece[k]), i, k, after[k])
-                if s[0] > -np.inf:
-                    heapq.heappush(agenda, (-float(s[0]), i, k, after[k], int(m)))
+                m, s = self.unions(np.int64(piece[i]), np.int64(piece[k]))
+                if s > -np.inf and not self.skipped(key, span(i, k, after[k]))[0]:
+                    heapq.heappush(agenda, (-float(s), i, k, after[k], int(m)))
 
         for i in range(n - 1):
             offer(i)
@@ -114,22 +123,26 @@ class MergeSegmenter:
             ids += [self.byte_ids[b] for b in c.encode()] if p == -1 else [p] if p >= 0 else []
         return ids
 
-    def block(self, words: list[str], variant: int) -> list[bytes]:
-        """Pieces of many short words at once, a merge in each word per round; 32-bit ids as bytes."""
+    def block(self, words: list[str], skip: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[list[bytes], list[np.ndarray]]:
+        """Pieces of many short words at once, 32-bit ids as bytes, and the spans of each word's merges.
+
+        Each round does a merge in each word. `skip` tells from rows and spans which unions are skipped.
+        """
         sizes = np.array([len(w) for w in words])
         most, rows = int(sizes.max()), np.arange(len(words))
-        code = np.array([zlib.crc32(w.encode()) for w in words])
         piece = np.full((len(words), most + 2), -3, np.int64)  # two columns stand for the ends of a word
         inside = np.arange(most + 2) < sizes[:, None]
         piece[inside] = self.letters[code_points("".join(words))]
         after = np.where(np.arange(most + 2) + 1 < sizes[:, None], np.arange(most + 2) + 1, most)
         before = np.tile(np.r_[most + 1, np.arange(most), most + 1], (len(words), 1))
         merged, score = np.full(piece.shape, -1, np.int64), np.full(piece.shape, -np.inf)
+        done, rounds = np.zeros((len(words), most), np.int32), 0
 
         def offer(r: np.ndarray, i: np.ndarray) -> None:
             k = after[r, i]
             end = np.minimum(after[r, k], sizes[r])
-            merged[r, i], score[r, i] = self.unions(code[r], variant, piece[r, i], piece[r, k], i, k, end)
+            merged[r, i], found = self.unions(piece[r, i], piece[r, k])
+            score[r, i] = np.where(skip(r, span(i, k, end)), -np.inf, found)
 
         r, i = np.nonzero(inside)
         offer(r, i)
@@ -139,6 +152,8 @@ class MergeSegmenter:
             rows, i = rows[live], i[live]
             k = after[rows, i]
             end = after[rows, k]
+            done[rows, rounds] = span(i, k, np.minimum(end, sizes[rows]))
+            rounds += 1
             piece[rows, i], piece[rows, k], score[rows, k] = merged[rows, i], -2, -np.inf
             after[rows, i], before[rows, end] = end, i
             offer(rows, before[rows, i])
@@ -149,51 +164,131 @@ class MergeSegmenter:
         found = [flat[a:b] for a, b in zip(ends, ends[1:], strict=False)]
         for row in np.nonzero((piece == -1).any(1))[0].tolist():
             found[row] = packed(self.with_bytes(words[row], piece[row, : sizes[row]].tolist()))
-        return found
-
-    def segment(self, words: list[str], variant: int) -> list[bytes]:
-        """Packed piece ids of each of the distinct, non-empty `words`."""
-        found: dict[str, bytes] = {w: packed(self.one(w, variant)) for w in words if len(w) > LONGEST_IN_BLOCK}
-        short = sorted((w for w in words if len(w) <= LONGEST_IN_BLOCK), key=len)
-        for start in range(0, len(short), WORDS_IN_BLOCK):
-            part = short[start : start + WORDS_IN_BLOCK]
-            found.update(zip(part, self.block(part, variant), strict=True))
-        return [found[w] for w in words]
+        return found, [d[:n] for d, n in zip(done, (done > 0).sum(1).tolist(), strict=True)]
+
+    def blocks(self, words: list[str], skip: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[list[bytes], list[np.ndarray]]:
+        """`block` for any number of short, non-empty words, those of like length together."""
+        order = np.argsort([len(w) for w in words], kind="stable")
+        pieces, spans = [b""] * len(words), [np.zeros(0, np.int32)] * len(words)
+        for start in range(0, len(words), WORDS_IN_BLOCK):
+            part = order[start : start + WORDS_IN_BLOCK]
+            made = self.block([words[i] for i in part], lambda r, s, part=part: skip(part[r], s))
+            for i, p, s in zip(part.tolist(), *made, strict=True):
+                pieces[i], spans[i] = p, s
+        return pieces, spans
+
+    def segment(self, words: list[str], keys: np.ndarray | int) -> list[bytes]:
+        """Packed piece ids of each of the non-empty `words`, which have a key each or one for all."""
+        keys = np.broadcast_to(np.asarray(keys), len(words))
+        short = np.array([i for i, w in enumerate(words) if len(w) <= LONGEST_IN_BLOCK], np.int64)
+        made, _ = self.blocks([words[i] for i in short], lambda r, s: self.skipped(keys[short[r]], s))
+        found = dict(zip(short.tolist(), made, strict=True))
+        return [found[i] if i in found else packed(self.one(w, int(keys[i]))) for i, w in enumerate(words)]
 
     def decode(self, ids: list[int]) -> str:
         """The text that `ids` were made from."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
 
 
+def span(start, middle, end):
+    """One number for the union of two neighbouring pieces."""
+    return start * 4096 + middle * 64 + end
+
+
 def packed(ids: list[int]) -> bytes:
     return np.array(ids, "<i4").tobytes()
 
 
 class DocumentEncoder:
-    """Encodes whole texts; keeps the segmentations of words, up to `cache_entries`."""
+    """Encodes whole texts, each occurrence of a word by its own key.
 
-    def __init__(self, segmenter: MergeSegmenter, variants: int, cache_entries: int = 800_000):
+    What is kept, up to `cache_entries`, depends on no key: the pieces and merges of a word if none is
+    skipped, and if a certain one is. An occurrence that skips none of these merges has these pieces;
+    one that skips more is segmented by itself.
+    """
+
+    def __init__(self, segmenter: MergeSegmenter, cache_entries: int = 800_000):
         self.segmenter = segmenter
-        self.caches: list[dict[str, bytes]] = [{"": b""} for _ in range(variants)]
         self.cache_entries = cache_entries
+        self.clear()
+
+    def clear(self) -> None:
+        self.known: dict[str, int] = {"": 0}  # entries of words without a skip; -1 for long words
+        self.skipping: dict[int, int] = {}  # by entry and skipped span
+        self.words, self.pieces = [""], [b""]
+        self.spans, self.ends = np.zeros(0, np.int32), np.zeros(2, np.int64)
+
+    def add(self, words: list[str], skip: np.ndarray) -> range:
+        """New entries for words that skip one span each, or none if it is 0."""
+        pieces, spans = self.segmenter.blocks(words, lambda r, s: skip[r] == s)
+        first = len(self.words)
+        self.words += words
+        self.pieces += pieces
+        self.spans = np.concatenate([self.spans, *spans])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(s) for s in spans])])
+        return range(first, len(self.words))
+
+    def first_skips(self, entries: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(which occurrences skip a merge of their entry, the span of the first one)."""
+        sizes = self.ends[entries + 1] - self.ends[entries]
+        owner = np.repeat(np.arange(len(entries)), sizes)
+        spans = self.spans[np.arange(len(owner)) + (self.ends[entries] - np.cumsum(sizes) + sizes)[owner]]
+        at = np.nonzero(self.segmenter.skipped(keys[owner], spans))[0]
+        at = at[np.r_[True, owner[at[1:]] != owner[at[:-1]]]] if len(at) else at
+        return owner[at], spans[at]
+
+    def pieces_of(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """Packed piece ids of each occurrence of a word."""
+        if len(self.words) > self.cache_entries:
+            self.clear()
+        new = [*set(words).difference(self.known)]
+        self.known.update((w, -1) for w in new if len(w) > LONGEST_IN_BLOCK)
+        if short := [w for w in new if len(w) <= LONGEST_IN_BLOCK]:
+            self.known.update(zip(short, self.add(short, np.zeros(len(short), np.int64)), strict=True))
+        entries = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        alone = np.nonzero(entries < 0)[0]
+        entries[alone] = 0
+        rows, spans = self.first_skips(entries, keys)
+        codes = (entries[rows] * SPANS + spans).tolist()
+        if missing := [*set(codes).difference(self.skipping)]:
+            added = self.add([self.words[c // SPANS] for c in missing], np.array(missing) % SPANS)
+            self.skipping.update(zip(missing, added, strict=True))
+        entries[rows] = np.fromiter(map(self.skipping.__getitem__, codes), np.int64, len(codes))
+        more, _ = self.first_skips(entries[rows], keys[rows])
+        found = [*map(self.pieces.__getitem__, entries.tolist())]
+        alone = np.concatenate([alone, rows[more]])
+        for i, p in zip(alone.tolist(), self.segmenter.segment([words[i] for i in alone], keys[alone]), strict=True):
+            found[i] = p
+        return found
+
+    def encode(self, texts: list[str | None], keys: list[int]) -> list[bytes]:
+        """Packed piece ids of each text; `keys` tell documents and their copies apart."""
+        split = [words_of(t) if t else [] for t in texts]
+        sizes = np.array([len(w) for w in split], np.int64)
+        ends = np.cumsum(sizes)
+        places = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
+        by_word = mixed(np.repeat(np.array(keys, np.int64), sizes), places)
+        words, found = [*chain.from_iterable(split)], []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            found += self.pieces_of(words[start : start + WORDS_AT_ONCE], by_word[start : start + WORDS_AT_ONCE])
+        return [b"".join(found[e - n : e]) for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
 
-    def variant(self, key: object) -> int:
-        """Which of the segmentations of each word the document `key` takes."""
-        return zlib.crc32(f"{self.segmenter.seed}:{key}".encode()) % len(self.caches)
-
-    def encode(self, texts: list[str | None], keys: list[object]) -> list[bytes]:
-        """Packed piece ids of each text."""
-        if sum(map(len, self.caches)) > self.cache_entries:
-            self.caches = [{"": b""} for _ in self.caches]
-        variants = [*map(self.variant, keys)]
-        words = [words_of(t) if t else [] for t in texts]
-        missing: list[set[str]] = [set() for _ in self.caches]
-        for v, w in zip(variants, words, strict=True):
-            missing[v].update(set(w).difference(self.caches[v]))
-        for v, new in enumerate(missing):
-            if new:
-                self.caches[v].update(zip(new, self.segmenter.segment([*new], v), strict=True))
-        return [b"".join(map(self.caches[v].__getitem__, w)) for v, w in zip(variants, words, strict=True)]
+
+def numbered_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text, key): the key is a hash of id, text and the number of the copy among equal rows.
+
+    Only rows whose id occurs more than once are moved to be numbered.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    often = rows.groupBy("id").count().where("count > 1").select(F.col("id").alias("often"), F.lit(True).alias("copied"))
+    often = materialize(often, "copied-ids")
+    rows = rows.withColumn("hash", F.xxhash64("id", "text"))
+    if often.isEmpty():
+        return rows.select("id", "text", F.col("hash").alias("key"))
+    marked = rows.join(small_side(often, 24), F.col("id").eqNullSafe(F.col("often")), "left")
+    number = F.row_number().over(Window.partitionBy("id", "hash").orderBy("hash"))
+    single = marked.where("copied is null").select("id", "text", F.col("hash").alias("key"))
+    return single.unionAll(marked.where("copied").select("id", "text", F.xxhash64("hash", number).alias("key")))
 
 
 def encode_documents(
@@ -203,19 +298,18 @@ def encode_documents(
     text_col: str = "text",
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 2,
 ) -> DataFrame:
     """One row per row of `docs`: `piece_ids`, their number, and `lossless`: they decode to the text.
 
     `model` is the content of a SentencePiece merge model with byte fallback. A `dropout` of 0 gives
-    the library's own segmentation of text that its normalizer leaves as it is. Each document takes
-    one of `variants` segmentations of every word, chosen by seed and id; raise the seed for each
-    pass over the data. Null and empty texts have no pieces.
+    the library's own segmentation of text that its normalizer leaves as it is. Every occurrence of a
+    word is cut on its own, also in copies of a row; raise the seed for each pass over the data. Null
+    and empty texts have no pieces.
     """
-    key = "encoder", zlib.crc32(model), dropout, seed, variants
+    key = "encoder", zlib.crc32(model), dropout, seed
 
-    def measure(texts: list[str | None], keys: list[object]) -> list[pa.Array]:
-        encoder = worker_state(key, lambda: DocumentEncoder(MergeSegmenter(model, dropout, seed), variants))
+    def measure(texts: list[str | None], keys: list[int]) -> list[pa.Array]:
+        encoder = worker_state(key, lambda: DocumentEncoder(MergeSegmenter(model, dropout, seed)))
         made = encoder.encode(texts, keys)
         ids = np.frombuffer(b"".join(made), "<i4")
         ends = np.r_[0, np.cumsum([len(m) // 4 for m in made])].astype(np.int32)
@@ -223,8 +317,10 @@ def encode_documents(
                 for a, b, t in zip(ends, ends[1:], texts, strict=False)]
         return [pa.ListArray.from_arrays(ends, ids), pa.array(np.diff(ends).astype(np.int64)), pa.array(same)]
 
-    return map_texts(
-        docs, [id_col], text_col, "piece_ids array<int>, n_pieces long, lossless boolean", measure, pass_keys=True)
+    encoded = map_texts(
+        numbered_copies(docs, id_col, text_col), ["key", "id"], "text",
+        "piece_ids array<int>, n_pieces long, lossless boolean", measure, pass_keys=True)
+    return encoded.select(F.col("id").alias(id_col), "piece_ids", "n_pieces", "lossless")
 
 
 def decode_documents(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "piece_ids") -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from math import floor
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from logweave.llm import queries
 from logweave.llm.compression_bands import compression_bands
 from logweave.llm.language import identify_languages
-from logweave.llm.merge_dropout import MergeSegmenter, decode_documents, encode_documents, packed
+from logweave.llm.merge_dropout import DocumentEncoder, MergeSegmenter, decode_documents, encode_documents, packed
 from logweave.llm.mixing import mix_sources, mixed_documents
 from logweave.llm.sharding import shard_by_bytes
 from logweave.llm.token_counts import token_counts
@@ -79,6 +80,21 @@ def test_pieces_decode_to_the_text_and_vary_by_seed(odd_docs):
     assert made[1] != made[2]
 
 
+def test_each_occurrence_of_a_word_is_cut_on_its_own(spark):
+    """Made-up rows: copies of one row, and a text that repeats one word."""
+    model = queries.tokenizer_file(queries.PIECE_MODEL)
+    rows = [(1, "internationalization " * 40)] * 2 + [(2, "some other words " * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    made = [sorted(map(tuple, encode_documents(docs.repartition(n), model, dropout=0.2, seed=1).collect())) for n in (1, 5)]
+    assert made[0] == made[1] and all(r[3] for r in made[0])
+    assert made[0][0][1] != made[0][1][1]
+    encoder, keys = DocumentEncoder(MergeSegmenter(model, 0.2, 1)), np.arange(300)
+    words = [" internationalization", " word", " tokens"] * 100
+    found = encoder.pieces_of(words, keys)
+    assert found == [packed(encoder.segmenter.one(w, k)) for w, k in zip(words, keys.tolist(), strict=True)]
+    assert len(set(found[::3])) > 20
+
+
 def test_pieces_without_dropout_equal_the_library():
     model = queries.tokenizer_file(queries.PIECE_MODEL)
     library, own = sentencepiece.SentencePieceProcessor(model_proto=model), MergeSegmenter(model, 0.0, 0)
