@@ -37,7 +37,7 @@ def splitters(keys: np.ndarray, weights: np.ndarray, ranges: int) -> np.ndarray:
 
 def divided(cuts: np.ndarray, overfull: dict[int, int]) -> np.ndarray:
     """`cuts` and further ones, evenly spaced between texts, that divide each overfull range into so many parts."""
-    edges = np.r_[0, cuts, 1 << 63 - 1]
+    edges = np.r_[0, cuts, (1 << 63) - 1]
     new = [int(edges[r]) + (int(edges[r + 1]) - int(edges[r])) * k // parts for r, parts in overfull.items() for k in range(1, parts)]
     return np.unique(np.r_[cuts, np.array(new, np.int64) >> LOW_BITS << LOW_BITS])
 

@@ -19,7 +19,7 @@ from logweave.llm.compression_bands import compression_bands
 from logweave.llm.language import identify_languages
 from logweave.llm.merge_dropout import DocumentEncoder, MergeSegmenter, decode_documents, encode_documents, packed
 from logweave.llm.mixing import mix_sources, mixed_documents
-from logweave.llm.sharding import shard_by_bytes
+from logweave.llm.sharding import divided, shard_by_bytes
 from logweave.llm.token_counts import token_counts
 from logweave.llm.top_scores import top_scores
 from logweave.llm.toxicity import score_toxicity
@@ -176,6 +176,11 @@ def test_shards_are_even_and_keep_copies_together(spark, copies):
     assert sum(len(s) > 1 for s in shards.values()) <= (copies > 1)
 
 
+def test_an_overfull_last_range_is_divided():
+    cuts = np.array([1 << 61, 3 << 61], np.int64)
+    assert divided(cuts, {2: 2}).tolist() == [1 << 61, 3 << 61, (7 << 60) - (1 << 31)]
+
+
 def test_top_scores_equal_brute_force(spark):
     rng = random.Random(4)
     vectors = [[rng.gauss(0, 0.2) for _ in range(12)] for _ in range(300)]
