@@ -17,12 +17,14 @@ from logweave.llm.language import identify_languages
 from logweave.llm.merge_dropout import encode_documents
 from logweave.llm.mixing import mix_sources
 from logweave.llm.repeated_passages import repeated_passages
+from logweave.llm.secret_ownership import find_secrets, of_kinds, spans
 from logweave.llm.sharding import shard_by_bytes
 from logweave.llm.similar_documents import similar_documents
 from logweave.llm.texts import crc_fold
 from logweave.llm.token_counts import token_counts
 from logweave.llm.top_scores import top_scores
 from logweave.llm.toxicity import score_toxicity
+from logweave.llm.whitening import whiten
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -92,3 +94,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All passages of 50 words or more that occur more than once in the documents."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: how many of each kind, where, and how many are live rather than copied examples.
+
+    A document is a repository, its source the owner.
+    """
+    named = ("assign", "access", "hex")
+    found = find_secrets(table(spark, folder, "documents")).withColumn("base", spans(F.col("secrets"), *named))
+    return found.select(
+        "doc_id", *[F.size(of_kinds(F.col("secrets"), k)).cast("long").alias(f"n_{k}") for k in named],
+        F.sha2("base", 256).alias("base_sha256"), spans(F.col("secrets"), *named, "opaque").alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
+        F.size(F.filter("secrets", lambda s: ~s["live"])).cast("long").alias("n_copied"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading principal components, each with unit variance."""
+    return whiten(table(spark, folder, "embeddings"))
