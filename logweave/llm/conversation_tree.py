@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logweave.llm.texts import keep_share, small_side
 from logweave.session import materialize
 
-DRAWS_PER_SHARD = 16
+DRAWS_PER_SHARD = 8
 IDS_IN_CHUNK = 1 << 16
 ROOT = b""
 
@@ -166,7 +166,7 @@ def joined_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array([key], pa.binary()), pa.array([digest(t for _, t in group)])], ["key", "digest"])
 
 
-def conversation_tree(convs: DataFrame, id_col: str = "conv_id", turns_col: str = "turns", turns_in_shard: int = 200_000) -> DataFrame:
+def conversation_tree(convs: DataFrame, id_col: str = "conv_id", turns_col: str = "turns", turns_in_shard: int = 100_000) -> DataFrame:
     """One row per node: a distinct sequence of the first `depth` turns of some conversation, from the empty one at 0.
 
     `convs` has a row per conversation; its turns are an array of structs with `role` and `text`, of which

@@ -132,7 +132,9 @@ def mix_sources(
         (F.first("rest") - F.coalesce(F.sum(F.when(F.col("extra"), F.col("size"))), F.lit(0))).alias("gap"))
     gap = small_side(materialize(gap, "mix-gaps"), 100)
     left = chosen.where("not extra and rank is not null").alias("d").join(gap.alias("g"), same_source("g")).where("abs(size - gap) < gap")
-    closing = left.groupBy("d.source").agg(F.min_by("id", F.struct(F.abs(F.col("size") - F.col("gap")), "rank", "id")).alias("closing"))
+    # Rows that share an id are taken together, so they must fit together.
+    left = left.groupBy("d.source", "id", "rank", "gap").agg(F.sum("size").alias("size")).where("abs(size - gap) < gap")
+    closing = left.groupBy("source").agg(F.min_by("id", F.struct(F.abs(F.col("size") - F.col("gap")), "rank", "id")).alias("closing"))
     closing = small_side(materialize(closing, "mix-closing"), 100)
     result = chosen.alias("d").join(closing.alias("c"), same_source("c"), "left")
     copies = F.col("certain") + (F.col("extra") | F.coalesce(

@@ -47,7 +47,8 @@ def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources, weighted 3, 1, 2 in turn, takes from each document."""
-    return mix_sources(table(spark, folder, "documents"), weights=(3, 1, 2), growth=1.5, most_copies=2)
+    mixed = mix_sources(table(spark, folder, "documents"), weights=(3, 1, 2), growth=1.5, most_copies=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = crc_fold(F.col("doc_id"), 3) == 1
     scored = score_toxicity(docs, docs.where(~held_out), table(spark, folder, "labels"))
-    return scored.withColumn("held_out", held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,14 +72,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes, with their place in each."""
     sharded = shard_by_bytes(table(spark, folder, "documents"), SHARDS)
-    return sharded.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, by models that never learn from the quarter that is held out."""
     docs = table(spark, folder, "documents")
     held_out = crc_fold(F.col("doc_id"), 4) == 2
-    return identify_languages(docs, docs.where(~held_out), tokenizer_file(PIECE_MODEL)).withColumn("held_out", held_out)
+    found = identify_languages(docs, docs.where(~held_out), tokenizer_file(PIECE_MODEL))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ def shard_by_bytes(
     placed = rows.withColumn("range", range_of(F.col("key"), cuts)).join(F.broadcast(starts), "range")
     in_order = Window.partitionBy("range").orderBy("key", "id")
     of_text = Window.partitionBy("range", "text_crc32")
-    before = F.col("bytes_before") + F.sum("size").over(in_order) - F.col("size")
+    before = F.col("bytes_before") + F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = placed.withColumns({"_before": before, "_row": F.col("rows_before") + F.row_number().over(in_order) - 1})
     middle = F.min("_before").over(of_text) + F.sum("size").over(of_text) / 2
     placed = materialize(placed.withColumn(

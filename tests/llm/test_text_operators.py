@@ -206,3 +206,23 @@ def test_repeated_rows_take_one_rank(spark):
 def test_tokenizer_folder_can_be_given():
     folder = os.environ["TOKENIZER_DIR"]
     assert queries.tokenizer_file(queries.PIECE_MODEL, folder) == Path(folder, queries.PIECE_MODEL).read_bytes()
+
+
+def test_rows_repeated_often_keep_gapless_slots_and_even_shards(spark):
+    rows = [(i, f"text {i} " + "x" * 40) for i in range(3000)] + [(5000 + i, f"copied {i} " + "y" * 40) for i in range(25) for _ in range(60)]
+    placed = shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    slots, loads = defaultdict(list), Counter()
+    for r in placed:
+        slots[r["shard"]].append(r["slot"])
+        loads[r["shard"]] += r["size"]
+    assert len(placed) == len(rows)
+    assert all(sorted(s) == [*range(len(s))] for s in slots.values())
+    assert max(loads.values()) < 1.2 * min(loads.values())
+
+
+def test_repeated_rows_do_not_overshoot_the_target(spark):
+    rows = [(i, "w " * (20 + i % 7), "a") for i in range(40) for _ in range(200)] + [(100 + i, "w " * 30, "b") for i in range(400)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "ab":
+        own = [r for r in mixed if r["source"] == source]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 30
