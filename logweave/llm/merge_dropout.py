@@ -12,8 +12,9 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from logweave.session import materialize
 SPACE = "▁"
 WORDS = re.compile(r" *[^ \n]+| +|\n")
 LONGEST_IN_BLOCK = 32
-WORDS_IN_BLOCK = 1536  # so that a block's arrays stay in the processor's cache
+WORDS_IN_BLOCK = 3072  # so that a block's arrays stay in the processor's cache
 WORDS_AT_ONCE = 1 << 17
+SLOTS = 1 << 19
+MARKS = 1 << 23
 SPANS = 1 << 18  # more than any span of a word in a block
 
 
@@ -74,9 +77,18 @@ class MergeSegmenter:
             self.ids[p[:k]] * n + self.ids[p[k:]]: i
             for p, i in self.ids.items() for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids
         }
-        self.keys = np.array(sorted(unions), np.int64)
-        self.merged = np.array([unions[k] for k in self.keys.tolist()], np.int64)
-        self.union_scores = np.array([library.get_score(i) for i in self.merged.tolist()])
+        # The last place stands for no union.
+        self.keys = np.array([*sorted(unions), -1], np.int64)
+        self.merged = np.array([unions.get(k, -1) for k in self.keys.tolist()], np.int64)
+        self.union_scores = np.array([library.get_score(i) for i in self.merged[:-1].tolist()] + [-np.inf])
+        # Places in these arrays by hash of the key; a taken slot sends a key on to the next free one.
+        self.slots = np.full(SLOTS + len(self.keys), len(unions), np.int32)
+        waiting, slot = np.arange(len(unions)), slot_of(self.keys[:-1])
+        while waiting.size:
+            free = self.slots[slot] == len(unions)
+            self.slots[slot[free]] = waiting[free]
+            lost = self.slots[slot] != waiting
+            waiting, slot = waiting[lost], slot[lost] + 1
         self.skip_below = int(dropout * 2**32)
         self.salt = zlib.crc32(str(seed).encode())
 
@@ -86,10 +98,13 @@ class MergeSegmenter:
 
     def unions(self, left, right) -> tuple[np.ndarray, np.ndarray]:
         """(merged id, score) of neighbouring pieces; the score is -inf if there is no union."""
-        key = left * self.size + right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        found = (self.keys[at] == key) & (left >= 0) & (right >= 0)
-        return self.merged[at], np.where(found, self.union_scores[at], -np.inf)
+        key = np.where((left >= 0) & (right >= 0), left * self.size + right, -1)
+        slot = slot_of(key)
+        at = self.slots[slot]
+        while (other := (self.keys[at] != key) & (at < len(self.keys) - 1)).any():
+            slot = slot + other
+            at = self.slots[slot]
+        return self.merged[at], self.union_scores[at]
 
     def one(self, word: str, key: int) -> list[int]:
         """Pieces of one word by a heap of candidate merges; -1 stands for a character without a piece."""
@@ -190,6 +205,11 @@ class MergeSegmenter:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
 
 
+def slot_of(keys: np.ndarray) -> np.ndarray:
+    """The slot, below SLOTS, where the search for a union of two pieces starts."""
+    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(45)).astype(np.int64)
+
+
 def span(start, middle, end):
     """One number for the union of two neighbouring pieces."""
     return start * 4096 + middle * 64 + end
@@ -204,16 +224,18 @@ class DocumentEncoder:
 
     What is kept, up to `cache_entries`, depends on no key: the pieces and merges of a word if none is
     skipped, and if a certain one is. An occurrence that skips none of these merges has these pieces;
-    one that skips more is segmented by itself.
+    one that skips more is segmented by itself, and so is a word that is met for the first time, since
+    most words of a large corpus never return.
     """
 
     def __init__(self, segmenter: MergeSegmenter, cache_entries: int = 800_000):
         self.segmenter = segmenter
         self.cache_entries = cache_entries
+        self.met = np.zeros(MARKS, bool)  # by hash: words that have been met
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {"": 0}  # entries of words without a skip; -1 for long words
+        self.known: dict[str, int] = {"": 0}  # entries of words without a skip
         self.skipping: dict[int, int] = {}  # by entry and skipped span
         self.words, self.pieces = [""], [b""]
         self.spans, self.ends = np.zeros(0, np.int32), np.zeros(2, np.int64)
@@ -241,11 +263,13 @@ class DocumentEncoder:
         """Packed piece ids of each occurrence of a word."""
         if len(self.words) > self.cache_entries:
             self.clear()
-        new = [*set(words).difference(self.known)]
-        self.known.update((w, -1) for w in new if len(w) > LONGEST_IN_BLOCK)
-        if short := [w for w in new if len(w) <= LONGEST_IN_BLOCK]:
-            self.known.update(zip(short, self.add(short, np.zeros(len(short), np.int64)), strict=True))
-        entries = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        often = Counter(words)
+        new = [w for w in often.keys() - self.known.keys() if len(w) <= LONGEST_IN_BLOCK]
+        marks = np.fromiter(map(hash, new), np.int64, len(new)) % MARKS
+        if again := [w for w, met in zip(new, self.met[marks].tolist(), strict=True) if met or often[w] > 1]:
+            self.known.update(zip(again, self.add(again, np.zeros(len(again), np.int64)), strict=True))
+        self.met[marks] = True
+        entries = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         alone = np.nonzero(entries < 0)[0]
         entries[alone] = 0
         rows, spans = self.first_skips(entries, keys)
