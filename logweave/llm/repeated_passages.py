@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.texts import map_texts, small_side, worker_state
+from logweave.llm.texts import map_texts, return_memory, small_side, worker_state
 from logweave.session import materialize
 
 LEAST_WORDS = 50
@@ -111,6 +111,7 @@ def compare_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         first = table.slice(firsts[-1], 1)
     if first and not listed:
         yield single_windows(first, window_hashes(first), np.zeros(1, np.int64))
+    return_memory()
 
 
 def window_hashes(table: pa.Table) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
@@ -17,16 +20,28 @@ _STATE: dict[object, object] = {}
 
 
 def worker_state[T](key: object, make: Callable[[], T]) -> T:
-    """What `make` returned for `key`, kept in this worker process so that its tasks share it.
-
-    Workers live on from job to job: the state of another key is let go, or their memory would add up.
-    """
+    """What `make` returned for `key`, kept in this worker process so that its tasks share it."""
     if key not in _STATE:
-        _STATE.clear()
         _STATE[key] = make()
     return _STATE[key]
 
 
+def let_go(job: str) -> None:
+    """Give back what the worker kept for any other job: workers live on, and their memory would add up."""
+    if _STATE.get("job") != job:
+        _STATE.clear()
+        _STATE["job"] = job
+        gc.collect()
+        return_memory()
+
+
+def return_memory() -> None:
+    """Hand freed memory back to the system at the end of a task: an idle worker would keep it from others."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not every C library has it
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame,
     keep: Sequence[str],
@@ -42,15 +57,17 @@ def map_texts(
     read, so their names cannot clash.
     """
     schema = StructType([*[docs.schema[c] for c in keep], *StructType.fromDDL(new_columns)])
-    names = schema.names
+    names, job = schema.names, uuid.uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        let_go(job)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 texts = part.column(part.num_columns - 1).to_pylist()
                 made = measure(texts, part.column(0).to_pylist()) if pass_keys else measure(texts)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names)
+        return_memory()
 
     return docs.select(*keep, F.col(text_col).cast("string").alias("_text")).mapInArrow(run, schema)
 
@@ -77,9 +94,10 @@ def fit(sample: DataFrame, train: Callable[[pa.Table], bytes]) -> bytes:
     Only the model reaches the driver. The rows come sorted, so the same sample gives the same model. An
     empty sample is passed on as an empty table.
     """
-    names = sample.columns
+    names, job = sample.columns, uuid.uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        let_go(job)
         rows = [b for b in batches if b.num_rows]
         table = pa.Table.from_batches(rows) if rows else pa.table({n: pa.array([], pa.string()) for n in names})
         yield pa.RecordBatch.from_arrays([pa.array([train(table.sort_by([(n, "ascending") for n in names]))], pa.binary())], ["model"])
