@@ -20,10 +20,13 @@ from logweave.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity classifier, learned from all labels, doesn't reject."""
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text")
-    scored = score_toxicity(rows, docs, table(spark, folder, "labels"), keep=["row"])
-    return scored.where("predicted = 0").select("row.*")
+    """Documents that the toxicity classifier, learned from all labels, doesn't reject.
+
+    Equal texts have equal scores, so a digest of the text tells what to drop; whole rows stay out of Python.
+    """
+    scored = score_toxicity(docs.select(F.md5("text").alias("digest"), "text"), docs, table(spark, folder, "labels"), id_col="doc_id", keep=["digest"])
+    rejected = materialize(scored.where("predicted = 1").select("digest").distinct(), "toxic-texts")
+    return docs.join(small_side(rejected, 48), F.md5(docs["text"]) == rejected["digest"], "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
