@@ -322,18 +322,20 @@ def encode_documents(
     text_col: str = "text",
     dropout: float = 0.1,
     seed: int = 0,
+    cache_entries: int = 800_000,
 ) -> DataFrame:
     """One row per row of `docs`: `piece_ids`, their number, and `lossless`: they decode to the text.
 
     `model` is the content of a SentencePiece merge model with byte fallback. A `dropout` of 0 gives
     the library's own segmentation of text that its normalizer leaves as it is. Every occurrence of a
     word is cut on its own, also in copies of a row; raise the seed for each pass over the data. Null
-    and empty texts have no pieces.
+    and empty texts have no pieces. `cache_entries` words are kept per worker, about 300 bytes each: fewer
+    take less memory and more time.
     """
     key = "encoder", zlib.crc32(model), dropout, seed
 
     def measure(texts: list[str | None], keys: list[int]) -> list[pa.Array]:
-        encoder = worker_state(key, lambda: DocumentEncoder(MergeSegmenter(model, dropout, seed)))
+        encoder = worker_state(key, lambda: DocumentEncoder(MergeSegmenter(model, dropout, seed), cache_entries))
         made = encoder.encode(texts, keys)
         ids = np.frombuffer(b"".join(made), "<i4")
         ends = np.r_[0, np.cumsum([len(m) // 4 for m in made])].astype(np.int32)
