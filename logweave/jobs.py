@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.catalog import EVENT_TYPES, EXPORT_TYPES, LOG_ORDER, LOGS
-from logweave.operators import analytics, approx, learning, profile, traverse, validate
+from logweave.operators import analytics, approx, chains, learning, profile, traverse, validate
 from logweave.operators import graph_algorithms as algorithms
 from logweave.operators.keys import lookup_ids, union_all
 from logweave.operators.numbering import Numbered
 from logweave.operators.triples import graph_triples, triples
 from logweave.plans import export, incremental
 from logweave.plans.graph import EventGraph, user_table
+from logweave.plans.import_graph import import_nodes
 from logweave.session import scratch_path
 from logweave.sources import raw
 from logweave.sources.logs import read_logs, read_table, split_by_time
@@ -190,9 +191,10 @@ def _rdf(spark: SparkSession, tables_dir: str):
     return parse_rdf_lines(read_table(spark, tables_dir, "rdf_lines").select("line_no", "line"))
 
 
-def rdf_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exported RDF lines as triples with escapes undone; malformed lines are left out."""
-    good, _ = _rdf(spark, tables_dir)
+def rdf_read(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Exported RDF lines as triples with escapes undone; malformed lines are written to `rejects_dir`."""
+    good, bad = _rdf(spark, tables_dir)
+    bad.write.mode("overwrite").parquet(rejects_dir or scratch_path(spark, "rdf-rejects"))
     return good.select("line_no", "subject", "predicate", "object_node", "value", "datatype")
 
 
@@ -202,6 +204,12 @@ def rdf_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad
 
 
+def import_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exported RDF as nodes of all nine types, written as one table by type, with the malformed lines beside it."""
+    lines = read_table(spark, tables_dir, "rdf_lines").select("line_no", "line")
+    return import_nodes(lines, out_dir or scratch_path(spark, "imported"))
+
+
 def triples_to_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authentication event nodes rebuilt from read-back triples, one column per property."""
     good, _ = _rdf(spark, tables_dir)
@@ -294,6 +302,18 @@ def stage_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return raw.stage_logs(_lines(spark, tables_dir), out_dir or scratch_path(spark, "staged"))
 
 
+def raw_logs_to_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five raw text logs to the written graph in one call; returns nodes and lines per type.
+
+    `out_dir` gets the typed copy (`staged`), which later calls read instead of the text, and the RDF text
+    with its rejects (`graph`).
+    """
+    out = (out_dir or scratch_path(spark, "delivery")).rstrip("/")
+    if not raw.is_staged(spark, f"{out}/staged"):
+        raw.stage_logs(_lines(spark, tables_dir), f"{out}/staged")
+    return export.graph_export(EventGraph(raw.staged_logs(spark, f"{out}/staged")), f"{out}/graph")
+
+
 # Analytics ------------------------------------------------------------------
 
 def _log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -310,6 +330,11 @@ def failed_logon_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.failed_logon_rate(_log(spark, tables_dir, "auth"))
 
 
+def lateral_movement_chains(spark: SparkSession, tables_dir: str, window: int = 3600, min_hops: int = 3) -> DataFrame:
+    """Logons that end a chain of hops from computer to computer (an intruder's trace), with its length and start."""
+    return chains.lateral_movement_chains(_log(spark, tables_dir, "auth"), window, min_hops)
+
+
 def new_login_edges(spark: SparkSession, tables_dir: str, baseline: int = 604800) -> DataFrame:
     """User-to-computer edges first seen after a baseline week (lateral movement signal)."""
     return analytics.new_login_edges(_log(spark, tables_dir, "auth"), baseline)

@@ -30,7 +30,7 @@ def schema_violations(good: DataFrame, bad: DataFrame) -> DataFrame:
     is_edge = p.isin(*EDGE_PREDICATES)
     mistyped = (
         (is_edge & F.col("object_node").isNull())
-        | (declared & ~is_edge & F.col("object_node").isNotNull())
+        | (~is_edge & F.col("object_node").isNotNull())
         | (p.isin(*INTEGER_PREDICATES) & F.col("value").isNotNull() & ~F.col("value").rlike(INT_TEXT))
     )
     kinds = good.select(

@@ -1,6 +1,8 @@
 """Checking SQL (DuckDB dialect) for reading exported RDF back and checking it."""
 
+from logweave.catalog import EDGE_PREDICATES, NODE_TYPES
 from logweave.plans.graph_sql import ENTITIES
+from logweave.plans.import_graph import NODE_COLUMNS, predicate_of
 
 # Shape of a good line: subject label, predicate name, then a blank or a literal object.
 _GOOD = r'''^_:([A-Za-z0-9]+) <([^<>\s]+)> (?:_:([A-Za-z0-9]+)|"((?:[^"\\]|\\[\\"nr])*)"(?:\^\^<([^<>\s]+)>)?) \.$'''
@@ -68,7 +70,7 @@ SELECT line_no, 'bad_line' AS kind FROM bad
 UNION SELECT line_no, 'undeclared_predicate' FROM good WHERE predicate NOT IN ({_DECLARED})
 UNION SELECT line_no, 'mistyped_value' FROM good
   WHERE (predicate IN ({_EDGES}) AND object_node IS NULL)
-     OR (predicate IN ({_DECLARED}) AND predicate NOT IN ({_EDGES}) AND object_node IS NOT NULL)
+     OR (predicate NOT IN ({_EDGES}) AND object_node IS NOT NULL)
      OR (predicate IN ({_INTS}) AND value IS NOT NULL AND NOT regexp_matches(value, '^-?[0-9]+$'))
 UNION SELECT line_no, 'dangling_edge' FROM good
   WHERE predicate IN ({_EDGES}) AND object_node IS NOT NULL AND object_node NOT IN (SELECT subject FROM typed)
@@ -96,3 +98,19 @@ UNION ALL SELECT 'FlowDuration', count(*), sum(6 + (src_port IS NOT NULL)::INT +
 """
 
 RESUME_EXPORT_SQL = GRAPH_EXPORT_SQL
+
+
+def _imported() -> str:
+    """All nodes of known types, one column per property, as in `import_nodes`."""
+    columns = []
+    for column, kind in (c.split() for c in NODE_COLUMNS.split(", ")):
+        name = predicate_of(column)
+        value = f"max(CASE WHEN predicate = '{name}' THEN {'object_node' if name in EDGE_PREDICATES else 'value'} END)"
+        columns.append(f"{value} AS {column}" if kind == "string" else
+                       f"CASE WHEN regexp_matches({value}, '^-?[0-9]+$') THEN TRY_CAST({value} AS {kind}) END AS {column}")
+    types = ", ".join(f"'{t}'" for t in NODE_TYPES)
+    kind = f"max(CASE WHEN predicate = 'dgraph.type' AND value IN ({types}) THEN value END)"
+    return f"SELECT subject AS node, {kind} AS node_type, {', '.join(columns)} FROM good GROUP BY subject HAVING {kind} IS NOT NULL"
+
+
+IMPORT_GRAPH_SQL = PARSED + _imported()

@@ -10,12 +10,13 @@ into a typed Parquet copy that later runs read instead of the text.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from logweave.catalog import LOG_ORDER, LOGS
 from logweave.session import only_if_absent
+from logweave.sources.logs import Logs
 
 DIGITS = r"^[0-9]+\z"
 SIGNED_DIGITS = r"^-?[0-9]+\z"
@@ -61,11 +62,11 @@ def log_lines_of(lines: DataFrame, log: str) -> DataFrame:
 
 
 def _port(c: Column) -> Column:
-    return c.rlike(r"^([0-9]+|N[0-9]+|\?)$")
+    return c.rlike(r"^([0-9]+|N[0-9]+|\?)\z")
 
 
 def _count(c: Column) -> Column:
-    return c.rlike(r"^([0-9]+|\?)$")
+    return c.rlike(r"^([0-9]+|\?)\z")
 
 
 def _flow_rules(f: Column) -> Column:
@@ -101,6 +102,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 STAGE_SCHEMA = StructType([StructField("file", StringType(), False), StructField("rows", LongType(), False)])
+# Columns of all logs; those that logs share have one type.
+ALL_FIELDS = {f.name: f for log in LOG_ORDER for f in LOGS[log].schema.fields}
+STAGED_SCHEMA = StructType([
+    *ALL_FIELDS.values(), StructField("parsed", BooleanType()), StructField("bad_line_no", LongType()),
+    StructField("bad_file", StringType()), StructField("bad_line", StringType()), StructField("log", StringType())])
 
 
 def _manifest(spark: SparkSession, path: str):
@@ -112,32 +118,60 @@ def _manifest(spark: SparkSession, path: str):
     return rows[0]["rows"] if rows else None
 
 
-def stage_logs(lines: DataFrame, out_dir: str, quarantine_bad: bool = True) -> DataFrame:
-    """Write a typed Parquet copy of each raw file unless a complete copy exists; returns rows per file.
-
-    A copy is complete once its manifest (written after the data is committed)
-    exists; an incomplete copy is overwritten. Bad lines are written beside
-    the copies, under `_quarantine`, once. When everything is complete, later
-    runs read the copies only, so the text may be gone by then.
+def all_lines(lines: DataFrame) -> DataFrame:
+    """Every line once: its log, the typed fields that this log has, and the line itself if it is not good."""
+    log = F.lit("other")
+    for name in LOG_ORDER:
+        log = F.when(F.col("file") == LOGS[name].file, name).otherwise(log)
+    fields = []
+    for name, field in ALL_FIELDS.items():
+        places = {n: LOGS[n].schema.names.index(name) for n in LOG_ORDER if name in LOGS[n].schema.names}
+        of_log = F.lit(None)
+        for n, i in places.items():
+            of_log = F.when(F.col("log") == n, F.get("f", i)).otherwise(of_log)
+        fields.append(_typed(_field_value(of_log), field.dataType).alias(name))
+    bad = ~good_line(F.col("line"), F.col("file"))
+    split = lines.select("line_no", "file", "line", log.alias("log"), _fields(F.col("line")).alias("f"), bad.alias("bad"))
+    return split.select(
+        *fields, (F.col("line") != "").alias("parsed"), *[F.when(F.col("bad"), F.col(c)).alias(f"bad_{c}") for c in ("line_no", "file", "line")], "log")
+
+
+def is_staged(spark: SparkSession, out_dir: str) -> bool:
+    """Whether a complete copy lies in `out_dir`, so that the text is no longer needed."""
+    return _manifest(spark, f"{out_dir.rstrip('/')}/_manifest") is not None
+
+
+def stage_logs(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write a typed Parquet copy of all raw files unless a complete one exists; returns rows per file.
+
+    One scan of the text feeds the typed rows of the five logs, a partition each, and the bad lines, which
+    are then written beside them under `_quarantine`. Rows are counted while they are written. The copy is
+    complete once its manifest exists, which is written last; an incomplete one is overwritten. Files
+    that hold only empty lines have 0 rows.
     """
     spark = lines.sparkSession
     out = out_dir.rstrip("/")
-    rows = []
-    for log in LOG_ORDER:
-        spec = LOGS[log]
-        copy, manifest = f"{out}/{spec.table}", f"{out}/_manifest/{spec.table}"
-        if _manifest(spark, manifest) is None:
-            parse_lines(log_lines_of(lines, log).select("line"), log).write.mode("overwrite").parquet(copy)
-            n = read_staged(spark, out, log).count()
-            spark.createDataFrame([(spec.file, n)], STAGE_SCHEMA).coalesce(1).write.mode("overwrite").json(manifest)
-        if n := read_staged(spark, out, log).count():
-            rows.append((spec.file, n))
-    if quarantine_bad and _manifest(spark, f"{out}/_manifest/_quarantine") is None:
-        quarantine(lines).write.mode("overwrite").parquet(f"{out}/_quarantine")
-        bad = spark.read.parquet(f"{out}/_quarantine").count()
-        spark.createDataFrame([("_quarantine", bad)], STAGE_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            f"{out}/_manifest/_quarantine")
-    return spark.createDataFrame(rows, STAGE_SCHEMA)
+    if not is_staged(spark, out):
+        found = Observation()
+        counts = [c for n in LOG_ORDER for c in (
+            F.count_if(F.col("log") == n).alias(f"{n}_lines"), F.count_if((F.col("log") == n) & F.col("parsed")).alias(f"{n}_rows"))]
+        all_lines(lines).observe(found, *counts).write.mode("overwrite").partitionBy("log").parquet(f"{out}/logs")
+        bad = _read_copy(spark, out).where("bad_file is not null or bad_line is not null or bad_line_no is not null")
+        bad.select(*[F.col(f"bad_{c}").alias(c) for c in ("line_no", "file", "line")]).write.mode("overwrite").parquet(f"{out}/_quarantine")
+        # The first row keeps the manifest readable if no file is there.
+        rows = [("", 0), *((LOGS[n].file, found.get[f"{n}_rows"]) for n in LOG_ORDER if found.get[f"{n}_lines"])]
+        spark.createDataFrame(rows, STAGE_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{out}/_manifest")
+    return spark.read.schema(STAGE_SCHEMA).json(f"{out}/_manifest").where("file <> ''")
+
+
+def _read_copy(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/logs")
+
+
+def staged_logs(spark: SparkSession, out_dir: str) -> Logs:
+    """The five logs from the copy that `stage_logs` wrote; a file that was missing gives an empty log."""
+    copy = _read_copy(spark, out_dir.rstrip("/")).where("parsed")
+    return Logs(**{n: copy.where(F.col("log") == n).select(*LOGS[n].schema.names) for n in LOG_ORDER})
 
 
 def read_staged(spark: SparkSession, out_dir: str, log: str) -> DataFrame:

@@ -59,7 +59,7 @@ QUARANTINE_BAD_LINES_SQL = (
 )
 
 STAGE_LOGS_SQL = """
-SELECT file, CAST(count(*) AS BIGINT) AS rows FROM log_lines
-WHERE line <> '' AND file IN ('auth.txt', 'proc.txt', 'flows.txt', 'dns.txt', 'redteam.txt')
+SELECT file, CAST(count(*) FILTER (WHERE line <> '') AS BIGINT) AS rows FROM log_lines
+WHERE file IN ('auth.txt', 'proc.txt', 'flows.txt', 'dns.txt', 'redteam.txt')
 GROUP BY file
 """

@@ -3,7 +3,7 @@
 import pytest
 
 from logweave import jobs
-from logweave.operators import analytics_sql, graph_algorithms_sql, profile_sql, traverse_sql, triples_sql, validate_sql
+from logweave.operators import analytics_sql, chains_sql, graph_algorithms_sql, profile_sql, traverse_sql, triples_sql, validate_sql
 from logweave.plans import graph_sql, incremental_sql
 from logweave.sources import raw_sql
 from logweave.streaming import monitors_sql
@@ -35,6 +35,8 @@ CASES = {
     "rdf_datetime_literals": (jobs.rdf_datetime_literals, triples_sql.RDF_DATETIME_LITERALS_SQL),
     "graph_export": (jobs.graph_export, validate_sql.GRAPH_EXPORT_SQL),
     "rdf_read": (jobs.rdf_read, validate_sql.RDF_READ_SQL),
+    "import_graph": (jobs.import_graph, validate_sql.IMPORT_GRAPH_SQL),
+    "lateral_movement_chains": (jobs.lateral_movement_chains, chains_sql.LATERAL_MOVEMENT_CHAINS_SQL),
     "triples_to_nodes": (jobs.triples_to_nodes, validate_sql.TRIPLES_TO_NODES_SQL),
     "schema_violations": (jobs.schema_violations, validate_sql.SCHEMA_VIOLATIONS_SQL),
     "graph_statistics": (jobs.graph_statistics, validate_sql.GRAPH_STATISTICS_SQL),

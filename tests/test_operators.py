@@ -73,9 +73,9 @@ def test_resume_export_after_stop(spark, small, tmp_path):
 def test_stage_logs_writes_once(spark, small, tmp_path):
     out = str(tmp_path / "staged")
     first = sorted(jobs.stage_logs(spark, small, out).collect())
-    stamp = os.path.getmtime(out + "/auth_log")
+    stamp = os.path.getmtime(out + "/logs/log=auth")
     second = sorted(jobs.stage_logs(spark, small, out).collect())
-    assert first == second and os.path.getmtime(out + "/auth_log") == stamp
+    assert first == second and os.path.getmtime(out + "/logs/log=auth") == stamp
     assert os.path.isdir(out + "/_quarantine")
 
 
