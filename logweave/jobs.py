@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.catalog import EVENT_TYPES, EXPORT_TYPES, LOG_ORDER, LOGS
-from logweave.operators import analytics, approx, chains, learning, profile, traverse, validate
+from logweave.operators import analytics, approx, chains, investigate, learning, profile, traverse, validate
 from logweave.operators import graph_algorithms as algorithms
 from logweave.operators.keys import lookup_ids, union_all
 from logweave.operators.numbering import Numbered
 from logweave.operators.triples import graph_triples, triples
-from logweave.plans import export, incremental
+from logweave.plans import deliveries, export, incremental
 from logweave.plans.graph import EventGraph, user_table
 from logweave.plans.import_graph import import_nodes
 from logweave.session import scratch_path
@@ -113,6 +113,11 @@ def incoming_edges(spark: SparkSession, tables_dir: str, target: str = "Computer
     return traverse.incoming_edges(_graph(spark, tables_dir, ids="fast"), target)
 
 
+def reverse_hop_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and login, incoming edge and node type, the number of pointing nodes, with names."""
+    return traverse.reverse_hop_logins(_graph(spark, tables_dir))
+
+
 def filtered_hop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per login, failed authentication events it started (0 if none)."""
     return traverse.filtered_hop(_graph(spark, tables_dir, ids="fast"))
@@ -179,6 +184,13 @@ def graph_export(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return export.graph_export(graph, out, typed=typed, datetime_epoch=datetime_epoch)
 
 
+def configured_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export with datatypes, calendar times and repeated rows of every log as one node; describes the written text."""
+    out = out_dir or scratch_path(spark, "export")
+    graph_export(spark, tables_dir, out, typed=True, datetime_epoch=0, dedup=dict.fromkeys(LOGS, True))
+    return export.describe_export(spark, out)
+
+
 def resume_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export that keeps node types finished by an earlier run and rewrites only unfinished ones."""
     out = out_dir or scratch_path(spark, "export")
@@ -314,6 +326,13 @@ def raw_logs_to_graph(spark: SparkSession, tables_dir: str, out_dir: str | None
     return export.graph_export(EventGraph(raw.staged_logs(spark, f"{out}/staged")), f"{out}/graph")
 
 
+def append_delivery(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Add one delivery of raw log lines (line_no, file, line) to the graph that earlier runs left in `out_dir`."""
+    staged = scratch_path(spark, "delivery")
+    raw.stage_logs(lines, staged)
+    return deliveries.append_delivery(raw.staged_logs(spark, staged), out_dir)
+
+
 # Analytics ------------------------------------------------------------------
 
 def _log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -371,6 +390,22 @@ def compromise_context(spark: SparkSession, tables_dir: str, window: int = 3600)
     return analytics.compromise_context(logs.red, logs.auth, window)
 
 
+def incident_timeline(spark: SparkSession, tables_dir: str, window: int = 3600) -> DataFrame:
+    """What every log shows on each compromised computer in the hour after the compromise."""
+    return investigate.incident_timeline(read_logs(spark, tables_dir), window)
+
+
+def flow_users(spark: SparkSession, tables_dir: str, window: int = 28800) -> DataFrame:
+    """Each flow with the person who last logged on at its source computer within eight hours."""
+    logs = read_logs(spark, tables_dir)
+    return investigate.flow_users(logs.flow, logs.auth, window)
+
+
+def beaconing_flows(spark: SparkSession, tables_dir: str, min_contacts: int = 10) -> DataFrame:
+    """Computers that contact another one again and again, with how regular the intervals are (malware calling home)."""
+    return investigate.beaconing_flows(_log(spark, tables_dir, "flow"), min_contacts)
+
+
 def dns_then_auth(spark: SparkSession, tables_dir: str, gap: int = 60) -> DataFrame:
     """Resolutions followed within a minute by an authentication to the resolved computer."""
     logs = read_logs(spark, tables_dir)

@@ -94,3 +94,14 @@ per_user AS (
 SELECT r.node_id AS user_node_id, r.id AS user_id, r.login, r.domain, coalesce(u.logins, []) AS logins
 FROM roots r LEFT JOIN per_user u ON u.user_node_id = r.node_id
 """
+
+REVERSE_HOP_LOGINS_SQL = ENTITIES + """,
+pointing AS (
+  SELECT src_computer_user_id AS id, 'sourceComputerUser' AS edge, 'AuthEvent' AS node_type FROM auth_events
+  UNION ALL SELECT dst_computer_user_id, 'destinationComputerUser', 'AuthEvent' FROM auth_events
+  UNION ALL SELECT computer_user_id, 'computerUser', 'ProcessEvent' FROM process_events
+  UNION ALL SELECT computer_user_id, 'computerUser', 'CompromiseEvent' FROM compromise_events)
+SELECT 'ComputerUser' AS target_type, id AS target_id, u AS user_name, c AS computer, edge, node_type, count(*) AS nodes
+FROM pointing JOIN logins ON node_id = id GROUP BY ALL
+UNION ALL SELECT 'User', user_id, u, NULL, 'user', 'ComputerUser', count(*) FROM computer_users GROUP BY ALL
+"""

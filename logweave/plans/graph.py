@@ -87,12 +87,19 @@ class EventGraph:
         self.separator = separator
         self._events: dict[str, DataFrame] = {}
         self._numbered: dict[str, DataFrame] = {}
-        # Stored dictionaries (user_ids, computer_ids, login_ids) replace derived ones.
-        for name, table in (dictionaries or {}).items():
+        self.use_dictionaries(dictionaries or {})
+
+    def use_dictionaries(self, dictionaries: dict[str, Numbered]) -> None:
+        """Stored dictionaries (user_ids, computer_ids, login_ids) replace derived ones."""
+        for name, table in dictionaries.items():
             if name not in ("user_ids", "computer_ids", "login_ids"):
                 raise KeyError(name)
             self.__dict__[name] = table
 
+    def use_rows(self, node_type: str, rows: DataFrame) -> None:
+        """Take `rows`, prepared and numbered elsewhere, as the events of one type."""
+        self._numbered[node_type] = rows
+
     # Entities -------------------------------------------------------------
 
     @cached_property

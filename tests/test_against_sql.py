@@ -3,8 +3,8 @@
 import pytest
 
 from logweave import jobs
-from logweave.operators import analytics_sql, chains_sql, graph_algorithms_sql, profile_sql, traverse_sql, triples_sql, validate_sql
-from logweave.plans import graph_sql, incremental_sql
+from logweave.operators import analytics_sql, chains_sql, graph_algorithms_sql, investigate_sql, profile_sql, traverse_sql, triples_sql, validate_sql
+from logweave.plans import export_sql, graph_sql, incremental_sql
 from logweave.sources import raw_sql
 from logweave.streaming import monitors_sql
 from oracle import compare
@@ -75,6 +75,11 @@ CASES = {
     "stream_hourly_target_counts": (jobs.stream_hourly_target_counts, monitors_sql.STREAM_HOURLY_TARGET_COUNTS_SQL),
     "stream_flow_collapse": (jobs.stream_flow_collapse, monitors_sql.STREAM_FLOW_COLLAPSE_SQL),
     "incremental_export": (jobs.incremental_export, incremental_sql.INCREMENTAL_EXPORT_SQL),
+    "incident_timeline": (jobs.incident_timeline, investigate_sql.INCIDENT_TIMELINE_SQL),
+    "flow_users": (jobs.flow_users, investigate_sql.FLOW_USERS_SQL),
+    "beaconing_flows": (jobs.beaconing_flows, investigate_sql.BEACONING_FLOWS_SQL),
+    "reverse_hop_logins": (jobs.reverse_hop_logins, traverse_sql.REVERSE_HOP_LOGINS_SQL),
+    "configured_export": (jobs.configured_export, export_sql.CONFIGURED_EXPORT_SQL),
     "duplicate_profile": (jobs.duplicate_profile, profile_sql.DUPLICATE_PROFILE_SQL),
     "unexpected_values": (jobs.unexpected_values, profile_sql.UNEXPECTED_VALUES_SQL),
 }
@@ -92,7 +97,8 @@ ODD_CASES = ["users", "computers", "computer_users",
              "process_durations", "user_logons", "auth_triples", "flow_triples", "profile_logs", "null_shares",
              "reject_audit", "csv_scan_auth", "csv_scan_flows", "quarantine_bad_lines", "schema_violations",
              "rdf_read", "triples_to_nodes", "graph_statistics", "dns_then_auth", "compromise_context",
-             "domain_summary", "machine_account_roaming", "computer_degree", "incoming_edges", "incremental_user_ids", "duplicate_profile", "unexpected_values"]
+             "domain_summary", "machine_account_roaming", "computer_degree", "incoming_edges", "incremental_user_ids", "duplicate_profile", "unexpected_values",
+             "incident_timeline", "flow_users", "beaconing_flows", "reverse_hop_logins", "configured_export"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
