@@ -271,7 +271,9 @@ class EventGraph:
     def process_durations(self) -> DataFrame:
         from logweave.operators.durations import pair_lifetimes
 
-        return pair_lifetimes(self.linked("ProcessEvent"))
+        lifetimes = pair_lifetimes(self.prepared("proc"), ["user_name", "computer", "process_name"])
+        return self._login_lookup(lifetimes, "user_name", "computer", "computer_user_id").select(
+            "computer_user_id", "process_name", "start_time", "end_time", "duration")
 
     @cached_property
     def numbered_durations(self) -> DataFrame:

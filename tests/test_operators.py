@@ -91,3 +91,29 @@ def test_export_options_reach_the_written_text(spark, small, tmp_path):
     assert counts["FlowDuration"] == flows.count()
     times = spark.read.text(f"{out}/{NODE_TYPES['DnsEvent'].directory}").where("value like '% <time> %'")
     assert not times.isEmpty() and times.where("value not like '%T%dateTime> .'").isEmpty()
+
+
+def test_lifetimes_equal_a_plain_walk_over_the_events(spark):
+    """Few processes over four days, so that events meet at midnight, repeat and share a second."""
+    import random
+
+    from logweave.operators.durations import pair_lifetimes
+
+    rng = random.Random(5)
+    rows = [(rng.choice(["P1", "P2", None]), rng.randrange(4) * 86400 + rng.choice([0, 1, 2, 86398, 86399]), rng.choice(["Start", "End", "Stop "]))
+            for _ in range(60)] + [("P3", 5, "Start"), ("P3", 300000, "End"), ("P4", 9, "End")]
+    expected = []
+    for name in {r[0] for r in rows}:
+        begun = None
+        for time, is_end in sorted((t, k == "End") for n, t, k in rows if n == name and k in ("Start", "End")):
+            if is_end:
+                expected.append((name, begun, time))
+                begun = None
+            else:
+                if begun is not None:
+                    expected.append((name, begun, None))
+                begun = time
+        if begun is not None:
+            expected.append((name, begun, None))
+    found = pair_lifetimes(spark.createDataFrame(rows, "process_name string, time int, event_type string"), ["process_name"])
+    assert sorted(map(str, expected)) == sorted(str((r.process_name, r.start_time, r.end_time)) for r in found.collect())
