@@ -8,7 +8,7 @@ codegen and reads each node table once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.catalog import NODE_TYPES, TYPE_PREDICATE
@@ -50,8 +50,8 @@ def graph_triples(graph, node_types, typed: bool = False, datetime_epoch: int |
     return out
 
 
-def count_triples(nodes: DataFrame, node_type: str) -> tuple[int, int]:
-    """(nodes, triples) of a node table in one aggregate: the type line, edges and non-null properties.
+def node_counts(node_type: str) -> list[Column]:
+    """Aggregates over a node table: `nodes`, and `triples`, which are the type line, edges and non-null properties.
 
     Every node has all edges of its type, so their columns may be missing.
     """
@@ -60,5 +60,10 @@ def count_triples(nodes: DataFrame, node_type: str) -> tuple[int, int]:
     for prop in props:
         if prop.kind != "edge":
             per_node = per_node + F.when(F.col(prop.column).isNotNull(), 1).otherwise(0)
-    row = nodes.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(per_node), F.lit(0)).alias("t")).first()
-    return int(row["n"]), int(row["t"])
+    return [F.count(F.lit(1)).alias("nodes"), F.coalesce(F.sum(per_node), F.lit(0)).alias("triples")]
+
+
+def count_triples(nodes: DataFrame, node_type: str) -> tuple[int, int]:
+    """(nodes, triples) of a node table in one aggregate."""
+    row = nodes.agg(*node_counts(node_type)).first()
+    return int(row["nodes"]), int(row["triples"])

@@ -4,7 +4,11 @@ import duckdb
 import pytest
 
 from logweave import jobs
+from logweave.catalog import NODE_TYPES
 from logweave.operators.validate_sql import GRAPH_EXPORT_SQL
+from logweave.plans.export import graph_export
+from logweave.plans.graph import EventGraph
+from logweave.sources.logs import read_logs
 from logweave.sources.raw import stage_logs, staged_logs
 
 
@@ -42,3 +46,18 @@ def test_a_line_feed_behind_a_port_is_bad(spark, tmp_path):
     line = "1,0,C1,80\n,C2,N5,6,1,1"
     stage_logs(spark.createDataFrame([(1, "flows.txt", line)], "line_no long, file string, line string"), str(tmp_path / "c"))
     assert spark.read.parquet(f"{tmp_path}/c/_quarantine").count() == 1
+
+
+@pytest.mark.parametrize("broadcast", ["10485760", "-1"])
+def test_an_export_counts_what_it_writes(spark, small, tmp_path, broadcast):
+    """Also where logs are empty, and where the lookups shuffle both sides."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        logs = read_logs(spark, small)
+        for name, chosen in (("all", logs), ("some", logs.map(lambda n, df: df if n == "dns" else df.limit(0))), ("none", logs.map(lambda n, df: df.limit(0)))):
+            counts = {r.node_type: (r.nodes, r.triples) for r in graph_export(EventGraph(chosen), f"{tmp_path}/{name}").collect()}
+            for t, (nodes, lines) in counts.items():
+                text = spark.read.text(f"{tmp_path}/{name}/{NODE_TYPES[t].directory}")
+                assert (nodes, lines) == (text.where("value like '% <dgraph.type> %'").count(), text.count())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
