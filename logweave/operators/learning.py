@@ -7,15 +7,16 @@ combined aggregations over the logs; the models are Spark ML estimators.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.identifiers import day_of
+from logweave.session import scratch_path
 
 CATEGORIES = ["auth_type", "logon_type", "auth_orientation", "outcome"]
 RED_KEY = ["time", "src_user", "src_computer", "dst_computer"]
@@ -74,6 +75,17 @@ def _weighted(df: DataFrame) -> DataFrame:
     return df.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(ratio)).otherwise(F.lit(1.0)))
 
 
+def _stored(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model as written and read back.
+
+    A freshly trained regression keeps a summary that refers to its session, and a session that has
+    observed metrics can't be sent to executors with the model. A stored model has no summary.
+    """
+    path = scratch_path(spark, "model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def compromise_classifier(auth: DataFrame, red: DataFrame, train_before: int | None = None):
     """Train on labelled auth events (optionally only those before `train_before`) and score all of them.
 
@@ -81,7 +93,7 @@ def compromise_classifier(auth: DataFrame, red: DataFrame, train_before: int | N
     """
     data = event_features(labelled_auth(auth, red))
     train = data if train_before is None else data.where(F.col("time") < train_before)
-    model = _pipeline().fit(_weighted(train))
+    model = _stored(_pipeline().fit(_weighted(train)), auth.sparkSession)
     scored = model.transform(data.withColumn("weight", F.lit(1.0)))
     return model, scored.select(*RED_KEY, "outcome", "label",
                                 vector_to_array("probability")[1].alias("score"))

@@ -1,6 +1,7 @@
 """Learning jobs: held-out quality of the classifier, and sanity of anomaly scores and clusters."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from logweave import jobs
@@ -29,6 +30,14 @@ def test_classifier_scores_every_event(spark, odd):
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1) | F.col("score").isNull()).count() == 0
 
 
+def test_classifier_scores_in_a_session_that_observed_metrics(spark, small):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    scored = jobs.compromise_classifier(spark, small)
+    assert scored.where("score BETWEEN 0 AND 1").count() == spark.read.parquet(f"{small}/auth_log.parquet").count()
+
+
 def test_anomaly_scores_flag_a_burst(spark):
     # Made-up history: a user with 3 quiet days, then a day with many failures to many targets.
     auth_rows = [(d * 86400 + i, "U1@D", "U1@D", "C1", f"C{2 + i % 3}", None, None, "LogOn", "Success")
