@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.identifiers import day_of
-from logweave.session import scratch_path
+from logweave.session import materialize, scratch_path
 
 CATEGORIES = ["auth_type", "logon_type", "auth_orientation", "outcome"]
 RED_KEY = ["time", "src_user", "src_computer", "dst_computer"]
@@ -31,7 +31,12 @@ def labelled_auth(auth: DataFrame, red: DataFrame) -> DataFrame:
 
 def event_features(auth: DataFrame) -> DataFrame:
     """Per auth row: its categories plus its user's daily activity, novelty of the edge and shape flags."""
-    a = auth.where(F.col("time").isNotNull()).withColumn("day", day_of("time"))
+    # Flags are taken before the joins, so that the names behind them need not be shuffled.
+    a = auth.where(F.col("time").isNotNull()).select(
+        "*", day_of("time").alias("day"),
+        F.coalesce((F.col("src_computer") == F.col("dst_computer")).cast("double"), F.lit(0.0)).alias("local"),
+        F.coalesce((F.col("src_user") != F.col("dst_user")).cast("double"), F.lit(0.0)).alias("user_switch"),
+        F.coalesce(F.substring_index("src_user", "@", 1).endswith("$").cast("double"), F.lit(0.0)).alias("machine_account"))
     daily = a.groupBy(F.col("src_user").alias("_user"), F.col("day").alias("_day")).agg(
         F.count(F.lit(1)).alias("user_day_events"),
         F.count_if(F.col("outcome") == "Fail").alias("user_day_failures"),
@@ -44,9 +49,6 @@ def event_features(auth: DataFrame) -> DataFrame:
     return out.select(
         "*",
         F.coalesce((F.col("time") == F.col("_first")).cast("double"), F.lit(0.0)).alias("new_edge"),
-        F.coalesce((F.col("src_computer") == F.col("dst_computer")).cast("double"), F.lit(0.0)).alias("local"),
-        F.coalesce((F.col("src_user") != F.col("dst_user")).cast("double"), F.lit(0.0)).alias("user_switch"),
-        F.coalesce(F.substring_index("src_user", "@", 1).endswith("$").cast("double"), F.lit(0.0)).alias("machine_account"),
         ((F.col("time") % 86400) / 3600).alias("hour_of_day"),
         F.log1p("user_day_events").alias("log_events"), F.log1p("user_day_failures").alias("log_failures"),
         F.log1p("user_day_targets").alias("log_targets"),
@@ -58,13 +60,13 @@ NUMERIC = ["new_edge", "local", "user_switch", "machine_account", "hour_of_day",
 
 
 def _pipeline():
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
+    indexer = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_ix" for c in CATEGORIES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES])
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORIES] + NUMERIC, outputCol="features",
                                 handleInvalid="keep")
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50,
                                regParam=0.01)
-    return Pipeline(stages=indexers + [encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def _weighted(df: DataFrame) -> DataFrame:
@@ -90,10 +92,12 @@ def compromise_classifier(auth: DataFrame, red: DataFrame, train_before: int | N
     """Train on labelled auth events (optionally only those before `train_before`) and score all of them.
 
     Returns (model, scored) where scored has the event columns, label and score (probability of compromise).
+    The features are written once; training and scoring read them from there.
     """
-    data = event_features(labelled_auth(auth, red))
+    features = event_features(labelled_auth(auth, red)).select(*RED_KEY, *CATEGORIES, *NUMERIC, "label")
+    data = materialize(features, "event-features")
     train = data if train_before is None else data.where(F.col("time") < train_before)
-    model = _stored(_pipeline().fit(_weighted(train)), auth.sparkSession)
+    model = _stored(_pipeline().fit(_weighted(train)), data.sparkSession)
     scored = model.transform(data.withColumn("weight", F.lit(1.0)))
     return model, scored.select(*RED_KEY, "outcome", "label",
                                 vector_to_array("probability")[1].alias("score"))

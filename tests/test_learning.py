@@ -38,6 +38,12 @@ def test_classifier_scores_in_a_session_that_observed_metrics(spark, small):
     assert scored.where("score BETWEEN 0 AND 1").count() == spark.read.parquet(f"{small}/auth_log.parquet").count()
 
 
+def test_classifier_scores_from_features_written_once(spark, small, capsys):
+    jobs.compromise_classifier(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "event-features" in plan and "Join" not in plan
+
+
 def test_anomaly_scores_flag_a_burst(spark):
     # Made-up history: a user with 3 quiet days, then a day with many failures to many targets.
     auth_rows = [(d * 86400 + i, "U1@D", "U1@D", "C1", f"C{2 + i % 3}", None, None, "LogOn", "Success")
