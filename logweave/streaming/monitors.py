@@ -203,22 +203,45 @@ def dns_auth_join(spark: SparkSession, dns_path: str, auth_path: str, state_dir:
                   max_files: int | None = None) -> DataFrame:
     """Pairs of a resolution and an authentication from the asking to the resolved computer within `gap`.
 
-    A stream-stream inner join: both sides keep their rows in state (no
-    watermark, so no row is ever too late) and each pair is appended once to
-    a file sink, whose commit log makes the output exactly-once.
+    Both logs arrive as one stream. Each batch stores its rows and joins them with each other and with
+    the earlier rows near them in time, so a pair is found once, by the batch that completes it, however
+    late its rows are.
     """
-    out, ck = _dirs(state_dir, "dns-auth-pairs")
-    dns = file_stream(spark, dns_path, DNS_SCHEMA, max_files).where(
-        F.col("time").isNotNull() & F.col("src_computer").isNotNull() & F.col("resolved_computer").isNotNull()
-    ).select(F.col("time").alias("dns_time"), F.col("src_computer").alias("d_src"),
-             F.col("resolved_computer").alias("d_dst"))
-    auth = file_stream(spark, auth_path, AUTH_SCHEMA, max_files).where(
-        F.col("time").isNotNull() & F.col("src_computer").isNotNull() & F.col("dst_computer").isNotNull()
-    ).select(F.col("time").alias("auth_time"), "src_computer", "dst_computer", "src_user")
-    pairs = dns.join(auth, (F.col("d_src") == F.col("src_computer")) & (F.col("d_dst") == F.col("dst_computer"))
-                     & F.col("auth_time").between(F.col("dns_time"), F.col("dns_time") + gap))
-    query = (pairs.select("dns_time", "auth_time", "src_computer", "dst_computer", "src_user")
-             .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    stored, ck = _dirs(state_dir, "dns-auth-rows")
+    found, _ = _dirs(state_dir, "dns-auth-found")
+    dns = file_stream(spark, dns_path, DNS_SCHEMA, max_files).select(
+        F.lit("dns").alias("log"), "time", "src_computer", F.col("resolved_computer").alias("dst_computer"),
+        F.lit(None).cast("string").alias("src_user"))
+    auth = file_stream(spark, auth_path, AUTH_SCHEMA, max_files).select(
+        F.lit("auth").alias("log"), "time", "src_computer", "dst_computer", "src_user")
+    schema = "time int, src_computer string, dst_computer string, src_user string, batch_id bigint, log string"
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        df.dropna(subset=["time", "src_computer", "dst_computer"]).write.mode("overwrite").partitionBy("log").parquet(
+            f"{stored}/batch_id={batch_id}")
+        rows = spark.read.schema(schema).parquet(stored)
+        new = rows.where(F.col("batch_id") == batch_id)
+        first, last = new.agg(F.min("time"), F.max("time")).first()
+        old = rows.where((F.col("batch_id") < batch_id) & F.col("time").between((first or 0) - gap, (last or 0) + gap))
+        pairs = _within(new, new, gap)
+        if batch_id > 0:
+            pairs = pairs.unionByName(_within(new, old, gap)).unionByName(_within(old, new, gap))
+        write_partial(pairs, found, batch_id)
+
+    run_available(dns.unionByName(auth), handle, ck)
+    return read_partials(spark, found, "dns_time int, auth_time int, src_computer string, dst_computer string, src_user string")
+
+
+def _within(asked: DataFrame, used: DataFrame, gap: int) -> DataFrame:
+    """Resolutions of `asked` with the authentications of `used` that follow within `gap`.
+
+    Rows meet by computers and stretch of time, so that a busy pair of computers is spread over tasks.
+    """
+    stretch = max(gap, 1)
+    d = asked.where("log = 'dns'").select(F.col("time").alias("dns_time"), "src_computer", "dst_computer", F.explode(F.array(
+        F.floor(F.col("time") / stretch), F.floor(F.col("time") / stretch) + 1)).alias("_stretch"))
+    a = used.where("log = 'auth'").select(F.col("time").alias("auth_time"), "src_computer", "dst_computer", "src_user",
+                                          F.floor(F.col("time") / stretch).alias("_stretch"))
+    pairs = d.join(a, ["src_computer", "dst_computer", "_stretch"]).where(
+        (F.col("auth_time") >= F.col("dns_time")) & (F.col("auth_time") - F.col("dns_time") <= gap))
+    return pairs.select("dns_time", "auth_time", "src_computer", "dst_computer", "src_user")

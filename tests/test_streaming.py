@@ -93,3 +93,8 @@ def test_bursts_alert_once(spark, small, staged, tmp_path):
               lambda i, st: monitors.failed_logon_bursts(spark, i["auth"], st, max_files=1))
     alerts = spark.read.parquet(str(tmp_path / "state" / "burst-alerts"))
     assert alerts.count() == alerts.select("src_user", "window_start").distinct().count()
+
+
+def test_dns_auth_join_keeps_no_rows_in_streaming_state(spark, small, tmp_path):
+    monitors.dns_auth_join(spark, f"{small}/dns_log.parque[t]", f"{small}/auth_log.parque[t]", str(tmp_path))
+    assert not list(tmp_path.glob("checkpoint-*/state/*"))
