@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave import jobs
 from logweave.catalog import NODE_TYPES
+from logweave.operators.dedup import duplicated_groups
 from logweave.operators.numbering import dense_ids
 from logweave.operators.triples import triples
 from logweave.operators import validate
@@ -117,3 +118,12 @@ def test_lifetimes_equal_a_plain_walk_over_the_events(spark):
             expected.append((name, begun, None))
     found = pair_lifetimes(spark.createDataFrame(rows, "process_name string, time int, event_type string"), ["process_name"])
     assert sorted(map(str, expected)) == sorted(str((r.process_name, r.start_time, r.end_time)) for r in found.collect())
+
+
+def test_duplicates_are_grouped_without_carrying_whole_rows(spark, capsys):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), ("ab", "c"), ("a", "bc")], "x string, y string")
+    found = duplicated_groups(df)
+    assert tuple(found.first()) == (1, 1)
+    found.explain()
+    keys = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and not any("x#" in line or "y#" in line for line in keys)
