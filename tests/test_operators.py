@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweave import jobs
-from logweave.catalog import NODE_TYPES
+from logweave.catalog import LOGS, NODE_TYPES
 from logweave.operators.dedup import duplicated_groups
 from logweave.operators.numbering import dense_ids
 from logweave.operators.triples import triples
@@ -127,3 +127,14 @@ def test_duplicates_are_grouped_without_carrying_whole_rows(spark, capsys):
     found.explain()
     keys = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert keys and not any("x#" in line or "y#" in line for line in keys)
+
+
+def test_duplicate_profile_counts_made_up_repeats(spark, tmp_path, capsys):
+    for table, schema in ((spec.table, spec.schema) for spec in LOGS.values()):
+        row = tuple(None if f.name != "time" else 5 for f in schema.fields)
+        other = tuple(None if f.name != "time" else 6 for f in schema.fields)
+        spark.createDataFrame([row, row, row, other], schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    found = jobs.duplicate_profile(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {(log, 1, 2) for log in LOGS}
+    found.explain()
+    assert "hashpartitioning(time#" not in capsys.readouterr().out
