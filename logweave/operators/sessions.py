@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 
 def sessionize(rows: DataFrame, keys, gap: int, bucket: int = 86400, target: str = "dst_computer",
-               weight: str = "n") -> DataFrame:
+               weight: str = "n", task_rows: int = 1_000_000) -> DataFrame:
     """Sessions (keys..., session_start, session_end, events, targets) from rows (keys..., time, target, weight).
 
     `weight` counts how many input rows a row stands for; targets counts
-    distinct non-null `target` values per session.
+    distinct non-null `target` values per session. Rows are dealt to as many tasks as keep about
+    `task_rows` in each, so that the memory for sorting them doesn't grow with the input.
     """
     keys = list(keys)
     b = rows.withColumn("_bucket", F.floor(F.col("time") / bucket))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // task_rows))
+    b = b.repartition(tasks, *keys, "_bucket")
     w1 = Window.partitionBy(*keys, "_bucket").orderBy("time")
     starts = F.when(F.lag("time").over(w1).isNull() | ((F.col("time") - F.lag("time").over(w1)) > gap), 1).otherwise(0)
     b = b.withColumn("_sid", F.sum(starts).over(w1.rowsBetween(Window.unboundedPreceding, 0)))

@@ -181,16 +181,16 @@ def login_sessions(spark: SparkSession, auth_path: str, state_dir: str, gap: int
                    max_files: int | None = None, compact_every: int = 32) -> DataFrame:
     """Sessions per (user, source computer) separated by more than `gap` seconds of silence.
 
-    Each batch stores its rows compacted to (user, computer, time, target)
-    counts; sessions are cut from all stored rows, so a late row can still
-    bridge or extend earlier sessions.
+    Each batch stores its rows as they come (grouping rows that hardly repeat
+    would hold them all in memory); sessions are cut from all stored rows, so a
+    late row can still bridge or extend earlier sessions.
     """
     parts, ck = _dirs(state_dir, "session-rows")
 
     def handle(df: DataFrame, batch_id: int) -> None:
         rows = df.where(F.col("src_user").isNotNull() & F.col("src_computer").isNotNull() & F.col("time").isNotNull())
-        write_partial(rows.groupBy("src_user", "src_computer", "time", "dst_computer")
-                      .agg(F.count(F.lit(1)).alias("n")), parts, batch_id)
+        write_partial(rows.select("src_user", "src_computer", "time", "dst_computer", F.lit(1).cast("long").alias("n")),
+                      parts, batch_id)
 
     run_available(file_stream(spark, auth_path, AUTH_SCHEMA, max_files), handle, ck)
     schema = "src_user string, src_computer string, time int, dst_computer string, n bigint"

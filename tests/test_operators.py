@@ -9,6 +9,7 @@ from logweave import jobs
 from logweave.catalog import LOGS, NODE_TYPES
 from logweave.operators.dedup import duplicated_groups
 from logweave.operators.numbering import dense_ids
+from logweave.operators.sessions import sessionize
 from logweave.operators.triples import triples
 from logweave.operators import validate
 from logweave.sources.rdf import parse_rdf_lines, read_rdf_text, write_rdf
@@ -138,3 +139,12 @@ def test_duplicate_profile_counts_made_up_repeats(spark, tmp_path, capsys):
     assert {tuple(r) for r in found.collect()} == {(log, 1, 2) for log in LOGS}
     found.explain()
     assert "hashpartitioning(time#" not in capsys.readouterr().out
+
+
+def test_sessions_are_cut_by_more_tasks_when_there_are_more_rows(spark, capsys):
+    rows = spark.range(1000).select(F.lit("U1").alias("user"), (F.col("id") * 3600).cast("int").alias("time"),
+                                    F.lit("C1").alias("dst_computer"), F.lit(1).alias("n"))
+    sessions = sessionize(rows, ["user"], 1800, task_rows=20)
+    sessions.explain()
+    assert "_bucket#" in (out := capsys.readouterr().out) and ", 50)" in out
+    assert sessions.count() == 1000
