@@ -3,10 +3,11 @@
 from pyspark.sql import functions as F
 
 from logweave import jobs
+from logweave.functions.packing import pack_texts, unpack_texts
 from logweave.operators.sessions import sessionize
 from oracle import compare
 from logweave.plans import graph_sql
-from logweave.operators import triples_sql
+from logweave.operators import triples_sql, validate_sql
 
 
 def test_lookups_without_broadcast_give_the_same_graph(spark, small):
@@ -52,3 +53,29 @@ def test_sessions_cross_day_buckets(spark):
         .withColumn("n", F.lit(1).cast("long"))
     got = sorted(tuple(r) for r in sessionize(df, ["src_user", "src_computer"], 1800).collect())
     assert got == _brute_sessions(rows, 1800)
+
+
+def test_packed_texts_sort_like_their_columns_and_come_back(spark):
+    # Made-up texts with the characters that packing itself uses.
+    values = [None, "", "\x00", "\x00\x01", "\x01", "\x01\x01", "\x01\x02", "\x02", "a", "a\x00", "a\x01b", "aé", "b"]
+    df = spark.createDataFrame([(x, y) for x in values for y in values], "x string, y string").select(
+        "x", "y", pack_texts("x", "y").alias("packed"))
+    rows = df.orderBy(F.col("x").asc_nulls_first(), F.col("y").asc_nulls_first()).collect()
+    assert [r.packed for r in rows] == sorted({r.packed for r in rows})
+    assert df.select("x", "y", *unpack_texts("packed", ["u", "v"])).where("NOT (x <=> u AND y <=> v)").count() == 0
+
+
+def test_events_are_linked_to_many_logins_in_one_join_of_names_and_numbers(spark, small, tmp_path):
+    spark.conf.set("logweave.broadcast.maxBytes", "0")
+    try:
+        found = jobs.auth_triples(spark, small)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join Inner") == 1
+        ok, msg = compare(found, triples_sql.AUTH_TRIPLES_SQL, small)
+        assert ok, msg
+        ok, msg = compare(jobs.process_triples(spark, small), triples_sql.PROCESS_TRIPLES_SQL, small)
+        assert ok, msg
+        ok, msg = compare(jobs.graph_export(spark, small, str(tmp_path / "out")), validate_sql.GRAPH_EXPORT_SQL, small)
+        assert ok, msg
+    finally:
+        spark.conf.unset("logweave.broadcast.maxBytes")
