@@ -1,8 +1,7 @@
 """Profiles of the five logs: row counts, nulls, duplicates, unexpected values and rejects.
 
 Each measure is a global aggregate over one scan per log (null counts of all
-columns in one pass); duplicate counts group on digests of whole rows with
-map-side partial aggregation.
+columns in one pass); duplicate counts group on digests of whole rows.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from logweave.catalog import EXPECTED_EVENT_TYPES, LOG_ORDER, LOGS
-from logweave.operators.dedup import duplicated_groups, row_digest
+from logweave.operators.dedup import duplicated_groups, equal_rows
 from logweave.operators.keys import union_all
 from logweave.plans.graph import EVENT_LOGS, valid_rows
 from logweave.sources.logs import Logs
@@ -82,7 +81,7 @@ def log_measures(df: DataFrame, log: str) -> DataFrame:
     measures = [("rows", None, F.sum(n)), ("duplicated_groups", None, F.count_if(n > 1)), ("surplus_rows", None, F.sum(n - 1)),
                 ("unexpected_event_types", None, F.sum(F.when(F.col("_unexpected"), n))),
                 *[("nulls", c, F.sum(F.when(F.col("_nulls").bitwiseAND(F.lit(1 << i)) != 0, n))) for i, c in enumerate(df.columns)]]
-    totals = df.groupBy(*row_digest(df), unexpected.alias("_unexpected")).agg(F.count(F.lit(1)).alias("_n")).agg(F.array(*[
+    totals = equal_rows(df, unexpected.alias("_unexpected")).agg(F.array(*[
         F.struct(F.lit(measure).alias("measure"), F.lit(column).cast("string").alias("column_name"),
                  F.coalesce(value, F.lit(0)).cast("long").alias("value"))
         for measure, column, value in measures if measure != "unexpected_event_types" or log == "proc"]).alias("found"))

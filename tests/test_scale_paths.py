@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from logweave import jobs
 from logweave.functions.packing import pack_texts, unpack_texts
+from logweave.operators import dedup
 from logweave.operators.sessions import sessionize
 from oracle import compare
 from logweave.plans import graph_sql
@@ -79,3 +80,11 @@ def test_events_are_linked_to_many_logins_in_one_join_of_names_and_numbers(spark
         assert ok, msg
     finally:
         spark.conf.unset("logweave.broadcast.maxBytes")
+
+
+def test_tasks_that_group_rows_get_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_OF_A_TASK", 100)
+    rows = spark.range(1000).select((F.col("id") % 900).alias("x"))
+    counted = dedup.equal_rows(rows)
+    assert counted.rdd.getNumPartitions() == 11
+    assert counted.where("_n > 1").count() == 100
