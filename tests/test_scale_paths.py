@@ -88,3 +88,8 @@ def test_tasks_that_group_rows_get_bounded_parts(spark, monkeypatch):
     counted = dedup.equal_rows(rows)
     assert counted.rdd.getNumPartitions() == 11
     assert counted.where("_n > 1").count() == 100
+
+
+def test_nodes_read_back_are_rebuilt_from_bounded_parts(spark, small):
+    plan = jobs.rdf_round_trip(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [subject" in plan
