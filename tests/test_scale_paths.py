@@ -4,10 +4,13 @@ from pyspark.sql import functions as F
 
 from logweave import jobs
 from logweave.functions.packing import pack_texts, unpack_texts
-from logweave.operators import dedup
+from logweave.operators import dedup, numbering
 from logweave.operators.sessions import sessionize
 from oracle import compare
-from logweave.plans import graph_sql
+from logweave.plans import graph, graph_sql
+from logweave.plans.graph import EventGraph
+from logweave.session import materialize
+from logweave.sources.logs import read_logs
 from logweave.operators import triples_sql, validate_sql
 
 
@@ -93,3 +96,33 @@ def test_tasks_that_group_rows_get_bounded_parts(spark, monkeypatch):
 def test_nodes_read_back_are_rebuilt_from_bounded_parts(spark, small):
     plan = jobs.rdf_round_trip(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [subject" in plan
+
+
+def test_collapsed_rows_are_shuffled_once_to_be_counted_and_numbered(spark, small, monkeypatch):
+    plans = []
+
+    def keep_plan(df, name, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name, **options)
+
+    monkeypatch.setattr(numbering, "materialize", keep_plan)
+    rows = EventGraph(read_logs(spark, small), dedup={"auth": True}).numbered_rows("AuthEvent")
+    assert plans[0].count("Exchange ") == 1
+    assert rows.count() == rows.drop("node_id", "occurrences").distinct().count()
+
+
+def test_events_are_linked_by_hashes_that_stand_for_one_login_each(spark, small, monkeypatch):
+    def weak_hash(user, computer, seed):  # with the first seed, many logins have the same one
+        return F.xxhash64(F.lit(seed), user, computer) % (100 if seed == 0 else 1 << 62)
+
+    monkeypatch.setattr(graph, "login_hash", weak_hash)
+    found = EventGraph(read_logs(spark, small))
+    assert found.login_seed == 1
+    links = found.hashed_links("AuthEvent")
+    assert dict(links.dtypes) == {"_link": "bigint", "_login": "bigint"}
+    events = found.events("AuthEvent")
+    assert links.count() == events.count() + events.where("src_computer_user_id <> dst_computer_user_id").count()
+    want = events.selectExpr("node_id", "stack(2, 'sourceComputerUser', src_computer_user_id, "
+                             "'destinationComputerUser', dst_computer_user_id) AS (edge, login_id)")
+    got = found.login_links("AuthEvent")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
