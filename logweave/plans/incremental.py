@@ -14,7 +14,7 @@ from logweave.catalog import EXPORT_TYPES, NODE_TYPES
 from logweave.functions.rdf_terms import rdf_line
 from logweave.operators.keys import union_all
 from logweave.operators.numbering import Numbered, dense_ids
-from logweave.operators.triples import triples
+from logweave.operators.triples import triples, type_triples
 from logweave.plans.export import graph_export
 from logweave.plans.graph import EventGraph, event_columns, other_computers
 from logweave.session import materialize
@@ -54,9 +54,9 @@ def _measured(df: DataFrame, key_cols) -> Numbered:
     return Numbered(df, int(r["n"]), int(r["b"]))
 
 
-def _append(nodes: DataFrame, node_type: str, folder: str, compressed: bool) -> None:
-    """Append a node table's triples as new part files of an existing RDF folder."""
-    lines = triples(nodes, node_type).select(rdf_line(F.col("s"), F.col("p"), F.col("o")).alias("value"))
+def _append(new: DataFrame, folder: str, compressed: bool) -> None:
+    """Append triples as new part files of an existing RDF folder."""
+    lines = new.select(rdf_line(F.col("s"), F.col("p"), F.col("o")).alias("value"))
     writer = lines.write.mode("append")
     if compressed:
         writer = writer.option("compression", "gzip")
@@ -102,35 +102,33 @@ def incremental_export(logs: Logs, out_dir: str, cut: int, compressed: bool = Tr
     for node_type, old_rows in (("User", g1.user_ids.rows), ("Computer", g1.computer_ids.rows),
                                 ("ComputerUser", g1.login_ids.rows)):
         new = merged.nodes(node_type).where(F.col("node_id") > old_rows)
-        _append(new, node_type, f"{out}/{NODE_TYPES[node_type].directory}", compressed)
+        _append(triples(new, node_type), f"{out}/{NODE_TYPES[node_type].directory}", compressed)
         rows.append((node_type, new.count(), 0))
 
     for node_type in ("AuthEvent", "ProcessEvent", "DnsEvent"):
-        nt = NODE_TYPES[node_type]
-        new = materialize(_offset_ids(merged.linked(node_type), list(nt.order), base[node_type], nt.prefix),
-                          f"inc-{nt.prefix}").select("node_id", *event_columns(node_type))
-        _append(new, node_type, f"{out}/{nt.directory}", compressed)
+        new = merged.numbered_rows(node_type).withColumn("node_id", F.col("node_id") + F.lit(base[node_type]))
+        merged.use_rows(node_type, new)
+        _append(type_triples(merged, node_type), f"{out}/{NODE_TYPES[node_type].directory}", compressed)
         rows.append((node_type, new.count(), 0))
 
     for node_type in ("CompromiseEvent", "FlowDuration"):
         nt = NODE_TYPES[node_type]
         cols = [c for c in event_columns(node_type) if c != "occurrences"]
-        old = g1.events(node_type).select("node_id", *cols, F.col("occurrences").alias("_old"))
+        old = g1.events(node_type).select(F.col("node_id").alias("_id"), *cols, F.col("occurrences").alias("_old"))
         fresh = merged.linked(node_type)
-        same = [fresh[c].eqNullSafe(old[c]) for c in cols]
-        matched = materialize(fresh.join(old, same, "inner").select(
-            old["node_id"], *[fresh[c] for c in cols],
-            (F.coalesce("_old", F.lit(1)) + F.coalesce(fresh["occurrences"], F.lit(1))).cast("int")
-            .alias("occurrences")), f"inc-updated-{nt.prefix}")
-        unmatched = fresh.join(old, same, "left_anti").select(*cols, "occurrences")
-        new = materialize(_offset_ids(unmatched, list(nt.order), base[node_type], nt.prefix),
-                          f"inc-{nt.prefix}").select("node_id", *event_columns(node_type))
+        met = materialize(fresh.join(old, [fresh[c].eqNullSafe(old[c]) for c in cols], "left").select(
+            "_id", "_old", *[fresh[c] for c in cols], "occurrences"), f"inc-met-{nt.prefix}", compression="zstd")
+        matched = met.where(F.col("_id").isNotNull()).select(
+            F.col("_id").alias("node_id"), *cols,
+            (F.coalesce("_old", F.lit(1)) + F.coalesce("occurrences", F.lit(1))).cast("int").alias("occurrences"))
+        unmatched = met.where(F.col("_id").isNull()).select(*cols, "occurrences")
+        new = _offset_ids(unmatched, list(nt.order), base[node_type], nt.prefix).select("node_id", *event_columns(node_type))
         folder = f"{out}/{nt.directory}"
-        old_lines = materialize(spark.read.text(folder), f"inc-lines-{nt.prefix}")
+        old_lines = materialize(spark.read.text(folder), f"inc-lines-{nt.prefix}", compression="zstd")
         updated = matched.select(F.concat(F.lit(f"_:{nt.prefix}"), F.col("node_id").cast("string")).alias("_s"))
         kept = old_lines.join(updated, (F.substring_index("value", " ", 1) == F.col("_s"))
                               & (F.split("value", " ", 3)[1] == "<occurrences>"), "left_anti")
-        replacement = triples(matched.select("node_id", *event_columns(node_type)), node_type,
+        replacement = triples(matched, node_type,
                               only_props=("occurrences",)).where(F.col("p") == "<occurrences>")
         added = triples(new, node_type).unionByName(replacement)
         lines = kept.unionByName(added.select(rdf_line(F.col("s"), F.col("p"), F.col("o")).alias("value")))

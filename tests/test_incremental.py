@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from logweave.plans.graph import EventGraph
 from logweave.plans.incremental import incremental_export
 from logweave.plans.incremental_sql import INCREMENTAL_EXPORT_SQL
 from logweave.sources.logs import read_logs
@@ -25,3 +26,16 @@ def test_incremental_export(spark, small, tmp_path):
     totals = {r.node_type: r.total_nodes for r in counts.collect()}
     nodes = {r.o.strip('"'): r["count"] for r in triples.where("p = '<dgraph.type>'").groupBy("o").count().collect()}
     assert nodes == totals
+
+
+def test_new_events_are_numbered_before_they_are_linked(spark, small, tmp_path, monkeypatch):
+    whole_rows = []
+    linked = EventGraph.linked
+    monkeypatch.setattr(EventGraph, "linked", lambda graph, node_type: whole_rows.append(node_type) or linked(graph, node_type))
+    spark.conf.set("logweave.broadcast.maxBytes", "0")
+    try:
+        ok, msg = compare(incremental_export(read_logs(spark, small), str(tmp_path / "graph"), 2419200), INCREMENTAL_EXPORT_SQL, small)
+    finally:
+        spark.conf.unset("logweave.broadcast.maxBytes")
+    assert ok, msg
+    assert whole_rows == ["CompromiseEvent", "FlowDuration"]
