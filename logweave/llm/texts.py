@@ -7,7 +7,9 @@ import gc
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from logweave.session import broadcast_limit
 
 ROWS_AT_ONCE = 512
+TEXT_AT_ONCE = 1 << 18  # bytes
 
 _STATE: dict[object, object] = {}
 
@@ -42,6 +45,21 @@ def return_memory() -> None:
         trim(0)
 
 
+def parts_of(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
+    """`batch`, whose last column is a text, in parts that take a bounded amount of memory however long the texts are.
+
+    A part has up to ROWS_AT_ONCE rows and TEXT_AT_ONCE bytes of text; a longer text is a part by itself.
+    """
+    sizes = pc.binary_length(batch.column(batch.num_columns - 1)).fill_null(0).to_numpy(zero_copy_only=False)
+    ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+    start = 0
+    while start < batch.num_rows:
+        stop = int(np.searchsorted(ends, ends[start] + TEXT_AT_ONCE, "right")) - 1
+        stop = min(max(stop, start + 1), start + ROWS_AT_ONCE)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def map_texts(
     docs: DataFrame,
     keep: Sequence[str],
@@ -62,8 +80,7 @@ def map_texts(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         let_go(job)
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in parts_of(batch):
                 texts = part.column(part.num_columns - 1).to_pylist()
                 made = measure(texts, part.column(0).to_pylist()) if pass_keys else measure(texts)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names)

@@ -9,6 +9,7 @@ from math import floor
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from logweave.llm.language import identify_languages
 from logweave.llm.merge_dropout import DocumentEncoder, MergeSegmenter, decode_documents, encode_documents, packed
 from logweave.llm.mixing import mix_sources, mixed_documents
 from logweave.llm.sharding import divided, shard_by_bytes
+from logweave.llm.texts import map_texts
 from logweave.llm.token_counts import token_counts
 from logweave.llm.top_scores import top_scores
 from logweave.llm.toxicity import score_toxicity
@@ -226,3 +228,17 @@ def test_repeated_rows_do_not_overshoot_the_target(spark):
     for source in "ab":
         own = [r for r in mixed if r["source"] == source]
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 30
+
+
+def test_texts_are_measured_by_bounded_amounts(spark):
+    sizes = [0, 100_000, 90_000, 80_000, 700_000, 5, 200_000, 7]
+    docs = spark.createDataFrame([(i, "é" * (n // 2) + "a" * (n % 2) if n else None) for i, n in enumerate(sizes)], "id long, text string").coalesce(1)
+
+    def together(texts):
+        total = sum(len((t or "").encode()) for t in texts)
+        return [pa.array([len(texts)] * len(texts), pa.int64()), pa.array([total] * len(texts), pa.int64())]
+
+    found = map_texts(docs, ["id"], "text", "n long, bytes long", together).orderBy("id").collect()
+    assert [r["id"] for r in found] == [*range(len(sizes))]
+    assert all(r["n"] == 1 or r["bytes"] <= 1 << 18 for r in found)
+    assert [r["n"] for r in found] == [3, 3, 3, 1, 1, 3, 3, 3]
