@@ -4,6 +4,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from logweave.functions.rdf_terms import rdf_line
+from logweave.operators.triples import node_texts, triples
 from logweave.streaming.export import export_auth_stream
 
 
@@ -39,3 +41,13 @@ def test_stream_export_consistent(spark, small, tmp_path):
     typed = t.where("p = '<dgraph.type>'").select(F.col("s").alias("o"))
     assert t.where(F.col("o").startswith("_:")).join(typed, "o", "left_anti").count() == 0
     assert t.where("p = '<dgraph.type>'").groupBy("s").count().where("count > 1").count() == 0
+
+
+def test_one_text_for_each_node_has_the_lines_of_its_triples(spark):
+    rows = [(1, 5, 6, 'a"b\\', None, "Log\nOn", None, 7, None), (2, 5, 5, "NTLM", "Batch", "LogOff", "Fail", 0, 3)]
+    events = spark.createDataFrame(rows, "node_id long, src_computer_user_id long, dst_computer_user_id long, auth_type string, "
+                                   "logon_type string, auth_orientation string, outcome string, time int, occurrences int")
+    texts = [r["value"] for r in node_texts(events, "AuthEvent").collect()]
+    lines = [r["value"] for r in triples(events, "AuthEvent").select(rdf_line(F.col("s"), F.col("p"), F.col("o")).alias("value")).collect()]
+    assert len(texts) == 2 and [line for t in texts for line in t.split("\n")] == lines
+    assert [t.count("\n") + 1 for t in texts] == [6, 9]
