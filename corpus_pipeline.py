@@ -55,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of each document, with merges dropped at random for variety."""
-    return encode_documents(docs, tokenizer_file(PIECE_MODEL), dropout=0.1, seed=1, cache_entries=200_000)
+    return encode_documents(docs, tokenizer_file(PIECE_MODEL), dropout=0.1, seed=1, cache_entries=200_000, keep_cache=False)
 
 
 STAGES = [

@@ -323,6 +323,7 @@ def encode_documents(
     dropout: float = 0.1,
     seed: int = 0,
     cache_entries: int = 800_000,
+    keep_cache: bool = True,
 ) -> DataFrame:
     """One row per row of `docs`: `piece_ids`, their number, and `lossless`: they decode to the text.
 
@@ -330,7 +331,7 @@ def encode_documents(
     the library's own segmentation of text that its normalizer leaves as it is. Every occurrence of a
     word is cut on its own, also in copies of a row; raise the seed for each pass over the data. Null
     and empty texts have no pieces. `cache_entries` words are kept per worker, about 300 bytes each: fewer
-    take less memory and more time.
+    take less memory and more time, and so does dropping them after each task, without `keep_cache`.
     """
     key = "encoder", zlib.crc32(model), dropout, seed
 
@@ -345,7 +346,7 @@ def encode_documents(
 
     encoded = map_texts(
         numbered_copies(docs, id_col, text_col), ["key", "id"], "text",
-        "piece_ids array<int>, n_pieces long, lossless boolean", measure, pass_keys=True)
+        "piece_ids array<int>, n_pieces long, lossless boolean", measure, pass_keys=True, keep_state=keep_cache)
     return encoded.select(F.col("id").alias(id_col), "piece_ids", "n_pieces", "lossless")
 
 

@@ -67,12 +67,14 @@ def map_texts(
     new_columns: str,
     measure: Callable[..., Sequence[pa.Array]],
     pass_keys: bool = False,
+    keep_state: bool = True,
 ) -> DataFrame:
     """The `keep` columns of every row plus `new_columns` (a DDL string) measured from its text.
 
     `measure` gets a list of texts (None for null) and returns one Arrow array per new column. With
     `pass_keys` it also gets the values of the first `keep` column. Other columns of `docs` are not
-    read, so their names cannot clash.
+    read, so their names cannot clash. Without `keep_state`, workers drop their `worker_state` after each
+    task: there can be more of them than tasks at a time, and idle ones would hold on to it.
     """
     schema = StructType([*[docs.schema[c] for c in keep], *StructType.fromDDL(new_columns)])
     names, job = schema.names, uuid.uuid4().hex
@@ -84,6 +86,10 @@ def map_texts(
                 texts = part.column(part.num_columns - 1).to_pylist()
                 made = measure(texts, part.column(0).to_pylist()) if pass_keys else measure(texts)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names)
+        batch = part = texts = made = None  # else the last texts could not be given back
+        if not keep_state:
+            _STATE.clear()
+            gc.collect()
         return_memory()
 
     return docs.select(*keep, F.col(text_col).cast("string").alias("_text")).mapInArrow(run, schema)

@@ -21,7 +21,7 @@ from logweave.llm.language import identify_languages
 from logweave.llm.merge_dropout import DocumentEncoder, MergeSegmenter, decode_documents, encode_documents, packed
 from logweave.llm.mixing import mix_sources, mixed_documents
 from logweave.llm.sharding import divided, shard_by_bytes
-from logweave.llm.texts import map_texts
+from logweave.llm.texts import map_texts, worker_state
 from logweave.llm.token_counts import token_counts
 from logweave.llm.top_scores import top_scores
 from logweave.llm.toxicity import score_toxicity
@@ -242,3 +242,17 @@ def test_texts_are_measured_by_bounded_amounts(spark):
     assert [r["id"] for r in found] == [*range(len(sizes))]
     assert all(r["n"] == 1 or r["bytes"] <= 1 << 18 for r in found)
     assert [r["n"] for r in found] == [3, 3, 3, 1, 1, 3, 3, 3]
+
+
+@pytest.mark.parametrize("keep_state", [True, False])
+def test_workers_drop_their_state_after_a_task_if_asked(spark, keep_state):
+    docs = spark.range(12).select("id", F.lit("text").alias("text")).repartition(12)
+
+    def count_tasks(texts):
+        seen = worker_state("seen", list)
+        seen.append(1)
+        return [pa.array([len(seen)] * len(texts), pa.int64())]
+
+    found = map_texts(docs, ["id"], "text", "seen long", count_tasks, keep_state=keep_state).collect()
+    assert len(found) == 12
+    assert keep_state or {r["seen"] for r in found} == {1}
